@@ -1,0 +1,10 @@
+-- The latest term's enrolment rows with status enrolled or completed.
+WITH lt AS (
+  SELECT term_id, name FROM terms
+  ORDER BY start_date DESC NULLS LAST, term_id DESC NULLS LAST LIMIT 1
+)
+SELECT e.enrollment_id, e.student_id, e.status, e.offering_id, o.course_id, lt.name AS term
+FROM lt
+JOIN course_offerings o ON o.term_id = lt.term_id
+JOIN enrollments e ON e.offering_id = o.offering_id
+WHERE e.status IN ('enrolled', 'completed')

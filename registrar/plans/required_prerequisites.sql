@@ -1,0 +1,11 @@
+-- Current enrolments paired with each direct prerequisite of their course.
+WITH lt AS (
+  SELECT term_id, name FROM terms
+  ORDER BY start_date DESC NULLS LAST, term_id DESC NULLS LAST LIMIT 1
+)
+SELECT e.enrollment_id, e.student_id, lt.name AS term, o.course_id, cp.prereq_course_id
+FROM lt
+JOIN course_offerings o ON o.term_id = lt.term_id
+JOIN enrollments e ON e.offering_id = o.offering_id
+JOIN course_prerequisites cp ON cp.course_id = o.course_id
+WHERE e.status IN ('enrolled', 'completed')

@@ -1,0 +1,11 @@
+-- Weekly sessions of the latest term's enrolled rows.
+WITH lt AS (
+  SELECT term_id FROM terms
+  ORDER BY start_date DESC NULLS LAST, term_id DESC NULLS LAST LIMIT 1
+)
+SELECT e.student_id, o.offering_id, ss.session_id, ss.day_of_week, ss.start_time, ss.end_time
+FROM lt
+JOIN course_offerings o ON o.term_id = lt.term_id
+JOIN enrollments e ON e.offering_id = o.offering_id
+JOIN schedule_sessions ss ON ss.offering_id = o.offering_id
+WHERE e.status = 'enrolled'
