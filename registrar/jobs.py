@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from registrar.plans import reports, steps
+from registrar.plans import quality, reports, steps
+from registrar.session import work_dir
 from registrar.sources.parquet import read_tables
 
 
@@ -84,3 +85,57 @@ def student_timetable(spark: SparkSession, folder: str) -> DataFrame:
 
 def overlapping_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return reports.overlapping_session_pairs(read_tables(spark, folder))
+
+
+# Data quality ----------------------------------------------------------------
+
+
+def null_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.null_violations(read_tables(spark, folder))
+
+
+def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.primary_key_violations(read_tables(spark, folder))
+
+
+def unique_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.unique_violations(read_tables(spark, folder))
+
+
+def foreign_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.foreign_key_violations(read_tables(spark, folder))
+
+
+def range_check_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.range_check_violations(read_tables(spark, folder))
+
+
+def pair_check_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.pair_check_violations(read_tables(spark, folder))
+
+
+def status_value_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.status_value_violations(read_tables(spark, folder))
+
+
+def type_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.type_violations(read_tables(spark, folder))
+
+
+def delete_blockers(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.delete_blockers(read_tables(spark, folder))
+
+
+def integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the violation rows as a table in a new work folder; return it."""
+    target = work_dir(spark, "integrity_audit")
+    quality.integrity_audit(read_tables(spark, folder)).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def registrar_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Check all rules; write a snapshot to a new folder only when clean."""
+    base = work_dir(spark, "snapshot_load")
+    return quality.snapshot_load(
+        read_tables(spark, folder), f"{base}/snapshot", f"{base}/audit"
+    )
