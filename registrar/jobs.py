@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from registrar.plans import quality, reports, steps
+from registrar.plans import history, quality, reports, requests, steps
 from registrar.session import work_dir
 from registrar.sources.parquet import read_tables
 
@@ -139,3 +139,96 @@ def registrar_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
     return quality.snapshot_load(
         read_tables(spark, folder), f"{base}/snapshot", f"{base}/audit"
     )
+
+
+# History and records -----------------------------------------------------------
+
+
+def course_demand_by_term(spark: SparkSession, folder: str) -> DataFrame:
+    return history.course_demand_by_term(read_tables(spark, folder))
+
+
+def pass_rate_by_term(spark: SparkSession, folder: str) -> DataFrame:
+    return history.pass_rate_by_term(read_tables(spark, folder))
+
+
+def instructor_workload_by_term(spark: SparkSession, folder: str) -> DataFrame:
+    return history.instructor_workload_by_term(read_tables(spark, folder))
+
+
+def student_transcript_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return history.student_transcript_summary(read_tables(spark, folder))
+
+
+def course_retakes(spark: SparkSession, folder: str) -> DataFrame:
+    return history.course_retakes(read_tables(spark, folder))
+
+
+def student_credit_load(spark: SparkSession, folder: str) -> DataFrame:
+    return history.student_credit_load(read_tables(spark, folder))
+
+
+def grade_status_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return history.grade_status_anomalies(read_tables(spark, folder))
+
+
+def term_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    return history.term_overlaps(read_tables(spark, folder))
+
+
+def email_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return history.email_near_duplicates(read_tables(spark, folder))
+
+
+def offering_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return history.offering_gaps(read_tables(spark, folder))
+
+
+def instructor_double_booking(spark: SparkSession, folder: str) -> DataFrame:
+    return history.instructor_double_booking(read_tables(spark, folder))
+
+
+# Registration requests -------------------------------------------------------
+
+
+def late_request_report(spark: SparkSession, folder: str) -> DataFrame:
+    return requests.late_request_report(read_tables(spark, folder))
+
+
+def request_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Write accepted requests and the quarantine to a new folder; return
+    the quarantine."""
+    base = work_dir(spark, "request_quarantine")
+    judged = requests.judged_requests(read_tables(spark, folder))
+    judged.write.parquet(f"{base}/judged")
+    judged = spark.read.parquet(f"{base}/judged")
+    judged.where("reason IS NULL").drop("reason").write.parquet(f"{base}/accepted")
+    held = judged.where("reason IS NOT NULL").select("request_id", "batch_id", "reason")
+    held.write.parquet(f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/quarantine")
+
+
+def enrollment_row_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the deduplicated enrolments to a new folder and return them."""
+    target = work_dir(spark, "enrollment_row_dedup")
+    requests.dedup_enrollments(read_tables(spark, folder).enrollments).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def assign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return requests.assign_request_keys(read_tables(spark, folder))
+
+
+def insert_ignore_enrollments(spark: SparkSession, folder: str) -> DataFrame:
+    return requests.insert_ignore_enrollments(read_tables(spark, folder))
+
+
+def upsert_enrollments(spark: SparkSession, folder: str) -> DataFrame:
+    return requests.upsert_enrollments(read_tables(spark, folder))
+
+
+def registration_batch_apply(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply every request batch with progress kept in a new state folder."""
+    state = work_dir(spark, "registration_batch_apply")
+    snapshot = requests.apply_batches_resumable(read_tables(spark, folder), state)
+    return spark.read.parquet(snapshot)
