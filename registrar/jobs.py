@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from registrar.plans import history, quality, reports, requests, steps
+from registrar.plans import history, prerequisites, quality, reports, requests, steps
 from registrar.session import work_dir
 from registrar.sources.parquet import read_tables
 
@@ -232,3 +232,41 @@ def registration_batch_apply(spark: SparkSession, folder: str) -> DataFrame:
     state = work_dir(spark, "registration_batch_apply")
     snapshot = requests.apply_batches_resumable(read_tables(spark, folder), state)
     return spark.read.parquet(snapshot)
+
+
+# Prerequisite graph ------------------------------------------------------------
+
+
+def prerequisite_closure(spark: SparkSession, folder: str) -> DataFrame:
+    return prerequisites.prerequisite_closure(read_tables(spark, folder))
+
+
+def prerequisite_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    return prerequisites.prerequisite_cycles(read_tables(spark, folder))
+
+
+def course_depth(spark: SparkSession, folder: str) -> DataFrame:
+    return prerequisites.course_depth(read_tables(spark, folder))
+
+
+def transitive_prerequisite_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return prerequisites.transitive_prerequisite_violations(read_tables(spark, folder))
+
+
+def resolve_prerequisite_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return prerequisites.resolve_prerequisite_codes(read_tables(spark, folder))
+
+
+def prerequisite_code_import(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the new edges to a new prerequisite snapshot, report refused
+    rules beside it, and return the added edges."""
+    base = work_dir(spark, "prerequisite_code_import")
+    t = read_tables(spark, folder)
+    added_path = f"{base}/added_edges"
+    prerequisites.new_prerequisite_edges(t).write.parquet(added_path)
+    added = spark.read.parquet(added_path)
+    t.course_prerequisites.unionByName(added).write.parquet(
+        f"{base}/course_prerequisites.parquet"
+    )
+    prerequisites.unresolved_rules(t).write.parquet(f"{base}/refused_rules")
+    return added

@@ -2,8 +2,8 @@
 
 Both are iterative: each round is one distributed join of the current
 frontier with the edges, and the driver only decides whether to go on.  Every
-round's result is checkpointed to the session's reliable checkpoint folder,
-which cuts the lineage (a lost executor recomputes one round, not all of
+round's result is written once as Parquet beside the session's checkpoints
+and read back, which cuts the lineage (a lost executor recomputes one round, not all of
 them) and keeps plans from growing with the number of rounds.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registrar.session import ensure_checkpoint_dir
+from registrar.session import materialize
 
 
 def _edges(edges: DataFrame, src: str, dst: str) -> DataFrame:
@@ -23,10 +23,16 @@ def _edges(edges: DataFrame, src: str, dst: str) -> DataFrame:
     )
 
 
+def _fresh(frame: DataFrame) -> DataFrame:
+    """The same rows under new column identities, so that frames derived
+    from one source can be united without clashing attributes."""
+    return frame.select(*[F.col(c).alias(c) for c in frame.columns])
+
+
 def _union_all(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
+    out = _fresh(frames[0])
     for frame in frames[1:]:
-        out = out.unionByName(frame)
+        out = out.unionByName(_fresh(frame))
     return out
 
 
@@ -37,12 +43,13 @@ def reachability(
     shortest such path length.  A node on a cycle reaches itself.
 
     Breadth-first: round k adds the pairs first reached by k edges, so the
-    round a pair appears in is its shortest distance.  Each round is stored
-    once; earlier rounds are never rewritten.
+    round a pair appears in is its shortest distance.  The pairs seen so far
+    are kept as their own checkpoint, so no round joins a stored frame with
+    itself.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    e = _edges(edges, src, dst).checkpoint()
+    e = _edges(edges, src, dst)
     levels = [e.withColumn("hops", F.lit(1))]
+    seen = materialize(e, "reach-seen")
     frontier = e
     hops = 1
     while True:
@@ -52,12 +59,12 @@ def reachability(
             .select(F.col("f.s").alias("s"), F.col("e.d").alias("d"))
             .distinct()
         )
-        seen = _union_all([level.select("s", "d") for level in levels])
-        fresh = step.join(seen, ["s", "d"], "left_anti").checkpoint()
+        fresh = materialize(step.join(seen, ["s", "d"], "left_anti"), "reach-round")
         if fresh.isEmpty():
             break
         hops += 1
         levels.append(fresh.withColumn("hops", F.lit(hops)))
+        seen = materialize(_union_all([seen, fresh]), "reach-seen")
         frontier = fresh
     closure = _union_all(levels)
     return closure.select(
@@ -85,27 +92,26 @@ def longest_path_depth(
     is acyclic, so relaxing ``depth(s) = 1 + max depth(d)`` converges after as
     many rounds as the longest path has edges.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
     e = _edges(edges, src, dst)
     cyclic = cycle_members(closure, src, dst).select("node")
+    # A node on a cycle reaches itself, so it is among the nodes reaching one.
     tainted = (
         closure.join(cyclic.withColumnRenamed("node", dst), dst, "left_semi")
         .select(F.col(src).alias("node"))
-        .unionByName(cyclic)
         .distinct()
-        .checkpoint()
     )
-    clean = e.join(tainted.withColumnRenamed("node", "s"), "s", "left_anti").checkpoint()
+    tainted = materialize(tainted, "depth-tainted")
+    clean = materialize(e.join(tainted.withColumnRenamed("node", "s"), "s", "left_anti"), "depth-edges")
     depth = clean.groupBy("s").agg(F.lit(1).alias("depth")).withColumnRenamed("s", "node")
-    depth = depth.checkpoint()
+    depth = materialize(depth, "depth-round")
     while True:
         relaxed = (
             clean.join(depth.withColumnRenamed("node", "d"), "d", "left")
             .groupBy("s")
             .agg((F.max(F.coalesce(F.col("depth"), F.lit(0))) + 1).alias("depth"))
             .withColumnRenamed("s", "node")
-            .checkpoint()
         )
+        relaxed = materialize(relaxed, "depth-round")
         changed = relaxed.alias("n").join(depth.alias("o"), "node").where(
             F.col("n.depth") != F.col("o.depth")
         )

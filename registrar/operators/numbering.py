@@ -6,7 +6,7 @@ a row's number is the count of rows in earlier ranges plus its position in its
 own range.  The per-range counts are one row per partition, so broadcasting
 them is bounded by the partition count, not by the data.
 
-The ranged and positioned rows are checkpointed once, so that the counts
+The ranged and positioned rows are written once and read back, so that the counts
 and the numbers come from the same split even if a task is recomputed.  The
 ordering should be total (end it with a unique key); the numbers then do not
 depend on how the input is split or ordered.
@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from registrar.session import ensure_checkpoint_dir, shuffle_partitions
+from registrar.session import materialize, shuffle_partitions
 
 _PART = "_range_part"
 _POS = "_range_pos"
@@ -43,17 +43,15 @@ def number_rows(
 ) -> DataFrame:
     """Add ``id_column`` numbering rows 1, 2, ... in ``order_by`` order, plus
     ``start_after`` (an integer or a one-row scalar column)."""
-    ensure_checkpoint_dir(df.sparkSession)
     keys = _sort_keys(order_by)
     parts = num_partitions or shuffle_partitions(df.sparkSession)
     ranged = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
-    tagged = (
-        ranged.withColumn(_PART, F.spark_partition_id())
-        .withColumn(
+    tagged = materialize(
+        ranged.withColumn(_PART, F.spark_partition_id()).withColumn(
             _POS,
             F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33),
-        )
-        .checkpoint()
+        ),
+        "numbering",
     )
     counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)

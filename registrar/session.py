@@ -70,10 +70,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job's outputs.
 
-    It lies under ``registrar.work.dir`` when that is set, else beside the
+    It lies under ``spark.registrar.work.dir`` when that is set, else beside the
     checkpoints, so it is shared storage wherever checkpoints are.
     """
-    base = spark.conf.get("registrar.work.dir", None)
+    base = spark.conf.get("spark.registrar.work.dir", None)
     if not base:
         base = ensure_checkpoint_dir(spark).rstrip("/") + "/registrar-work"
     return f"{base.rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
@@ -81,3 +81,12 @@ def work_dir(spark: SparkSession, job: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def materialize(df, job: str):
+    """Write ``df`` once to a new Parquet folder beside the checkpoints and
+    read it back, which cuts its lineage like a reliable checkpoint."""
+    spark = df.sparkSession
+    path = work_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

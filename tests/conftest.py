@@ -35,7 +35,7 @@ def spark():
         shuffle_partitions=8,
         conf={
             "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
-            "registrar.work.dir": os.path.join(scratch, "work"),
+            "spark.registrar.work.dir": os.path.join(scratch, "work"),
             "spark.driver.memory": "8g",
         },
     )
