@@ -9,10 +9,21 @@ keep state write into a new folder from ``registrar.session.work_dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from registrar.plans import history, prerequisites, quality, reports, requests, steps
+from pyspark.sql import functions as F
+
+from registrar.plans import (
+    approximate,
+    changes,
+    history,
+    prerequisites,
+    quality,
+    reports,
+    requests,
+    steps,
+)
+from registrar.schema import CORE_TABLES
 from registrar.session import work_dir
-from registrar.sources.parquet import read_tables
+from registrar.sources.parquet import read_table, read_tables, table_path, write_snapshot
 
 
 # Reports -------------------------------------------------------------------
@@ -270,3 +281,127 @@ def prerequisite_code_import(spark: SparkSession, folder: str) -> DataFrame:
     )
     prerequisites.unresolved_rules(t).write.parquet(f"{base}/refused_rules")
     return added
+
+
+# Planning and table changes ------------------------------------------------------
+
+
+def open_offerings(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.open_offerings(read_tables(spark, folder))
+
+
+def assign_round_robin(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.assign_round_robin(read_tables(spark, folder))
+
+
+def expand_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.expand_sessions(read_tables(spark, folder))
+
+
+def cohort_enrollment(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrol every student in the campus-wide module of 2026 Fall; append the
+    added rows to a new enrolment snapshot and return them."""
+    base = work_dir(spark, "cohort_enrollment")
+    t = read_tables(spark, folder)
+    changes.cohort_enrollment(t).write.parquet(f"{base}/added")
+    added = spark.read.parquet(f"{base}/added")
+    t.enrollments.unionByName(added).write.parquet(table_path(base, "enrollments"))
+    return added
+
+
+def withdraw_students(spark: SparkSession, folder: str, student_ids: DataFrame) -> DataFrame:
+    """Delete the listed students and their enrolments into a new snapshot;
+    one row per changed table with row counts before and after."""
+    base = work_dir(spark, "student_withdrawal")
+    t = read_tables(spark, folder)
+    after = changes.withdraw_students(t, student_ids)
+    write_snapshot(after, base)
+    rows = []
+    for name in ("students", "enrollments"):
+        rows.append(
+            t[name].agg(F.count(F.lit(1)).alias("rows_before")).crossJoin(
+                read_table(spark, base, name).agg(F.count(F.lit(1)).alias("rows_after"))
+            ).select(F.lit(name).alias("table_name"), "rows_before", "rows_after")
+        )
+    return rows[0].unionByName(rows[1])
+
+
+def retire_courses(spark: SparkSession, folder: str, course_ids: DataFrame) -> DataFrame:
+    """Retire the listed courses all or nothing: refused when any is offered,
+    else write new courses and prerequisite snapshots without them."""
+    base = work_dir(spark, "course_retirement")
+    t = read_tables(spark, folder)
+    plan_path = f"{base}/plan"
+    changes.retirement_plan(t, course_ids).write.parquet(plan_path)
+    plan = spark.read.parquet(plan_path)
+    blocked = not plan.where(F.col("blocking_offerings") > 0).isEmpty()
+    if not blocked:
+        write_snapshot(changes.retire_courses(t, course_ids), base)
+    outcome = "refused" if blocked else "deleted"
+    return plan.select(
+        "course_id",
+        "blocking_offerings",
+        (F.lit(0) if blocked else F.col("edges")).cast("long").alias("edges_removed"),
+        F.lit(outcome).alias("outcome"),
+    )
+
+
+def reset_tables(spark: SparkSession, folder: str, names: tuple[str, ...] = ("courses",)) -> DataFrame:
+    """Empty the named tables and their dependants as new empty snapshots."""
+    base = work_dir(spark, "reset_tables")
+    t = read_tables(spark, folder)
+    emptied = changes.tables_to_empty(names)
+    write_snapshot({n: t[n].limit(0) for n in emptied}, base)
+    frames = []
+    for name in CORE_TABLES:
+        if name in emptied:
+            counted = read_table(spark, base, name).agg(F.count(F.lit(1)).alias("rows_after"))
+        else:
+            counted = t[name].agg(F.count(F.lit(1)).alias("rows_after"))
+        frames.append(
+            counted.select(
+                F.lit(name).alias("table_name"),
+                F.lit(name in emptied).alias("emptied"),
+                F.col("rows_after").cast("long"),
+            )
+        )
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
+def term_report_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the six latest-term reports on one fixed latest term, write each
+    sorted report to its own folder and return their row counts."""
+    base = work_dir(spark, "term_report_run")
+    t = read_tables(spark, folder)
+    steps.latest_term(t.terms).write.parquet(f"{base}/latest_term")
+    fixed = t.replace(terms=spark.read.parquet(f"{base}/latest_term"))
+    frames = []
+    for name in reports.REPORTS:
+        getattr(reports, name)(fixed).write.parquet(f"{base}/{name}")
+        frames.append(
+            spark.read.parquet(f"{base}/{name}")
+            .agg(F.count(F.lit(1)).cast("long").alias("row_count"))
+            .select(F.lit(name).alias("report"), "row_count")
+        )
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
+# Approximate statistics ----------------------------------------------------------
+
+
+def approx_distinct_students(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_distinct_students(read_tables(spark, folder))
+
+
+def approx_grade_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_grade_quantiles(read_tables(spark, folder))
+
+
+def approx_top_courses(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_top_courses(read_tables(spark, folder))
