@@ -22,6 +22,7 @@ from registrar.plans import (
     steps,
 )
 from registrar.schema import CORE_TABLES
+from registrar.streaming import requests as streams
 from registrar.session import work_dir
 from registrar.sources.parquet import read_table, read_tables, table_path, write_snapshot
 
@@ -405,3 +406,27 @@ def approx_grade_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_courses(spark: SparkSession, folder: str) -> DataFrame:
     return approximate.approx_top_courses(read_tables(spark, folder))
+
+
+# Request stream ------------------------------------------------------------------
+
+
+def request_volume_windows(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.request_volume_windows(spark, folder, work_dir(spark, "request_volume_windows"))
+
+
+def stream_dedup_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_dedup_requests(spark, folder, work_dir(spark, "stream_dedup_requests"))
+
+
+def registration_stream_apply(spark: SparkSession, folder: str) -> DataFrame:
+    state = work_dir(spark, "registration_stream_apply")
+    return streams.stream_apply(read_tables(spark, folder), state)
+
+
+def live_seat_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.live_seat_counts(read_tables(spark, folder), work_dir(spark, "live_seat_counts"))
+
+
+def capacity_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.capacity_alerts(read_tables(spark, folder), work_dir(spark, "capacity_alerts"))
