@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from registrar.plans import (
     approximate,
     changes,
+    forecasting,
     history,
     prerequisites,
     quality,
@@ -430,3 +431,31 @@ def live_seat_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def capacity_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
     return streams.capacity_alerts(read_tables(spark, folder), work_dir(spark, "capacity_alerts"))
+
+
+def next_term_opening(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the planned term's terms, offerings and sessions into a new
+    snapshot folder, write rejected plans beside it, return the summary."""
+    base = work_dir(spark, "next_term_opening")
+    t = read_tables(spark, folder)
+    opened = changes.next_term_opening(t)
+    opened["summary"].write.parquet(f"{base}/summary")
+    opened["rejected_plans"].write.parquet(f"{base}/rejected_plans")
+    for name in ("terms", "course_offerings", "schedule_sessions"):
+        t[name].unionByName(opened[name]).write.parquet(table_path(base, name))
+    return spark.read.parquet(f"{base}/summary")
+
+
+# Predictions ---------------------------------------------------------------------
+
+
+def pass_probability(spark: SparkSession, folder: str) -> DataFrame:
+    return forecasting.pass_probability(read_tables(spark, folder))
+
+
+def drop_risk(spark: SparkSession, folder: str) -> DataFrame:
+    return forecasting.drop_risk(read_tables(spark, folder))
+
+
+def course_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecasting.course_demand_forecast(read_tables(spark, folder))
