@@ -1,7 +1,7 @@
 """Reachability and longest paths over a directed edge table.
 
 Both are iterative: each round is one distributed join of the current
-frontier with the edges, and the driver only decides whether to go on.  Every
+frontier with the edges, and the Spark driver only decides whether to go on.  Every
 round's result is written once as Parquet beside the session's checkpoints
 and read back, which cuts the lineage (a lost executor recomputes one round, not all of
 them) and keeps plans from growing with the number of rounds.
