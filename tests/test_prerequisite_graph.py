@@ -68,3 +68,45 @@ def test_closure_cycles_and_depth(spark, request, which):
     want = {c: _longest(out, c, memo, set()) for c in courses}
     got_depth = {r.course_id: r.depth for r in jobs.course_depth(spark, folder).collect()}
     assert got_depth == want
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_transitive_violations_match_brute_force(spark, request, which):
+    folder = request.getfixturevalue(which)
+    closure, _ = _closure(_edges(folder))
+    con = duckdb.connect()
+    for name in ("terms", "course_offerings", "enrollments"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+    current = con.execute(
+        """
+        WITH lt AS (SELECT term_id FROM terms ORDER BY start_date DESC NULLS LAST, term_id DESC LIMIT 1)
+        SELECT DISTINCT e.student_id, o.course_id
+        FROM lt JOIN course_offerings o ON o.term_id = lt.term_id
+        JOIN enrollments e ON e.offering_id = o.offering_id
+        WHERE e.status IN ('enrolled', 'completed') AND e.student_id IS NOT NULL AND o.course_id IS NOT NULL
+        """
+    ).fetchall()
+    passed = set(
+        con.execute(
+            """
+            SELECT DISTINCT e.student_id, o.course_id FROM enrollments e
+            JOIN course_offerings o ON o.offering_id = e.offering_id
+            WHERE e.status = 'completed' AND e.final_grade >= 60
+            """
+        ).fetchall()
+    )
+    by_course = {}
+    for (src, dst), hops in closure.items():
+        if src != dst:
+            by_course.setdefault(src, []).append((dst, hops))
+    want = sorted(
+        (student, course, missing, hops)
+        for student, course in current
+        for missing, hops in by_course.get(course, [])
+        if (student, missing) not in passed
+    )
+    got = sorted(
+        (r.student_id, r.course_id, r.missing_course_id, r.hops)
+        for r in jobs.transitive_prerequisite_violations(spark, folder).collect()
+    )
+    assert got == want
