@@ -282,8 +282,19 @@ def breaking_rows(t: Tables, table: str) -> DataFrame:
         df.join(repeated, list(key), "left_semi").unionByName(df.where(any_null))
         .select(F.lit("primary_key").alias("rule"), ref)
     )
-    for c in not_null_columns(table, include_key=False):
-        frames.append(df.where(F.col(c).isNull()).select(F.lit(f"not_null:{c}").alias("rule"), ref))
+    row_rules = [(f"not_null:{c}", F.col(c).isNull()) for c in not_null_columns(table, include_key=False)]
+    row_rules += _check_rules(table)
+    if row_rules:
+        # Rules that look at one row only are checked together in one scan.
+        flags = F.filter(
+            F.array(*[F.when(cond, F.lit(name)) for name, cond in row_rules]),
+            lambda name: name.isNotNull(),
+        )
+        frames.append(
+            df.select(flags.alias("_rules"), ref)
+            .where(F.size("_rules") > 0)
+            .select(F.explode("_rules").alias("rule"), "row_ref")
+        )
     for tbl, ukey in UNIQUE:
         if tbl == table:
             dup = _repeated_keys(df, ukey).select(*ukey)
@@ -292,8 +303,6 @@ def breaking_rows(t: Tables, table: str) -> DataFrame:
                     F.lit(f"unique:{','.join(ukey)}").alias("rule"), ref
                 )
             )
-    for name, broken in _check_rules(table):
-        frames.append(df.where(broken).select(F.lit(name).alias("rule"), ref))
     for fk in FOREIGN_KEYS:
         if fk.child == table:
             frames.append(
