@@ -15,9 +15,7 @@ campus-wide offering spreads over its many students.
 
 from __future__ import annotations
 
-import json
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -196,53 +194,60 @@ def registration_batch_apply(t: Tables) -> DataFrame:
     return apply_requests(t.enrollments, accepted_events(judged_requests(t)))
 
 
+PROGRESS_SCHEMA = "step INT, last_batch BIGINT, snapshot STRING"
+
+
+def _read_or_none(reader) -> DataFrame | None:
+    try:
+        return reader()
+    except AnalysisException:
+        return None
+
+
 def apply_batches_resumable(t: Tables, state_dir: str, batches_per_step: int | None = None) -> str:
     """Apply request batches step by step, keeping progress in ``state_dir``.
 
     Each step applies the batches after the last applied one (all of them, or
     ``batches_per_step``) to the latest snapshot, writes the new enrolment
-    snapshot and the step's quarantine to new folders, and only then records
-    the last applied batch_id.  A restart reads that record and resumes
-    after it, so no batch is applied twice.  Returns the final snapshot path.
+    snapshot and the step's quarantine to new folders, and only then appends
+    a progress record with the last applied batch_id.  A restart reads the
+    newest record and resumes after it, so no batch is applied twice.
+    Returns the final snapshot path.
     """
     spark = t.spark
-    progress_file = os.path.join(state_dir, "progress.json")
-    os.makedirs(state_dir, exist_ok=True)
-    judged_path = os.path.join(state_dir, "judged")
-    if not os.path.exists(os.path.join(judged_path, "_SUCCESS")):
+    progress_dir = f"{state_dir}/progress"
+    judged_path = f"{state_dir}/judged"
+    judged = _read_or_none(lambda: spark.read.parquet(judged_path))
+    if judged is None:
         judged_requests(t).write.mode("overwrite").parquet(judged_path)
-    judged = spark.read.parquet(judged_path)
+        judged = spark.read.parquet(judged_path)
     batches = [r["batch_id"] for r in judged.select("batch_id").distinct().orderBy("batch_id").collect()]
-    state = {"last_batch": None, "snapshot": None, "step": 0}
-    if os.path.exists(progress_file):
-        with open(progress_file) as fh:
-            state = json.load(fh)
-    remaining = [b for b in batches if state["last_batch"] is None or b > state["last_batch"]]
+    progress = _read_or_none(lambda: spark.read.schema(PROGRESS_SCHEMA).json(progress_dir))
+    latest = None if progress is None else progress.orderBy(F.col("step").desc()).first()
+    step = 0 if latest is None else latest["step"]
+    last_batch = None if latest is None else latest["last_batch"]
+    snapshot = None if latest is None else latest["snapshot"]
+    remaining = [b for b in batches if last_batch is None or b > last_batch]
     step_size = batches_per_step or max(len(remaining), 1)
     while remaining:
         chunk, remaining = remaining[:step_size], remaining[step_size:]
-        current = (
-            spark.read.parquet(state["snapshot"]) if state["snapshot"] else t.enrollments
-        )
+        current = spark.read.parquet(snapshot) if snapshot else t.enrollments
         in_chunk = F.col("batch_id").between(chunk[0], chunk[-1])
-        step = state["step"] + 1
-        snapshot = os.path.join(state_dir, f"enrollments-{step:05d}")
+        step += 1
+        snapshot = f"{state_dir}/enrollments-{step:05d}"
         apply_requests(current, accepted_events(judged.where(in_chunk))).write.mode(
             "overwrite"
         ).parquet(snapshot)
         judged.where(in_chunk & F.col("reason").isNotNull()).select(
             "request_id", "batch_id", "reason"
-        ).write.mode("overwrite").parquet(os.path.join(state_dir, f"quarantine-{step:05d}"))
-        state = {"last_batch": chunk[-1], "snapshot": snapshot, "step": step}
-        tmp = progress_file + ".tmp"
-        with open(tmp, "w") as fh:
-            json.dump(state, fh)
-        os.replace(tmp, progress_file)
-    if state["snapshot"] is None:
-        snapshot = os.path.join(state_dir, "enrollments-00000")
+        ).write.mode("overwrite").parquet(f"{state_dir}/quarantine-{step:05d}")
+        spark.createDataFrame([(step, chunk[-1], snapshot)], PROGRESS_SCHEMA).coalesce(1).write.mode(
+            "append"
+        ).json(progress_dir)
+    if snapshot is None:
+        snapshot = f"{state_dir}/enrollments-00000"
         dedup_enrollments(t.enrollments).write.mode("overwrite").parquet(snapshot)
-        state["snapshot"] = snapshot
-    return state["snapshot"]
+    return snapshot
 
 
 # Single-batch table changes ---------------------------------------------------

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,22 +79,26 @@ def request_volume_windows(spark: SparkSession, folder: str, state_dir: str) ->
     return spark.read.parquet(out)
 
 
+def _read_epochs(spark: SparkSession, root: str) -> DataFrame | None:
+    """All ``epoch=N`` folders under ``root`` with their epoch column, or
+    None when nothing has been written yet."""
+    try:
+        return spark.read.parquet(root)
+    except AnalysisException:
+        return None
+
+
 def _epoch_sink(root: str):
     """A foreachBatch function storing each micro-batch's deduplicated
     requests under ``root/epoch=N``, leaving out requests stored before."""
 
     def write(df: DataFrame, epoch: int) -> None:
-        spark = df.sparkSession
         firsts = batch.first_deliveries(df)
-        earlier_epochs = [
-            os.path.join(root, name)
-            for name in (os.listdir(root) if os.path.isdir(root) else [])
-            if name.startswith("epoch=") and int(name.split("=")[1]) < epoch
-        ]
-        if earlier_epochs:
-            seen = spark.read.parquet(*earlier_epochs).select("request_id")
+        stored = _read_epochs(df.sparkSession, root)
+        if stored is not None:
+            seen = stored.where(F.col("epoch") < epoch).select("request_id")
             firsts = firsts.join(seen, "request_id", "left_anti")
-        firsts.write.mode("overwrite").parquet(os.path.join(root, f"epoch={epoch}"))
+        firsts.write.mode("overwrite").parquet(f"{root}/epoch={epoch}")
 
     return write
 
@@ -143,12 +148,11 @@ def stream_apply(
         .start()
     )
     _run(query)
-    epochs = sorted(
-        int(name.split("=")[1]) for name in os.listdir(tables_root) if name.startswith("epoch=")
-    ) if os.path.isdir(tables_root) else []
-    if not epochs:
+    tables = _read_epochs(spark, tables_root)
+    if tables is None:
         return batch.dedup_enrollments(t.enrollments)
-    return spark.read.parquet(os.path.join(tables_root, f"epoch={epochs[-1]}"))
+    last = tables.agg(F.max("epoch")).first()[0]
+    return tables.where(F.col("epoch") == last).drop("epoch")
 
 
 def seat_counts(t: Tables, enrollments: DataFrame) -> DataFrame:

@@ -79,3 +79,19 @@ def test_batch_apply_matches_sequential_replay(spark, request, which):
     )
     assert len(got) == len(want)
     assert got == want
+
+
+def test_stepwise_apply_resumes_without_repeating_batches(spark, sf0001, tmp_path):
+    from registrar.plans import requests
+    from registrar.sources.parquet import read_tables
+
+    t = read_tables(spark, sf0001)
+    state = str(tmp_path / "state")
+    first = requests.apply_batches_resumable(t, state, batches_per_step=70)
+    again = requests.apply_batches_resumable(t, state, batches_per_step=70)
+    assert again == first
+    progress = spark.read.json(f"{state}/progress").orderBy("step").collect()
+    assert [r.step for r in progress] == list(range(1, len(progress) + 1))
+    stepwise = sorted(tuple(r) for r in spark.read.parquet(first).collect())
+    whole = sorted(tuple(r) for r in requests.registration_batch_apply(t).collect())
+    assert stepwise == whole
