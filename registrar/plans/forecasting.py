@@ -116,30 +116,51 @@ def _course_term_counts(t: Tables) -> DataFrame:
     )
     offered = t.course_offerings.where(F.col("course_id").isNotNull()).select(
         "offering_id", "course_id", "term_id"
-    ).join(t.terms.select("term_id", "start_date"), "term_id")
+    ).join(t.terms.select("term_id", "start_date", season(F.col("name")).alias("season")), "term_id")
     return (
         offered.join(per_offering, "offering_id", "left")
-        .groupBy("course_id", "term_id", "start_date")
+        .groupBy("course_id", "term_id", "start_date", "season")
         .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("double").alias("rows"))
     )
 
 
-def _candidates(history: DataFrame) -> DataFrame:
-    """Per course, forecasts from its earlier terms: the mean, the last
-    value, and exponentially weighted means."""
+def season(name):
+    """The season word of a term name such as '2025 Fall' or '2025 Summer
+    Session II', lower-cased."""
+    return F.lower(F.element_at(F.split(F.trim(name), r"\s+"), 2))
+
+
+def _candidates(history: DataFrame, target_season) -> DataFrame:
+    """Per course, forecasts from its earlier terms: the median (which
+    minimises absolute error), the mean, the last value, exponentially
+    weighted means, and the mean and last value of the
+    terms of the target's season (the overall mean when there are none)."""
     w = Window.partitionBy("course_id").orderBy(F.col("start_date").desc())
-    ranked = history.withColumn("_age", F.row_number().over(w) - 1)
+    same = F.col("season") == F.lit(target_season)
+    ranked = history.withColumn("_age", F.row_number().over(w) - 1).withColumn(
+        "_season_age",
+        F.row_number().over(Window.partitionBy("course_id", same).orderBy(F.col("start_date").desc())) - 1,
+    )
     aggs = [
         F.avg("rows").alias("mean"),
+        F.median("rows").alias("median"),
         F.max(F.when(F.col("_age") == 0, F.col("rows"))).alias("last"),
+        F.avg(F.when(same, F.col("rows"))).alias("_season_mean"),
+        F.max(F.when(same & (F.col("_season_age") == 0), F.col("rows"))).alias("_season_last"),
     ]
     for alpha in (0.3, 0.5, 0.7):
         weight = F.pow(F.lit(1 - alpha), F.col("_age"))
         aggs.append((F.sum(weight * F.col("rows")) / F.sum(weight)).alias(f"ewm_{int(alpha * 10)}"))
-    return ranked.groupBy("course_id").agg(*aggs)
+    return (
+        ranked.groupBy("course_id")
+        .agg(*aggs)
+        .withColumn("season_mean", F.coalesce("_season_mean", "mean"))
+        .withColumn("season_last", F.coalesce("_season_last", "mean"))
+        .drop("_season_mean", "_season_last")
+    )
 
 
-CANDIDATES = ("mean", "last", "ewm_3", "ewm_5", "ewm_7")
+CANDIDATES = ("median", "mean", "last", "ewm_3", "ewm_5", "ewm_7", "season_mean", "season_last")
 
 
 def course_demand_forecast(t: Tables) -> DataFrame:
@@ -150,23 +171,33 @@ def course_demand_forecast(t: Tables) -> DataFrame:
     absolute error there forecasts the latest term from all earlier terms.
     """
     counts = _course_term_counts(t)
-    starts = t.terms.select("start_date").distinct().orderBy(F.col("start_date").desc()).limit(2)
-    latest_start, previous_start = [r[0] for r in starts.collect()] + [None] * (2 - starts.count())
+    # The two latest terms by start date (the latest one as the reports pick it).
+    latest = steps.latest_term(t.terms).select("term_id", "start_date", season(F.col("name")).alias("season")).first()
+    if latest is None:
+        return counts.limit(0).select("course_id", F.lit(0.0).alias("predicted_rows"))
+    latest_start, latest_season = latest["start_date"], latest["season"]
+    previous = (
+        t.terms.where(F.col("start_date") < F.lit(latest_start))
+        .orderBy(F.col("start_date").desc(), F.col("term_id").desc())
+        .select("start_date", season(F.col("name")).alias("season"))
+        .first()
+    )
     earlier = counts.where(F.col("start_date") < F.lit(latest_start))
-    choice = "mean"
-    if previous_start is not None:
+    choice = "median"
+    if previous is not None:
+        previous_start = previous["start_date"]
         back_hist = counts.where(F.col("start_date") < F.lit(previous_start))
         actual = counts.where(F.col("start_date") == F.lit(previous_start)).groupBy("course_id").agg(
             F.sum("rows").alias("actual")
         )
-        errors = _candidates(back_hist).join(actual, "course_id").agg(
+        errors = _candidates(back_hist, previous["season"]).join(actual, "course_id").agg(
             *[F.avg(F.abs(F.col(c) - F.col("actual"))).alias(c) for c in CANDIDATES]
         ).first()
         if errors is not None and errors[0] is not None:
             choice = min(CANDIDATES, key=lambda c: errors[c])
-    latest_courses = counts.where(F.col("start_date") == F.lit(latest_start)).select("course_id").distinct()
+    latest_courses = counts.where(F.col("term_id") == F.lit(latest["term_id"])).select("course_id").distinct()
     return (
-        _candidates(earlier)
+        _candidates(earlier, latest_season)
         .join(latest_courses, "course_id")
         .select("course_id", F.greatest(F.col(choice), F.lit(0.0)).cast("double").alias("predicted_rows"))
     )
