@@ -9,6 +9,7 @@ from registrar.sources.parquet import Tables, from_rows, read_tables
 
 
 def _clean_tables(spark):
+    # Names and emails are made up for the test.
     d1, d2 = dt.date(2026, 9, 7), dt.date(2026, 12, 18)
     rows = {
         "students": [(1, "Ada", "Lovel", "ada@uni.example", None), (2, "Bo", "Chen", "bo@uni.example", None)],
