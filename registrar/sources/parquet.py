@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from registrar.schema import CORE_TABLES, SCHEMAS
 
@@ -105,3 +106,18 @@ def copy_unchanged(
             read_table(spark, source, name).write.mode("errorifexists").parquet(
                 table_path(target, name)
             )
+
+
+def series_rows(spark: SparkSession, low: int, high: int, **columns) -> DataFrame:
+    """One row per integer ``n`` from ``low`` to ``high``, both included,
+    with columns built from it: each keyword maps a name to a function of
+    the ``n`` column, e.g. ``email=lambda n: concat(lit('s'), n, lit('@x'))``."""
+    n = F.col("id")
+    return spark.range(low, high + 1).select(
+        *[build(n).alias(name) for name, build in columns.items()]
+    )
+
+
+def append_rows(target: DataFrame, batch: DataFrame) -> DataFrame:
+    """The target table with the batch's rows added, matched by column name."""
+    return target.unionByName(batch.select(*target.columns))

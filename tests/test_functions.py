@@ -90,3 +90,22 @@ def test_meeting_patterns_expand_to_distinct_days(spark):
         (3, 4, 28800, 31800), (3, 5, 28800, 31800),
         (8, 7, 25500, 25560),
     ]
+
+
+def test_series_rows_and_append(spark):
+    from registrar.sources.parquet import append_rows, series_rows
+
+    batch = series_rows(
+        spark,
+        1,
+        3,
+        student_id=lambda n: n,
+        first_name=lambda n: F.concat(F.lit("Student"), n.cast("string")),
+        last_name=lambda n: F.lit("Test"),
+        email=lambda n: F.concat(F.lit("student"), n.cast("string"), F.lit("@example.com")),
+    )
+    full = changes.apply_defaults(batch, "students", F.lit("2026-01-01 00:00:00").cast("timestamp_ntz"))
+    empty = spark.createDataFrame([], full.schema)
+    rows = append_rows(empty, full).orderBy("student_id").collect()
+    assert [r.email for r in rows] == ["student1@example.com", "student2@example.com", "student3@example.com"]
+    assert {r.created_at for r in rows} == {dt.datetime(2026, 1, 1)}
