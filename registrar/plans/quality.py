@@ -268,19 +268,24 @@ def _check_rules(table: str) -> list[tuple[str, Column]]:
 
 
 def breaking_rows(t: Tables, table: str) -> DataFrame:
-    """(rule, row_ref) of every input row of ``table`` breaking a rule, one
-    row per input row and rule, copies included."""
+    """(table_name, rule, row_ref, rows) for the rows of ``table`` breaking a
+    rule, copies included; a reference may appear in several parts and its
+    counts add up."""
     df = t[table]
     ref = row_ref(table).alias("row_ref")
+    one = F.lit(1).cast("long").alias("rows")
     frames = []
     key = PRIMARY_KEYS[table]
-    repeated = _repeated_keys(df, key).select(*key)
     any_null = F.lit(False)
     for c in key:
         any_null = any_null | F.col(c).isNull()
+    # The row reference of every table is its primary key, so the key rule
+    # is counted straight from the key aggregation.
     frames.append(
-        df.join(repeated, list(key), "left_semi").unionByName(df.where(any_null))
-        .select(F.lit("primary_key").alias("rule"), ref)
+        df.groupBy(*key)
+        .agg(F.count(F.lit(1)).alias("rows"), F.max(any_null).alias("_null"))
+        .where((F.col("rows") > 1) | F.col("_null"))
+        .select(F.lit("primary_key").alias("rule"), key_text(key).alias("row_ref"), F.col("rows").cast("long"))
     )
     row_rules = [(f"not_null:{c}", F.col(c).isNull()) for c in not_null_columns(table, include_key=False)]
     row_rules += _check_rules(table)
@@ -293,22 +298,22 @@ def breaking_rows(t: Tables, table: str) -> DataFrame:
         frames.append(
             df.select(flags.alias("_rules"), ref)
             .where(F.size("_rules") > 0)
-            .select(F.explode("_rules").alias("rule"), "row_ref")
+            .select(F.explode("_rules").alias("rule"), "row_ref", one)
         )
     for tbl, ukey in UNIQUE:
         if tbl == table:
             dup = _repeated_keys(df, ukey).select(*ukey)
             frames.append(
                 df.join(dup, list(ukey), "left_semi").select(
-                    F.lit(f"unique:{','.join(ukey)}").alias("rule"), ref
+                    F.lit(f"unique:{','.join(ukey)}").alias("rule"), ref, one
                 )
             )
     for fk in FOREIGN_KEYS:
         if fk.child == table:
             frames.append(
-                orphan_rows(t, fk).select(F.lit(f"foreign_key:{fk.column}").alias("rule"), ref)
+                orphan_rows(t, fk).select(F.lit(f"foreign_key:{fk.column}").alias("rule"), ref, one)
             )
-    return _union_all(frames).select(F.lit(table).alias("table_name"), "rule", "row_ref")
+    return _union_all(frames).select(F.lit(table).alias("table_name"), "rule", "row_ref", "rows")
 
 
 def integrity_audit(t: Tables) -> DataFrame:
@@ -317,7 +322,7 @@ def integrity_audit(t: Tables) -> DataFrame:
     return (
         _union_all([breaking_rows(t, table) for table in CORE_TABLES])
         .groupBy("table_name", "rule", "row_ref")
-        .agg(F.count(F.lit(1)).cast("long").alias("rows"))
+        .agg(F.sum("rows").cast("long").alias("rows"))
     )
 
 
