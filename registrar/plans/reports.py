@@ -172,7 +172,7 @@ def overlapping_session_pairs(t: Tables) -> DataFrame:
 def schedule_conflicts(t: Tables) -> DataFrame:
     """Each pair of a student's weekly sessions in the latest term that
     overlap; touching sessions do not clash."""
-    term = steps.latest_term(t.terms).select(F.col("name").alias("term"))
+    term = steps.latest_term(t.terms).select("name").scalar()
     pairs = overlapping_session_pairs(t)
     students = t.students.select("student_id", "first_name", "last_name", "email")
     codes = t.course_offerings.select("offering_id", "course_id").join(
@@ -181,7 +181,7 @@ def schedule_conflicts(t: Tables) -> DataFrame:
     side1 = codes.select(F.col("offering_id").alias("offering_1"), F.col("course_code").alias("course_1"))
     side2 = codes.select(F.col("offering_id").alias("offering_2"), F.col("course_code").alias("course_2"))
     return (
-        pairs.crossJoin(F.broadcast(term))
+        pairs.withColumn("term", term)
         .join(students, "student_id")
         .join(side1, "offering_1")
         .join(side2, "offering_2")
