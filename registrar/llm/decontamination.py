@@ -18,6 +18,8 @@ from registrar.session import materialize
 
 #: Windows are joined in blocks of at most this many, which bounds what one join broadcasts.
 WINDOWS_PER_BLOCK = 50_000
+#: Likewise for the words that are counted.
+WORDS_PER_BLOCK = 500_000
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Everything in ASCII but digits and lower-case letters parts words.
@@ -47,13 +49,13 @@ def anchored_windows(windows: DataFrame, docs: DataFrame, text_col: str = "text"
     Rarity is counted over all documents.  A window with a word that no document
     has cannot occur and is dropped.
     """
-    vocabulary = windows.select(F.explode("words").alias("word")).distinct()
-    counted = (
-        docs.select(F.explode(words(F.col(text_col))).alias("word"))
-        .join(vocabulary, "word", "left_semi")
-        .groupBy("word")
-        .agg(F.count("*").alias("n"))
-    )
+    vocabulary = materialize(windows.select(F.explode("words").alias("word")).distinct(), "decontamination")
+    blocks = -(-vocabulary.count() // WORDS_PER_BLOCK) or 1
+    block = F.pmod(F.xxhash64("word"), F.lit(blocks))
+    said = docs.select(F.explode(words(F.col(text_col))).alias("word"))
+    # Frequent words are counted where they stand and never sent to one task.
+    met = [said.join(F.broadcast(vocabulary.where(block == k)), "word", "left_semi") for k in range(blocks)]
+    counted = reduce(DataFrame.unionByName, met).groupBy("word").agg(F.count("*").alias("n"))
     distinct = windows.select("words").distinct()
     places = distinct.select("words", F.posexplode("words").alias("place", "word")).join(counted, "word", "left")
     rarest = F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word", "place")).alias("rarest")
