@@ -31,6 +31,8 @@ LEAST_SHARE = 1e-5
 LEAST_GAIN = 10.0
 DISCOUNT = 0.5
 BLOCK_BYTES = 16_000_000
+#: So many words of a block are looked at together, which bounds a task's memory.
+SLICE_WORDS = 250_000
 _WORD_BITS = 17  # numbers of frequent words; 0 is any other word
 _END = 1  # the end of a text, which also stands before its first word
 
@@ -140,6 +142,14 @@ def _contexts(numbers: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.nd
     return context, line, text
 
 
+def _slices(sizes: np.ndarray) -> Iterator[tuple[slice, slice]]:
+    """Consecutive texts of about ``SLICE_WORDS`` words together, and where those words stand."""
+    ends = np.cumsum(sizes, dtype=np.int64)
+    cuts = np.unique(np.searchsorted(ends, np.arange(0, ends[-1] if len(ends) else 0, SLICE_WORDS)[1:], "right"))
+    for low, high in zip([0, *cuts], [*cuts, len(sizes)]):
+        yield slice(low, high), slice(int(ends[low - 1]) if low else 0, int(ends[high - 1]) if high else 0)
+
+
 def _frequent_sequences(blocks: DataFrame, numbers: dict[bytes, int]) -> DataFrame:
     """Counts of the sequences of two and three frequent words in training texts."""
     shared = blocks.sparkSession.sparkContext.broadcast(numbers)
@@ -150,12 +160,13 @@ def _frequent_sequences(blocks: DataFrame, numbers: dict[bytes, int]) -> DataFra
                 words, learn, sizes, places = (batch.column(k)[row].values for k in range(4))
                 number = np.array([shared.value.get(w, 0) for w in words.to_pylist()], np.int64)
                 learn, sizes = learn.to_numpy(zero_copy_only=False), sizes.to_numpy()
-                read = places.to_numpy()[np.repeat(learn, sizes)]
-                context, word, _ = _contexts(number[read] if len(read) else read, sizes[learn])
                 grams = []
-                for depth in range(1, DEPTH + 1):
-                    whole = (context >> _WORD_BITS * (depth - 1) > 0) & (word > 0)
-                    grams.append((context[whole] & ((1 << _WORD_BITS * depth) - 1)) << _WORD_BITS | word[whole])
+                for own, at in _slices(sizes):
+                    read = places.to_numpy()[at][np.repeat(learn[own], sizes[own])]
+                    context, word, _ = _contexts(number[read] if len(read) else read, sizes[own][learn[own]])
+                    for depth in range(1, DEPTH + 1):
+                        whole = (context >> _WORD_BITS * (depth - 1) > 0) & (word > 0)
+                        grams.append((context[whole] & ((1 << _WORD_BITS * depth) - 1)) << _WORD_BITS | word[whole])
                 found, n = np.unique(np.concatenate(grams), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n.astype(np.int64))], ["gram", "n"])
 
@@ -209,16 +220,23 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         count, number = (vocabulary.column(c).to_numpy()[order] for c in ("count", "number"))
         get = lambda name: docs.column(name).combine_chunks().values
         sizes, places = get("sizes").to_numpy(), get("places").to_numpy()
-        context, word, text = _contexts(number[places] if len(places) else places, sizes)
-        owner = np.repeat(np.arange(len(sizes)), sizes)
-        add = lambda value: np.bincount(owner, value[places], len(sizes)) if len(places) else np.zeros(len(sizes))
-        plain = add(np.log10(base(count))) + np.log10(base(texts))
+        known, plain, gain = (np.zeros(len(sizes)) for _ in range(3))
+        single = np.log10(base(count))
+        for own, at in _slices(sizes):
+            read, texts_here = places[at], own.stop - own.start
+            if len(read):
+                owner = np.repeat(np.arange(texts_here), sizes[own])
+                known[own] = np.bincount(owner, count[read] > 0, texts_here)
+                plain[own] = np.bincount(owner, single[read], texts_here)
+            context, word, text = _contexts(number[read] if len(read) else read, sizes[own])
+            gain[own] = np.bincount(text, shared.value.gain(context, word), texts_here)
+        plain += np.log10(base(texts))
         columns = {
             "n_tokens": sizes.astype(np.int64) + 1,
-            "n_known": add(count > 0).astype(np.int64) + int(texts > 0),
+            "n_known": known.astype(np.int64) + int(texts > 0),
             "train_tokens": np.full(len(sizes), total, np.int64),
             "base_score": plain,
-            "score": plain + np.bincount(text, shared.value.gain(context, word), len(sizes)),
+            "score": plain + gain,
         }
         return pa.table({"id": get("ids")} | {k: pa.array(v) for k, v in columns.items()})
 
