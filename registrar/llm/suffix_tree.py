@@ -30,7 +30,7 @@ LEAST_SHARE = 1e-5
 #: Least log-likelihood gain of a context over its shorter suffix, in nats.
 LEAST_GAIN = 10.0
 DISCOUNT = 0.5
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 10_000_000
 #: So many words of a block are looked at together, which bounds a task's memory.
 SLICE_WORDS = 250_000
 _WORD_BITS = 17  # numbers of frequent words; 0 is any other word

@@ -14,6 +14,7 @@ block, the end of each compressed block, and the blocks (zstd).
 from __future__ import annotations
 
 import os
+import re
 import struct
 from array import array
 from collections.abc import Iterable, Iterator
@@ -34,7 +35,9 @@ END_ID = 1
 SHARD_TOKENS = 2_000_000
 _MAGIC, _BLOCK_BITS = b"WAVMAT01", 1 << 17
 _NO_ID = np.iinfo(np.int64).min  # stands for a null document id
-_CACHED = 400_000
+_CACHED = 1_000_000
+# Letters, then ASCII punctuation without apostrophe: the tokenizer always parts the two.
+_LETTERS_AND_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-^`{-~]*)")
 
 
 def write_shard(ids: np.ndarray, doc_ids: np.ndarray, sizes: np.ndarray) -> bytes:
@@ -153,25 +156,55 @@ class TokenShard:
 class WordEncoder:
     """Encodes texts with a tokenizer that drops white space, each distinct word once.
 
-    The tokenizer never joins characters across a blank, so a text's ids are those
-    of its parts between blanks.
+    The tokenizer never joins characters across white space, so a text's ids are those
+    of its parts between blanks and line feeds.
     """
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         self._tokenizer = Tokenizer.from_file(path)
+        self._ends = np.zeros(self._tokenizer.get_vocab_size(), bool)
+        self._ends[[i for token, i in self._tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self._known: dict[str, bytes] = {}
 
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn_letters(self, words: list[str]) -> None:
+        """Encode words of letters only, many in one text: each ends with its first word-end token."""
+        for low in range(0, len(words), 100):
+            some = words[low : low + 100]
+            ids = np.array(self._ids([" ".join(some)])[0], np.uint32)
+            ends = np.flatnonzero(self._ends[ids]) + 1
+            if len(ends) == len(some):
+                parts = np.split(ids, ends[:-1])
+            else:  # lower case of a letter can be more than letters
+                parts = [np.array(i, np.uint32) for i in self._ids(some)]
+            self._known.update(zip(some, map(np.ndarray.tobytes, parts)))
+
+    def _learn(self, words: set[str]) -> None:
+        known, whole, split = self._known, set(), {}
+        for word in words:
+            match = _LETTERS_AND_MARKS.fullmatch(word)
+            if match and match[1].isalpha():
+                letters = match[1].lower() if word.isascii() else match[1]
+                split[word] = letters, match[2]
+                if match[2]:
+                    whole.add(match[2])
+            else:
+                whole.add(word)
+        self._learn_letters(list({letters for letters, _ in split.values()}.difference(known)))
+        whole = list(whole.difference(known))
+        known.update(zip(whole, (array("I", ids).tobytes() for ids in self._ids(whole))))
+        for word, (letters, marks) in split.items():
+            known[word] = known[letters] + known[marks] if marks else known[letters]
+
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Packed 32-bit ids of each text."""
-        split = [(text or "").split(" ") for text in texts]
+        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
         if len(self._known) > _CACHED:
             self._known.clear()
-        new = list(set().union(*split).difference(self._known))
-        for low in range(0, len(new), 10_000):
-            words = new[low : low + 10_000]
-            for word, found in zip(words, self._tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-                self._known[word] = array("I", found.ids).tobytes()
+        self._learn(set().union(*split).difference(self._known))
         known = self._known.__getitem__
         return [b"".join(map(known, words)) for words in split]
 
