@@ -29,8 +29,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
-    found = decontamination.find_contamination(docs, spark.read.parquet(table_path(folder, "benchmark")), window=10)
-    return found.where("not contaminated").select(*docs.columns)
+    return decontamination.drop_contaminated(docs, spark.read.parquet(table_path(folder, "benchmark")), window=10)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from registrar.llm.joins import small_side
 from registrar.session import materialize
 
 #: Windows are joined in blocks of at most this many, which bounds what one join broadcasts.
@@ -85,6 +86,28 @@ def _doc_key(text_col: str) -> Column:
     return F.struct(F.xxhash64(text).alias("a"), F.hash(text).alias("b"), F.length(text).alias("c"))
 
 
+def _stored_occurrences(docs, items, window, text_col, windows_per_block) -> tuple[DataFrame, DataFrame]:
+    """The windows of all items, and where they occur."""
+    listed = materialize(item_windows(items, window), "decontamination")
+    anchored = materialize(anchored_windows(listed, docs, text_col), "decontamination")
+    blocks = max(1, -(-anchored.count() // windows_per_block))
+    block = F.pmod(F.xxhash64("window"), F.lit(blocks))
+    found = reduce(
+        DataFrame.unionByName, [occurrences(docs, anchored.where(block == k), text_col) for k in range(blocks)]
+    )
+    return listed, materialize(found.distinct(), "decontamination")
+
+
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, window: int = 10, text_col: str = "text", windows_per_block: int = WINDOWS_PER_BLOCK
+) -> DataFrame:
+    """Keep the rows whose text holds no window of any item.  Columns stay as they are."""
+    _, found = _stored_occurrences(docs, items, window, text_col, windows_per_block)
+    hit = materialize(found.select("doc_key.a", "doc_key.b").distinct(), "decontamination")
+    key = _doc_key(text_col)
+    return docs.join(small_side(hit), (key["a"] == hit["a"]) & (key["b"] == hit["b"]), "left_anti")
+
+
 def find_contamination(
     docs: DataFrame, items: DataFrame, window: int = 10, text_col: str = "text", windows_per_block: int = WINDOWS_PER_BLOCK
 ) -> DataFrame:
@@ -95,14 +118,7 @@ def find_contamination(
     window.  Item ids of null are kept out of ``items``.  Repeated documents and
     items are judged alike.  Input columns with the names of added ones are replaced.
     """
-    listed = materialize(item_windows(items, window), "decontamination")
-    anchored = materialize(anchored_windows(listed, docs, text_col), "decontamination")
-    blocks = max(1, -(-anchored.count() // windows_per_block))
-    block = F.pmod(F.xxhash64("window"), F.lit(blocks))
-    found = reduce(
-        DataFrame.unionByName, [occurrences(docs, anchored.where(block == k), text_col) for k in range(blocks)]
-    )
-    found = materialize(found.distinct(), "decontamination")
+    listed, found = _stored_occurrences(docs, items, window, text_col, windows_per_block)
     # Each occurrence covers the words from its start up to the next start or its own end;
     # the furthest end so far decides, as a short item's window may lie inside another.
     spans = found.groupBy("doc_key", "start").agg(F.max(F.size("window")).alias("size"))

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registrar.llm.components import connected_components
+from registrar.llm.joins import small_side
 from registrar.session import materialize
 
 HASH_SEED = 42
@@ -217,8 +218,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     decision can name it.  All columns of ``docs`` are kept as they are.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    kept = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("copies"))
-    kept = materialize(kept, "simhash")
-    single = docs.join(kept.where("copies = 1"), "doc_id", "left_semi")
-    repeated = docs.join(kept.where("copies > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return single.unionByName(repeated).unionByName(docs.where("doc_id is null")).select(*docs.columns)
+    named = groups.where("doc_id is not null").groupBy("doc_id").agg(
+        F.min("component_id").alias("kept"), F.count("*").alias("copies")
+    )
+    named = materialize(named.where("doc_id <> kept or copies > 1"), "simhash")
+    dropped = small_side(named.where("doc_id <> kept").select("doc_id"))
+    repeated = small_side(named.where("doc_id = kept").select("doc_id"))
+    single = docs.join(dropped, "doc_id", "left_anti").join(repeated, "doc_id", "left_anti")
+    return single.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)
