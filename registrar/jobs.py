@@ -348,6 +348,43 @@ def retire_courses(spark: SparkSession, folder: str, course_ids: DataFrame) -> D
     )
 
 
+def cancel_offerings(spark: SparkSession, folder: str, offering_ids: DataFrame) -> DataFrame:
+    """Cancel the listed offerings with their sessions and enrolments into a new
+    snapshot; one row per cancelled offering."""
+    base = work_dir(spark, "offering_cancellation")
+    t = read_tables(spark, folder)
+    changes.cancelled_offerings(t, offering_ids).write.parquet(f"{base}/cancelled")
+    cancelled = spark.read.parquet(f"{base}/cancelled")
+    write_snapshot(changes.cancel_offerings(t, cancelled), base)
+    return cancelled
+
+
+def remove_instructors_and_terms(
+    spark: SparkSession, folder: str, instructor_ids: DataFrame, term_ids: DataFrame
+) -> DataFrame:
+    """Remove each list whole into a new snapshot, unless offerings still name one of its members."""
+    base = work_dir(spark, "instructor_term_removal")
+    t = read_tables(spark, folder)
+    judged = []
+    for table, key, ids in (("instructors", "instructor_id", instructor_ids), ("terms", "term_id", term_ids)):
+        path = f"{base}/{table}-blockers"
+        changes.removal_blockers(t, table, key, ids).write.parquet(path)
+        blockers = spark.read.parquet(path)
+        refused = not blockers.where("blocking_offerings > 0").isEmpty()
+        if not refused:
+            write_snapshot({table: t[table].join(ids.select(key).distinct(), key, "left_anti")}, base)
+        judged.append(blockers.withColumn("outcome", F.lit("refused" if refused else "deleted")))
+    return judged[0].unionByName(judged[1])
+
+
+def course_section_balance(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.course_section_balance(read_tables(spark, folder))
+
+
+def instructor_load_limits(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.instructor_load_limits(read_tables(spark, folder))
+
+
 def reset_tables(spark: SparkSession, folder: str, names: tuple[str, ...] = ("courses",)) -> DataFrame:
     """Empty the named tables and their dependants as new empty snapshots."""
     base = work_dir(spark, "reset_tables")

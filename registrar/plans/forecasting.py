@@ -25,7 +25,9 @@ PRIOR_WEIGHT = 5.0  # pseudo-rows pulling a sparse rate toward the overall rate
 def _rows_with_term(t: Tables) -> DataFrame:
     """Enrolment rows once per enrollment_id, with the offering's course and
     term start, and whether the term starts before the latest term."""
-    latest = steps.latest_term(t.terms).select(F.col("start_date").alias("_latest_start"))
+    latest = steps.latest_term(t.terms).select(
+        F.col("start_date").alias("_latest_start"), F.col("term_id").alias("_latest_id")
+    )
     terms = t.terms.select("term_id", "start_date")
     offerings = t.course_offerings.select("offering_id", "course_id", "term_id")
     return (
@@ -34,34 +36,43 @@ def _rows_with_term(t: Tables) -> DataFrame:
         .join(terms, "term_id", "left")
         .crossJoin(F.broadcast(latest))
         .withColumn("_earlier", F.col("start_date") < F.col("_latest_start"))
-        .withColumn("_latest", F.col("term_id").isNotNull() & ~F.col("_earlier"))
+        .withColumn("_latest", F.col("term_id") == F.col("_latest_id"))
     )
 
 
-def _smoothed_rate(hits: str, total: str, overall: float) -> F.Column:
-    return (F.col(hits) + F.lit(PRIOR_WEIGHT * overall)) / (F.col(total) + F.lit(PRIOR_WEIGHT))
-
-
-def _rate_features(history: DataFrame, label: str, prefix: str) -> tuple[DataFrame, DataFrame, float]:
+def _rate_features(history: DataFrame, label: str) -> tuple[DataFrame, DataFrame, float]:
+    """Hits and rows per student and per course, and the overall rate."""
     overall = history.agg(F.avg(F.col(label).cast("double"))).first()[0] or 0.0
-    per_student = history.groupBy("student_id").agg(
-        F.sum(F.col(label).cast("double")).alias("_h"), F.count(F.lit(1)).alias("_n")
-    ).select("student_id", _smoothed_rate("_h", "_n", overall).alias(f"{prefix}_student"), F.log1p("_n").alias(f"{prefix}_student_n"))
-    per_course = history.groupBy("course_id").agg(
-        F.sum(F.col(label).cast("double")).alias("_h"), F.count(F.lit(1)).alias("_n")
-    ).select("course_id", _smoothed_rate("_h", "_n", overall).alias(f"{prefix}_course"))
+    hits, rows = F.sum(F.col(label).cast("double")), F.count(F.lit(1))
+    per_student = history.groupBy("student_id").agg(hits.alias("_student_hits"), rows.alias("_student_rows"))
+    per_course = history.groupBy("course_id").agg(hits.alias("_course_hits"), rows.alias("_course_rows"))
     return per_student, per_course, overall
 
 
-def _featurize(rows: DataFrame, per_student: DataFrame, per_course: DataFrame, prefix: str, overall: float) -> DataFrame:
-    return (
-        rows.join(per_student, "student_id", "left")
-        .join(per_course, "course_id", "left")
-        .fillna({f"{prefix}_student": overall, f"{prefix}_course": overall, f"{prefix}_student_n": 0.0})
+def _featurize(
+    rows: DataFrame, per_student: DataFrame, per_course: DataFrame, prefix: str, overall: float, label: str | None = None
+) -> DataFrame:
+    """Add smoothed rates.  With ``label``, a row's own label is taken out of its rates."""
+    own_hit = F.col(label).cast("double") if label else F.lit(0.0)
+    own_row = F.lit(1 if label else 0)
+
+    def rate(of: str) -> F.Column:
+        hits = F.coalesce(F.col(f"_{of}_hits") - own_hit, F.lit(0.0))
+        total = F.coalesce(F.col(f"_{of}_rows") - own_row, F.lit(0))
+        return (hits + PRIOR_WEIGHT * overall) / (total + PRIOR_WEIGHT)
+
+    return rows.join(per_student, "student_id", "left").join(per_course, "course_id", "left").withColumns(
+        {
+            f"{prefix}_student": rate("student"),
+            f"{prefix}_course": rate("course"),
+            f"{prefix}_student_n": F.log1p(F.coalesce(F.col("_student_rows") - own_row, F.lit(0))),
+        }
     )
 
 
 def _fit_and_score(train: DataFrame, score: DataFrame, features: list[str], label: str, out: str) -> DataFrame:
+    if train.isEmpty():  # nothing to learn from: no outcome is likelier than the other
+        return score.select("enrollment_id", F.lit(0.5).alias(out))
     assembler = VectorAssembler(inputCols=features, outputCol="_x")
     model = LogisticRegression(featuresCol="_x", labelCol=label, maxIter=50, regParam=0.01).fit(
         assembler.transform(train.withColumn(label, F.col(label).cast("double")))
@@ -77,9 +88,9 @@ def pass_probability(t: Tables, pass_mark: int = PASS_MARK) -> DataFrame:
         "_passed", F.col("final_grade") >= pass_mark
     )
     history = graded.where(F.col("_earlier"))
-    per_student, per_course, overall = _rate_features(history, "_passed", "pass")
+    per_student, per_course, overall = _rate_features(history, "_passed")
     features = ["pass_student", "pass_student_n", "pass_course"]
-    train = _featurize(history, per_student, per_course, "pass", overall)
+    train = _featurize(history, per_student, per_course, "pass", overall, "_passed")
     score = _featurize(
         rows.where(F.col("_latest") & (F.col("status") == "enrolled")), per_student, per_course, "pass", overall
     )
@@ -93,9 +104,9 @@ def drop_risk(t: Tables) -> DataFrame:
         "_dropped", F.col("status") == "dropped"
     )
     history = decided.where(F.col("_earlier"))
-    per_student, per_course, overall = _rate_features(history, "_dropped", "drop")
+    per_student, per_course, overall = _rate_features(history, "_dropped")
     features = ["drop_student", "drop_student_n", "drop_course"]
-    train = _featurize(history, per_student, per_course, "drop", overall)
+    train = _featurize(history, per_student, per_course, "drop", overall, "_dropped")
     score = _featurize(
         rows.where(F.col("_latest") & F.col("status").isin("enrolled", "completed", "dropped")),
         per_student,
@@ -127,7 +138,7 @@ def _course_term_counts(t: Tables) -> DataFrame:
 def season(name):
     """The season word of a term name such as '2025 Fall' or '2025 Summer
     Session II', lower-cased."""
-    return F.lower(F.element_at(F.split(F.trim(name), r"\s+"), 2))
+    return F.lower(F.try_element_at(F.split(F.trim(name), r"\s+"), F.lit(2)))
 
 
 def _candidates(history: DataFrame, target_season) -> DataFrame:

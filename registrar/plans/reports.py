@@ -235,3 +235,37 @@ def capacity_status(t: Tables, near_margin: int = 2) -> DataFrame:
         )
         .orderBy("seats_left", "course_code", "title", "instructor")
     )
+
+
+def course_section_balance(t: Tables) -> DataFrame:
+    """How far apart the enrolled counts of a course's latest-term sections lie,
+    for courses with several sections."""
+    enrolled = (
+        t.enrollments.where(F.col("status") == "enrolled")
+        .groupBy("offering_id").agg(F.count_distinct("enrollment_id").alias("n"))
+    )
+    sections = steps.latest_offerings(t).select("offering_id", "course_id").join(enrolled, "offering_id", "left")
+    n = F.coalesce("n", F.lit(0))
+    per_course = sections.groupBy("course_id").agg(
+        F.count(F.lit(1)).alias("sections"), F.sum(n).alias("total_enrolled"),
+        F.min(n).alias("min_enrolled"), F.max(n).alias("max_enrolled"),
+    )
+    return per_course.where("sections >= 2").join(t.courses.select("course_id", "course_code"), "course_id").select(
+        "course_id", "course_code", "sections", "total_enrolled", "min_enrolled", "max_enrolled",
+        (F.col("max_enrolled") - F.col("min_enrolled")).alias("spread"),
+    )
+
+
+def instructor_load_limits(t: Tables, limit: int = 12) -> DataFrame:
+    """Instructors whose latest-term credit hours are above ``limit``."""
+    taught = (
+        steps.latest_offerings(t).select("course_id", "instructor_id")
+        .join(t.courses.select("course_id", "credits"), "course_id")
+        .groupBy("instructor_id").agg(F.count(F.lit(1)).alias("offerings_taught"), F.sum("credits").alias("credit_hours"))
+    )
+    return taught.where(F.col("credit_hours") > limit).join(
+        t.instructors.select("instructor_id", "full_name"), "instructor_id"
+    ).select(
+        "instructor_id", "full_name", "offerings_taught", "credit_hours",
+        (F.col("credit_hours") - limit).cast("long").alias("hours_over"),
+    )

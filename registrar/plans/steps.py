@@ -168,12 +168,21 @@ def passed_courses(t: Tables, pass_mark: int = PASS_MARK) -> DataFrame:
     return passing_rows(t, pass_mark).distinct()
 
 
+OFFERING_SHARES = 16  # tasks that one offering's enrolments are dealt to
+
+
 def student_timetable(t: Tables) -> DataFrame:
-    """Weekly sessions of the latest term's enrolled rows."""
-    rows = current_enrollments(t, ("enrolled",)).select("student_id", "offering_id")
+    """Weekly sessions of the latest term's enrolled rows.
+
+    An offering can hold a large part of all enrolments, so these are dealt to
+    shares by student, and each share gets its own copy of the few session rows.
+    """
+    share = F.pmod(F.hash("student_id"), F.lit(OFFERING_SHARES)).alias("_share")
+    rows = current_enrollments(t, ("enrolled",)).select("student_id", "offering_id", share)
     sessions = t.schedule_sessions.select(
-        "offering_id", "session_id", "day_of_week", "start_time", "end_time"
+        "offering_id", "session_id", "day_of_week", "start_time", "end_time",
+        F.explode(F.sequence(F.lit(0), F.lit(OFFERING_SHARES - 1))).alias("_share"),
     )
-    return rows.join(sessions, "offering_id").select(
+    return rows.join(sessions, ["offering_id", "_share"]).select(
         "student_id", "offering_id", "session_id", "day_of_week", "start_time", "end_time"
     )
