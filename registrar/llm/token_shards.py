@@ -17,11 +17,12 @@ import os
 import re
 import struct
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -36,6 +37,7 @@ SHARD_TOKENS = 2_000_000
 _MAGIC, _BLOCK_BITS = b"WAVMAT01", 1 << 17
 _NO_ID = np.iinfo(np.int64).min  # stands for a null document id
 _CACHED = 1_000_000
+_GATHERED = 1_000_000  # words of a text put together at a time
 # Letters, then ASCII punctuation without apostrophe: the tokenizer always parts the two.
 _LETTERS_AND_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-^`{-~]*)")
 
@@ -175,12 +177,13 @@ class WordEncoder:
         for low in range(0, len(words), 100):
             some = words[low : low + 100]
             ids = np.array(self._ids([" ".join(some)])[0], np.uint32)
-            ends = np.flatnonzero(self._ends[ids]) + 1
+            ends = 4 * (np.flatnonzero(self._ends[ids]) + 1)
             if len(ends) == len(some):
-                parts = np.split(ids, ends[:-1])
+                packed, cuts = ids.tobytes(), [0, *ends.tolist()]
+                parts = [packed[a:b] for a, b in zip(cuts, cuts[1:])]
             else:  # lower case of a letter can be more than letters
-                parts = [np.array(i, np.uint32) for i in self._ids(some)]
-            self._known.update(zip(some, map(np.ndarray.tobytes, parts)))
+                parts = [array("I", i).tobytes() for i in self._ids(some)]
+            self._known.update(zip(some, parts))
 
     def _learn(self, words: set[str]) -> None:
         known, whole, split = self._known, set(), {}
@@ -199,14 +202,26 @@ class WordEncoder:
         for word, (letters, marks) in split.items():
             known[word] = known[letters] + known[marks] if marks else known[letters]
 
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """Packed 32-bit ids of each text."""
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        split = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+        coded = split.flatten().dictionary_encode()
+        words, places = coded.dictionary.to_pylist(), coded.indices.to_numpy()
         if len(self._known) > _CACHED:
             self._known.clear()
-        self._learn(set().union(*split).difference(self._known))
-        known = self._known.__getitem__
-        return [b"".join(map(known, words)) for words in split]
+        self._learn(set(words).difference(self._known))
+        found = [self._known[word] for word in words]
+        ids = np.frombuffer(b"".join(found), np.uint32)
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts = np.cumsum(sizes) - sizes
+        parts = []
+        for low in range(0, len(places), _GATHERED):
+            some = places[low : low + _GATHERED]
+            n = sizes[some]
+            parts.append(ids[np.repeat(starts[some] - np.cumsum(n) + n, n) + np.arange(n.sum())].tobytes())
+        packed = b"".join(parts)
+        ends = np.r_[0, np.cumsum(sizes[places])][np.r_[0, np.cumsum(split.value_lengths().to_numpy())]] * 4
+        return [packed[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist())]
 
 
 @lru_cache(2)
@@ -241,9 +256,9 @@ def write_token_shards(
             return pa.RecordBatch.from_arrays(columns, ["part", "shard", "n_tokens", "data"])
 
         for batch in batches:
-            for low in range(0, batch.num_rows, 500):
-                rows = batch.slice(low, 500)
-                for doc_id, found in zip(rows.column(0).to_pylist(), word_encoder(tokenizer).encode(rows.column(1).to_pylist())):
+            for low in range(0, batch.num_rows, 2000):
+                rows = batch.slice(low, 2000)
+                for doc_id, found in zip(rows.column(0).to_pylist(), word_encoder(tokenizer).encode(rows.column(1))):
                     packed.append(found + end)
                     ids.append(_NO_ID if doc_id is None else doc_id)
                     size += len(found) // 4 + 1

@@ -5,6 +5,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -36,7 +37,7 @@ def test_byte_bpe_renews_only_what_an_edit_changes():
 def test_words_are_encoded_as_in_whole_texts():
     path = token_shards.tokenizer_file()
     whole = Tokenizer.from_file(path)
-    for text, ids in zip(ODD_TEXTS, token_shards.word_encoder(path).encode(ODD_TEXTS)):
+    for text, ids in zip(ODD_TEXTS, token_shards.word_encoder(path).encode(pa.array(ODD_TEXTS))):
         assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
