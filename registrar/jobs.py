@@ -240,9 +240,9 @@ def upsert_enrollments(spark: SparkSession, folder: str) -> DataFrame:
     return requests.upsert_enrollments(read_tables(spark, folder))
 
 
-def registration_batch_apply(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply every request batch with progress kept in a new state folder."""
-    state = work_dir(spark, "registration_batch_apply")
+def registration_batch_apply(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """Apply every request batch.  Given the ``state_dir`` of an earlier run, resume after its last batch."""
+    state = state_dir or work_dir(spark, "registration_batch_apply")
     snapshot = requests.apply_batches_resumable(read_tables(spark, folder), state)
     return spark.read.parquet(snapshot)
 
@@ -447,27 +447,28 @@ def approx_top_courses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Request stream ------------------------------------------------------------------
+# Each job goes on from where the last run with the same state_dir stopped; by default it starts anew.
 
 
-def request_volume_windows(spark: SparkSession, folder: str) -> DataFrame:
-    return streams.request_volume_windows(spark, folder, work_dir(spark, "request_volume_windows"))
+def request_volume_windows(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    return streams.request_volume_windows(spark, folder, state_dir or work_dir(spark, "request_volume_windows"))
 
 
-def stream_dedup_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return streams.stream_dedup_requests(spark, folder, work_dir(spark, "stream_dedup_requests"))
+def stream_dedup_requests(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    return streams.follow_requests(spark, folder, state_dir or work_dir(spark, "stream_dedup_requests"))
 
 
-def registration_stream_apply(spark: SparkSession, folder: str) -> DataFrame:
-    state = work_dir(spark, "registration_stream_apply")
+def registration_stream_apply(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    state = state_dir or work_dir(spark, "registration_stream_apply")
     return streams.stream_apply(read_tables(spark, folder), state)
 
 
-def live_seat_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return streams.live_seat_counts(read_tables(spark, folder), work_dir(spark, "live_seat_counts"))
+def live_seat_counts(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    return streams.live_seat_counts(read_tables(spark, folder), state_dir or work_dir(spark, "live_seat_counts"))
 
 
-def capacity_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return streams.capacity_alerts(read_tables(spark, folder), work_dir(spark, "capacity_alerts"))
+def capacity_alerts_stream(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    return streams.capacity_alerts(read_tables(spark, folder), state_dir or work_dir(spark, "capacity_alerts"))
 
 
 def next_term_opening(spark: SparkSession, folder: str) -> DataFrame:

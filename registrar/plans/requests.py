@@ -15,6 +15,8 @@ campus-wide offering spreads over its many students.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -110,13 +112,13 @@ def judged_requests(t: Tables) -> DataFrame:
     )
 
 
+def quarantined(judged: DataFrame) -> DataFrame:
+    """The judged requests that must be held back, with the first failing reason."""
+    return judged.where(F.col("reason").isNotNull()).select("request_id", "batch_id", "reason")
+
+
 def request_quarantine(t: Tables) -> DataFrame:
-    """Each request that must be held back, with the first failing reason."""
-    return (
-        judged_requests(t)
-        .where(F.col("reason").isNotNull())
-        .select("request_id", "batch_id", "reason")
-    )
+    return quarantined(judged_requests(t))
 
 
 def dedup_enrollments(enrollments: DataFrame) -> DataFrame:
@@ -207,8 +209,9 @@ def _read_or_none(reader) -> DataFrame | None:
 def apply_batches_resumable(t: Tables, state_dir: str, batches_per_step: int | None = None) -> str:
     """Apply request batches step by step, keeping progress in ``state_dir``.
 
-    Each step applies the batches after the last applied one (all of them, or
-    ``batches_per_step``) to the latest snapshot, writes the new enrolment
+    Each start judges the requests anew, so batches that came since the last one
+    are found.  Each step applies the batches after the last applied one (all of
+    them, or ``batches_per_step``) to the latest snapshot, writes the new enrolment
     snapshot and the step's quarantine to new folders, and only then appends
     a progress record with the last applied batch_id.  A restart reads the
     newest record and resumes after it, so no batch is applied twice.
@@ -216,37 +219,34 @@ def apply_batches_resumable(t: Tables, state_dir: str, batches_per_step: int | N
     """
     spark = t.spark
     progress_dir = f"{state_dir}/progress"
-    judged_path = f"{state_dir}/judged"
-    judged = _read_or_none(lambda: spark.read.parquet(judged_path))
-    if judged is None:
-        judged_requests(t).write.mode("overwrite").parquet(judged_path)
-        judged = spark.read.parquet(judged_path)
-    batches = [r["batch_id"] for r in judged.select("batch_id").distinct().orderBy("batch_id").collect()]
+    run = uuid.uuid4().hex[:12]  # a stopped run may have left half-written folders
     progress = _read_or_none(lambda: spark.read.schema(PROGRESS_SCHEMA).json(progress_dir))
     latest = None if progress is None else progress.orderBy(F.col("step").desc()).first()
-    step = 0 if latest is None else latest["step"]
-    last_batch = None if latest is None else latest["last_batch"]
-    snapshot = None if latest is None else latest["snapshot"]
-    remaining = [b for b in batches if last_batch is None or b > last_batch]
-    step_size = batches_per_step or max(len(remaining), 1)
-    while remaining:
-        chunk, remaining = remaining[:step_size], remaining[step_size:]
+    step, last_batch, snapshot = (0, None, None) if latest is None else latest
+    judged = judged_requests(t)
+    if last_batch is not None:
+        judged = judged.where(F.col("batch_id") > last_batch)
+    judged.write.parquet(f"{state_dir}/judged-{run}")
+    judged = spark.read.parquet(f"{state_dir}/judged-{run}")
+    while True:
+        ahead = judged if last_batch is None else judged.where(F.col("batch_id") > last_batch)
+        batches = ahead.select("batch_id")
+        if batches_per_step:
+            batches = batches.distinct().orderBy("batch_id").limit(batches_per_step)
+        until = batches.agg(F.max("batch_id")).first()[0]
+        if until is None:
+            break
+        chunk = ahead.where(F.col("batch_id") <= until)
         current = spark.read.parquet(snapshot) if snapshot else t.enrollments
-        in_chunk = F.col("batch_id").between(chunk[0], chunk[-1])
-        step += 1
-        snapshot = f"{state_dir}/enrollments-{step:05d}"
-        apply_requests(current, accepted_events(judged.where(in_chunk))).write.mode(
-            "overwrite"
-        ).parquet(snapshot)
-        judged.where(in_chunk & F.col("reason").isNotNull()).select(
-            "request_id", "batch_id", "reason"
-        ).write.mode("overwrite").parquet(f"{state_dir}/quarantine-{step:05d}")
-        spark.createDataFrame([(step, chunk[-1], snapshot)], PROGRESS_SCHEMA).coalesce(1).write.mode(
+        step, last_batch, snapshot = step + 1, until, f"{state_dir}/enrollments-{step + 1:05d}-{run}"
+        apply_requests(current, accepted_events(chunk)).write.parquet(snapshot)
+        quarantined(chunk).write.parquet(f"{state_dir}/quarantine-{step:05d}-{run}")
+        spark.createDataFrame([(step, until, snapshot)], PROGRESS_SCHEMA).coalesce(1).write.mode(
             "append"
         ).json(progress_dir)
     if snapshot is None:
-        snapshot = f"{state_dir}/enrollments-00000"
-        dedup_enrollments(t.enrollments).write.mode("overwrite").parquet(snapshot)
+        snapshot = f"{state_dir}/enrollments-00000-{run}"
+        dedup_enrollments(t.enrollments).write.parquet(snapshot)
     return snapshot
 
 

@@ -8,20 +8,20 @@ off without losing or repeating a micro-batch.
   deduplicated on request_id in the state store, then counted per channel in
   tumbling hours of submission time.  No watermark drops late rows, because
   a request counts in its own hour however late it arrives.
-* ``stream_dedup_requests`` and the apply jobs use ``foreachBatch`` with the
-  micro-batch id: each batch writes its own ``epoch=N`` folder with
-  overwrite, so a batch replayed after a crash replaces its earlier partial
-  output instead of adding to it.
-* Applying requests is a keyed closed form (see ``registrar.plans.requests``)
-  whose added-row numbering depends on the global batch order, which a late
-  request can change.  The apply jobs therefore keep the deduplicated request
-  log and recompute the enrolment table from the base table and the whole log
-  after each micro-batch; the last result is the table the batch job gives.
+* ``stream_dedup_requests`` and the apply jobs use ``foreachBatch``: each
+  micro-batch adds to a request log the deliveries that are the earliest seen
+  so far.  A batch replayed after a crash finds its rows there and adds none.
+* A late request can change the numbering of added enrolments and reject a
+  whole batch.  So the enrolment table is worked out from the log when the
+  stream has caught up, not after every micro-batch.  Seat counts need no
+  numbering; they follow each micro-batch for the latest term's offerings alone.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -65,94 +65,100 @@ def request_volume_windows(spark: SparkSession, folder: str, state_dir: str) ->
     )
     out = os.path.join(state_dir, "windows")
 
-    def write(df: DataFrame, epoch: int) -> None:
-        df.write.mode("overwrite").parquet(out)
-
     query = (
         counts.writeStream.outputMode("complete")
-        .foreachBatch(write)
+        .foreachBatch(lambda df, epoch: _add_version(df, out, epoch))
         .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
     _run(query)
-    return spark.read.parquet(out)
+    found = _last_version(spark, out, ["window_start", "channel"])
+    if found is None:
+        return spark.createDataFrame([], "window_start timestamp_ntz, channel string, requests long")
+    return found
+
+
+def _add_version(df: DataFrame, root: str, epoch: int) -> None:
+    """Store a result as it stands after a micro-batch, beside the earlier ones."""
+    df.withColumn("epoch", F.lit(epoch)).write.mode("append").parquet(root)
 
 
-def _read_epochs(spark: SparkSession, root: str) -> DataFrame | None:
-    """All ``epoch=N`` folders under ``root`` with their epoch column, or
-    None when nothing has been written yet."""
+def _stored(spark: SparkSession, root: str) -> DataFrame | None:
+    """What was written under ``root``, or None when nothing has been yet."""
     try:
         return spark.read.parquet(root)
     except AnalysisException:
         return None
 
 
-def _epoch_sink(root: str):
-    """A foreachBatch function storing each micro-batch's deduplicated
-    requests under ``root/epoch=N``, leaving out requests stored before."""
-
-    def write(df: DataFrame, epoch: int) -> None:
-        firsts = batch.first_deliveries(df)
-        stored = _read_epochs(df.sparkSession, root)
-        if stored is not None:
-            seen = stored.where(F.col("epoch") < epoch).select("request_id")
-            firsts = firsts.join(seen, "request_id", "left_anti")
-        firsts.write.mode("overwrite").parquet(f"{root}/epoch={epoch}")
-
-    return write
+def _last_version(spark: SparkSession, root: str, key: list[str]) -> DataFrame | None:
+    """The newest result under ``root``; a replayed micro-batch stored its rows twice."""
+    versions = _stored(spark, root)
+    if versions is None:
+        return None
+    last = versions.agg(F.max("epoch")).first()[0]
+    return versions.where(F.col("epoch") == F.lit(last)).drop("epoch").dropDuplicates(key)
+
+
+def _log_deliveries(df: DataFrame, root: str) -> None:
+    """Add to the log each request that is new, or was received earlier than its logged delivery."""
+    firsts = batch.first_deliveries(df)
+    logged = _stored(df.sparkSession, root)
+    if logged is not None:
+        seen = logged.groupBy("request_id").agg(F.min("received_at").alias("_seen"))
+        firsts = (
+            firsts.join(seen, "request_id", "left")
+            .where(F.col("_seen").isNull() | (F.col("received_at") < F.col("_seen")))
+            .select(*df.columns)
+        )
+    firsts.write.mode("append").parquet(root)
+
+
+def follow_requests(
+    spark: SparkSession,
+    folder: str,
+    state_dir: str,
+    after_batch: Callable[[DataFrame, int], None] | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Read the stream to its present end and return each request once, as its
+    earliest delivery.  ``after_batch`` gets the same after every micro-batch."""
+    root = os.path.join(state_dir, "requests")
 
+    def take(df: DataFrame, epoch: int) -> None:
+        _log_deliveries(df, root)
+        if after_batch is not None:
+            after_batch(batch.first_deliveries(df.sparkSession.read.parquet(root)), epoch)
 
-def stream_dedup_requests(spark: SparkSession, folder: str, state_dir: str) -> DataFrame:
-    """Each request once, as its earliest delivery, written batch by batch."""
-    log = os.path.join(state_dir, "requests")
     query = (
-        read_request_stream(spark, folder)
-        .writeStream.foreachBatch(_epoch_sink(log))
+        read_request_stream(spark, folder, files_per_batch)
+        .writeStream.foreachBatch(take)
         .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
     _run(query)
-    return batch.first_deliveries(spark.read.parquet(log).drop("epoch"))
-
+    logged = _stored(spark, root)
+    if logged is None:
+        return spark.createDataFrame([], SCHEMAS["registration_requests"])
+    return batch.first_deliveries(logged)
 
-def _applied(t: Tables, log: DataFrame) -> DataFrame:
-    judged = batch.judged_requests(t.replace(registration_requests=log))
-    return batch.apply_requests(t.enrollments, batch.accepted_events(judged))
 
+def stream_apply(t: Tables, state_dir: str) -> DataFrame:
+    """Apply the request stream to the enrolment table.
 
-def stream_apply(
-    t: Tables, state_dir: str, on_table=None
-) -> DataFrame:
-    """Apply the request stream to the enrolment table, refreshing the table
-    (and calling ``on_table`` with it) after every micro-batch."""
+    The new table and the quarantine, every request held back with its reason,
+    are written to a new folder under ``state_dir`` each time.
+    """
     spark = t.spark
-    log_root = os.path.join(state_dir, "requests")
-    tables_root = os.path.join(state_dir, "enrollments")
-    store = _epoch_sink(log_root)
-
-    def write(df: DataFrame, epoch: int) -> None:
-        store(df, epoch)
-        log = batch.first_deliveries(spark.read.parquet(log_root).drop("epoch"))
-        target = os.path.join(tables_root, f"epoch={epoch}")
-        _applied(t, log).write.mode("overwrite").parquet(target)
-        if on_table is not None:
-            on_table(spark.read.parquet(target), epoch)
-
-    query = (
-        read_request_stream(spark, t.folder)
-        .writeStream.foreachBatch(write)
-        .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
-    tables = _read_epochs(spark, tables_root)
-    if tables is None:
-        return batch.dedup_enrollments(t.enrollments)
-    last = tables.agg(F.max("epoch")).first()[0]
-    return tables.where(F.col("epoch") == last).drop("epoch")
+    log = follow_requests(spark, t.folder, state_dir)
+    target = os.path.join(state_dir, f"applied-{uuid.uuid4().hex[:12]}")
+    batch.judged_requests(t.replace(registration_requests=log)).write.parquet(f"{target}/judged")
+    judged = spark.read.parquet(f"{target}/judged")
+    batch.quarantined(judged).write.parquet(f"{target}/quarantine")
+    batch.apply_requests(t.enrollments, batch.accepted_events(judged)).write.parquet(f"{target}/enrollments")
+    return spark.read.parquet(f"{target}/enrollments")
 
 
 def seat_counts(t: Tables, enrollments: DataFrame) -> DataFrame:
@@ -164,27 +170,34 @@ def seat_counts(t: Tables, enrollments: DataFrame) -> DataFrame:
     )
 
 
-def live_seat_counts(t: Tables, state_dir: str) -> DataFrame:
-    """Seat counts kept current: written after each micro-batch of requests;
-    returns the counts on the final table."""
-    out = os.path.join(state_dir, "seat_counts")
+def _seats_after(t: Tables, log: DataFrame) -> DataFrame:
+    """Seat counts with the logged requests applied to the latest term's offerings."""
+    latest = steps.latest_offerings(t).select("offering_id")
+    events = batch.accepted_events(batch.judged_requests(t.replace(registration_requests=log)))
+    own = [df.join(latest, "offering_id", "left_semi").select(*df.columns) for df in (t.enrollments, events)]
+    return seat_counts(t, batch.apply_requests(*own))
 
-    def publish(table: DataFrame, epoch: int) -> None:
-        seat_counts(t, table).write.mode("overwrite").parquet(os.path.join(out, f"epoch={epoch}"))
 
-    final = stream_apply(t, state_dir, publish)
-    return seat_counts(t, final)
+def live_seat_counts(t: Tables, state_dir: str, alerts_dir: str | None = None) -> DataFrame:
+    """Seat counts kept current: stored after each micro-batch of requests, and
+    in ``alerts_dir`` those of full offerings.  Returns the newest counts."""
+    root = os.path.join(state_dir, "seat_counts")
 
+    def publish(log: DataFrame, epoch: int) -> None:
+        _add_version(_seats_after(t, log), root, epoch)
+        if alerts_dir is not None:
+            _add_version(full_offerings(_last_version(t.spark, root, ["offering_id"])), alerts_dir, epoch)
 
-def capacity_alerts(t: Tables, state_dir: str) -> DataFrame:
-    """Latest-term offerings whose enrolled count reaches capacity, written
-    after each micro-batch."""
-    out = os.path.join(state_dir, "alerts")
+    log = follow_requests(t.spark, t.folder, state_dir, publish)
+    counts = _last_version(t.spark, root, ["offering_id"])
+    return _seats_after(t, log) if counts is None else counts
+
+
+def full_offerings(counts: DataFrame) -> DataFrame:
+    return counts.where(F.col("enrolled_now") >= F.col("capacity"))
 
-    def publish(table: DataFrame, epoch: int) -> None:
-        seat_counts(t, table).where(F.col("enrolled_now") >= F.col("capacity")).write.mode(
-            "overwrite"
-        ).parquet(os.path.join(out, f"epoch={epoch}"))
 
-    final = stream_apply(t, state_dir, publish)
-    return seat_counts(t, final).where(F.col("enrolled_now") >= F.col("capacity"))
+def capacity_alerts(t: Tables, state_dir: str) -> DataFrame:
+    """Latest-term offerings whose enrolled count reaches capacity, stored
+    after each micro-batch."""
+    return full_offerings(live_seat_counts(t, state_dir, os.path.join(state_dir, "alerts")))
