@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # The split pattern published with the rank file.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_CACHED = 400_000
-_GROUP_CHARS = 4_000_000
+# What a worker remembers and looks at together; an executor may run many workers.
+_CACHED_PAIRS = 400_000
+_CACHED_WORDS = 100_000
+_GROUP_CHARS = 500_000
 
 
 class Vocabulary:
@@ -72,7 +74,7 @@ class Vocabulary:
         """Whether no merge ever joins bytes of two neighbouring tokens."""
         key = first << 32 | second
         if (known := self.known_pairs.get(key)) is None:
-            if len(self.known_pairs) > 2 * _CACHED:
+            if len(self.known_pairs) > _CACHED_PAIRS:
                 self.known_pairs.clear()
             left, right = self._edge(first, True), self._edge(second, False)
             i = j = 0
@@ -218,7 +220,7 @@ class Encoder:
         for item in group:
             if not isinstance(item, str):
                 new.update(item[1][1:])
-        if len(self._known) > _CACHED:
+        if len(self._known) > _CACHED_WORDS:
             self._known.clear()
         self._learn(new.difference(self._known))
         known = self._known.__getitem__
@@ -254,9 +256,11 @@ def rank_file(folder: str | None = None) -> str:
 def encode_text(text: Column, path: str) -> Column:
     """Array of token ids for a text column; null and empty texts have none."""
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(encoder(path).encode_all(texts)), dtype=object)
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
+        ids = list(encoder(path).encode_all(text.as_py() for text in texts))
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
 
     return encode(text)
 
@@ -264,9 +268,9 @@ def encode_text(text: Column, path: str) -> Column:
 def decode_ids(ids: Column, path: str) -> Column:
     """The bytes of an array of token ids; null for null."""
 
-    @F.pandas_udf("binary")
-    def decode(rows: pd.Series) -> pd.Series:
-        return rows.map(lambda r: None if r is None else encoder(path).decode(r))
+    @F.arrow_udf("binary")
+    def decode(rows: pa.Array) -> pa.Array:
+        return pa.array([encoder(path).decode(r.values.to_numpy()) if r.is_valid else None for r in rows], pa.binary())
 
     return decode(ids)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,20 +29,17 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Byte-level BPE ids of every document and the text they decode to, as digests."""
     path = byte_bpe.rank_file()
 
-    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
-    def digests(rows: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(rows: pa.Array) -> pa.Array:
         encoder = byte_bpe.encoder(path)
-        return pd.DataFrame(
-            [
-                (
-                    len(ids),
-                    hashlib.sha256(byte_bpe.joined_ids(ids).encode()).hexdigest(),
-                    hashlib.sha256(encoder.decode(ids)).hexdigest(),
-                )
-                for ids in rows
-            ],
-            columns=["n_tokens", "ids_sha256", "decoded_sha256"],
-        )
+        sizes, listed, decoded = [], [], []
+        for row in rows:
+            ids = row.values.to_numpy()
+            sizes.append(len(ids))
+            listed.append(hashlib.sha256(byte_bpe.joined_ids(ids.tolist()).encode()).hexdigest())
+            decoded.append(hashlib.sha256(encoder.decode(ids)).hexdigest())
+        columns = pa.array(sizes, pa.int64()), pa.array(listed, pa.string()), pa.array(decoded, pa.string())
+        return pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256", "decoded_sha256"])
 
     docs = _read(spark, folder, "documents", "doc_id", "text")
     return docs.select("doc_id", digests(byte_bpe.encode_text(F.col("text"), path)).alias("d")).select("doc_id", "d.*")
