@@ -26,8 +26,8 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # What a worker remembers and looks at together; an executor may run many workers.
 _CACHED_PAIRS = 400_000
-_CACHED_WORDS = 100_000
-_GROUP_CHARS = 500_000
+_CACHED_WORDS = 250_000
+_GROUP_CHARS = 2_000_000
 
 
 class Vocabulary:
