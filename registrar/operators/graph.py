@@ -1,14 +1,15 @@
 """Reachability and longest paths over a directed edge table.
 
-Both are iterative: each round is one distributed join of the current
-frontier with the edges, and the Spark driver only decides whether to go on.  Every
-round's result is written once as Parquet beside the session's checkpoints
-and read back, which cuts the lineage (a lost executor recomputes one round, not all of
-them) and keeps plans from growing with the number of rounds.
+All are iterative: each round is one distributed join with the edges, and the
+Spark driver only decides whether to go on.  Every round writes just its new rows as
+Parquet beside the session's checkpoints and reads them back, which cuts the lineage
+(a lost executor recomputes one round, not all of them).
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,108 +17,75 @@ from registrar.session import materialize
 
 
 def _edges(edges: DataFrame, src: str, dst: str) -> DataFrame:
-    return (
-        edges.select(F.col(src).alias("s"), F.col(dst).alias("d"))
-        .where(F.col("s").isNotNull() & F.col("d").isNotNull())
-        .distinct()
-    )
-
-
-def _fresh(frame: DataFrame) -> DataFrame:
-    """The same rows under new column identities, so that frames derived
-    from one source can be united without clashing attributes."""
-    return frame.select(*[F.col(c).alias(c) for c in frame.columns])
-
-
-def _union_all(frames: list[DataFrame]) -> DataFrame:
-    out = _fresh(frames[0])
-    for frame in frames[1:]:
-        out = out.unionByName(_fresh(frame))
-    return out
+    named = edges.select(F.col(src).alias("s"), F.col(dst).alias("d")).where("s IS NOT NULL AND d IS NOT NULL")
+    return materialize(named.distinct(), "graph-edges")
 
 
 def reachability(
-    edges: DataFrame, src: str = "course_id", dst: str = "prereq_course_id"
+    edges: DataFrame, src: str = "course_id", dst: str = "prereq_course_id", starts: DataFrame | None = None
 ) -> DataFrame:
     """Every pair (src, dst) joined by one or more edges, with ``hops`` the
     shortest such path length.  A node on a cycle reaches itself.
 
+    ``starts``, a table with the column ``src``, limits the nodes that paths start from.
+
     Breadth-first: round k adds the pairs first reached by k edges, so the
-    round a pair appears in is its shortest distance.  The pairs seen so far
-    are kept as their own checkpoint, so no round joins a stored frame with
-    itself.
+    round a pair appears in is its shortest distance.
     """
     e = _edges(edges, src, dst)
-    levels = [e.withColumn("hops", F.lit(1))]
-    seen = materialize(e, "reach-seen")
-    frontier = e
-    hops = 1
+    if starts is None:
+        rounds = [e]
+    else:
+        own = starts.select(F.col(src).alias("s"))
+        rounds = [materialize(e.join(own, "s", "left_semi"), "reach-round")]
+    onward = e.select(F.col("s").alias("d"), F.col("d").alias("next"))
     while True:
-        step = (
-            frontier.alias("f")
-            .join(e.alias("e"), F.col("f.d") == F.col("e.s"))
-            .select(F.col("f.s").alias("s"), F.col("e.d").alias("d"))
-            .distinct()
-        )
+        step = rounds[-1].join(onward, "d").select("s", F.col("next").alias("d")).distinct()
+        seen = reduce(DataFrame.unionByName, rounds)
         fresh = materialize(step.join(seen, ["s", "d"], "left_anti"), "reach-round")
         if fresh.isEmpty():
             break
-        hops += 1
-        levels.append(fresh.withColumn("hops", F.lit(hops)))
-        seen = materialize(_union_all([seen, fresh]), "reach-seen")
-        frontier = fresh
-    closure = _union_all(levels)
-    return closure.select(
-        F.col("s").alias(src), F.col("d").alias(dst), F.col("hops").cast("int").alias("hops")
-    )
-
-
-def cycle_members(closure: DataFrame, src: str = "course_id", dst: str = "prereq_course_id") -> DataFrame:
-    """Nodes that reach themselves, with the shortest cycle length."""
-    return closure.where(F.col(src) == F.col(dst)).select(
-        F.col(src).alias("node"), F.col("hops").alias("cycle_length")
-    )
-
-
-def longest_path_depth(
-    edges: DataFrame,
-    closure: DataFrame,
-    src: str = "course_id",
-    dst: str = "prereq_course_id",
-) -> DataFrame:
+        rounds.append(fresh)
+    found = [pairs.withColumn("hops", F.lit(k)) for k, pairs in enumerate(rounds, 1)]
+    return reduce(DataFrame.unionByName, found).select(F.col("s").alias(src), F.col("d").alias(dst), "hops")
+
+
+def _peeled(e: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Drop edges into nodes without outgoing ones, round by round.
+
+    Returns the edges left before each round that dropped some, and those that no round
+    drops: the edges into nodes from which a cycle is reached.
+    """
+    rounds, size = [], e.count()
+    while size:
+        left = materialize(e.join(e.select(F.col("s").alias("d")).distinct(), "d", "left_semi").select("s", "d"), "peel-round")
+        before, size = size, left.count()
+        if size == before:
+            break
+        rounds.append(e)
+        e = left
+    return rounds, e
+
+
+def cycle_members(edges: DataFrame, src: str = "course_id", dst: str = "prereq_course_id") -> DataFrame:
+    """Nodes that reach themselves, as ``node``, with the shortest ``cycle_length``.
+
+    Paths are followed only among the edges that lead from a cycle to a cycle.
+    """
+    _, to_cycle = _peeled(_edges(edges, src, dst))
+    _, between = _peeled(to_cycle.select(F.col("d").alias("s"), F.col("s").alias("d")))
+    return reachability(between, "d", "s").where("s = d").select(F.col("s").alias("node"), F.col("hops").alias("cycle_length"))
+
+
+def longest_path_depth(edges: DataFrame, src: str = "course_id", dst: str = "prereq_course_id") -> DataFrame:
     """Per node with outgoing edges: ``depth``, the edge count of the longest
     path starting there, or NULL when a cycle is reachable from it.
 
-    Nodes that reach a cycle are set aside first; below the others the graph
-    is acyclic, so relaxing ``depth(s) = 1 + max depth(d)`` converges after as
-    many rounds as the longest path has edges.
+    A node keeps outgoing edges for as many rounds of peeling as its longest path
+    has edges, and for ever if it reaches a cycle.
     """
-    e = _edges(edges, src, dst)
-    cyclic = cycle_members(closure, src, dst).select("node")
-    # A node on a cycle reaches itself, so it is among the nodes reaching one.
-    tainted = (
-        closure.join(cyclic.withColumnRenamed("node", dst), dst, "left_semi")
-        .select(F.col(src).alias("node"))
-        .distinct()
-    )
-    tainted = materialize(tainted, "depth-tainted")
-    clean = materialize(e.join(tainted.withColumnRenamed("node", "s"), "s", "left_anti"), "depth-edges")
-    depth = clean.groupBy("s").agg(F.lit(1).alias("depth")).withColumnRenamed("s", "node")
-    depth = materialize(depth, "depth-round")
-    while True:
-        relaxed = (
-            clean.join(depth.withColumnRenamed("node", "d"), "d", "left")
-            .groupBy("s")
-            .agg((F.max(F.coalesce(F.col("depth"), F.lit(0))) + 1).alias("depth"))
-            .withColumnRenamed("s", "node")
-        )
-        relaxed = materialize(relaxed, "depth-round")
-        changed = relaxed.alias("n").join(depth.alias("o"), "node").where(
-            F.col("n.depth") != F.col("o.depth")
-        )
-        depth = relaxed
-        if changed.isEmpty():
-            break
-    return depth.select("node", F.col("depth").cast("int").alias("depth")).unionByName(
-        tainted.select("node", F.lit(None).cast("int").alias("depth"))
-    )
+    rounds, to_cycle = _peeled(_edges(edges, src, dst))
+    endless = to_cycle.select(F.col("s").alias("node"), F.lit(None).cast("int").alias("depth"))
+    lasting = [left.select(F.col("s").alias("node"), F.lit(k).alias("depth")) for k, left in enumerate(rounds, 1)]
+    found = reduce(DataFrame.unionByName, [endless, *lasting]).groupBy("node")
+    return found.agg(F.when(F.count("depth") == F.count("*"), F.max("depth")).alias("depth"))

@@ -24,16 +24,13 @@ def prerequisite_closure(t: Tables) -> DataFrame:
 
 def prerequisite_cycles(t: Tables) -> DataFrame:
     """Courses that reach themselves, with the shortest cycle length."""
-    return cycle_members(prerequisite_closure(t)).select(
-        F.col("node").alias("course_id"), "cycle_length"
-    )
+    return cycle_members(t.course_prerequisites).withColumnRenamed("node", "course_id")
 
 
 def course_depth(t: Tables) -> DataFrame:
     """Per course: edges on its longest prerequisite chain (0 without any),
     NULL when a cycle is reachable from it."""
-    closure = prerequisite_closure(t)
-    depth = longest_path_depth(t.course_prerequisites, closure)
+    depth = longest_path_depth(t.course_prerequisites)
     courses = t.courses.select("course_id").distinct()
     known = depth.select(F.col("node").alias("course_id"), "depth", F.lit(True).alias("_known"))
     return courses.join(known, "course_id", "left").select(
@@ -51,7 +48,8 @@ def transitive_prerequisite_violations(t: Tables, pass_mark: int = PASS_MARK) ->
         .select("student_id", "course_id")
         .distinct()
     )
-    closure = prerequisite_closure(t).where(F.col("course_id") != F.col("prereq_course_id"))
+    offered = steps.latest_offerings(t).select("course_id")
+    closure = reachability(t.course_prerequisites, starts=offered).where("course_id <> prereq_course_id")
     required = current.join(closure, "course_id")
     passed = steps.passing_rows(t, pass_mark).withColumnRenamed("course_id", "prereq_course_id")
     return required.join(passed, ["student_id", "prereq_course_id"], "left_anti").select(
