@@ -1,97 +1,54 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
-The tree's states are contexts: the last one or two words before a token.  A context
-is retained if it is frequent and what follows it diverges from what follows its
-shorter suffix.  The next-token distribution of a state lists its frequent successors;
-the rest of its probability goes to the shorter state, down to smoothed single-token
-counts.  Every token is scored in the longest retained context.
-
-Documents are packed into blocks with their own vocabularies.  Only those vocabularies
-travel to the corpus-wide counts and back, never one row per token.
+The tree's states are contexts: the last words before a token.  A context is retained
+if what follows it diverges from what follows its shorter suffix.  The next-token
+distribution of a state lists its frequent successors; the rest of its probability goes
+to the shorter state, down to smoothed single-token counts.  Every token is scored in
+the longest retained context.
+
+Documents are packed into blocks.  A block tells the corpus-wide counts which sequences
+of words it has, and gets back what the tree knows of them.  Sequences are counted, tested
+and looked up in tables, so the tree may grow with the corpus.
+
+Words and sequences are known by 64-bit hashes.  Among ten billion different ones, about
+three pairs share a hash and are counted together.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from registrar.session import materialize
 
-DEPTH = 2
-#: A sequence of words counts as frequent from this share of all tokens on.  So there are
-#: at most 100,000 frequent words, and as many sequences of each length, however large the corpus.
-LEAST_SHARE = 1e-5
+#: Most words of a context.
+DEPTH = 4
+#: A sequence of words is counted as frequent from so many occurrences on, in a corpus of any size.
+LEAST_COUNT = 5
 #: Least log-likelihood gain of a context over its shorter suffix, in nats.
 LEAST_GAIN = 10.0
 DISCOUNT = 0.5
-BLOCK_BYTES = 10_000_000
-#: So many words of a block are looked at together, which bounds a task's memory.
-SLICE_WORDS = 250_000
-_WORD_BITS = 17  # numbers of frequent words; 0 is any other word
-_END = 1  # the end of a text, which also stands before its first word
-
-
-class SuffixTree:
-    """Retained states with the log10 gain of their successors over single-token chances."""
-
-    def __init__(self, chances: np.ndarray, counts: np.ndarray, keys: np.ndarray, found: np.ndarray) -> None:
-        """``chances`` and ``counts`` by word number; ``keys`` and ``found``: packed frequent
-        sequences of two and three words with their counts."""
-        self.chances = chances
-        order = np.argsort(keys)
-        keys, found = keys[order], found[order]
-        self.states = [np.empty(0, np.int64)] * (DEPTH + 1)
-        self.shorter = [np.empty(0)] * (DEPTH + 1)
-        self.pairs = [np.empty(0, np.int64)] * (DEPTH + 1)
-        self.gains = [np.empty(0)] * (DEPTH + 1)
-        for depth in range(1, DEPTH + 1):
-            own = (keys >> _WORD_BITS * depth > 0) & (keys >> _WORD_BITS * (depth + 1) == 0)
-            if own.any():
-                self._add(depth, keys[own], found[own].astype(float), counts, keys, found)
-
-    def _add(self, depth, grams, n, counts, keys, found) -> None:
-        states, owner = np.unique(grams >> _WORD_BITS, return_inverse=True)
-        total = (counts[states] if depth == 1 else found[np.searchsorted(keys, states)]).astype(float)
-        word = grams & ((1 << _WORD_BITS) - 1)
-        before = self.chances[word] * 10 ** self.gain(grams >> _WORD_BITS, word, depth - 1)
-        rest = np.maximum(total - np.bincount(owner, n), 0)
-        rest_before = np.maximum(1 - np.bincount(owner, before), 1e-9)
-        divergence = np.bincount(owner, n * np.log(n / total[owner] / before))
-        divergence += rest * np.log(np.maximum(rest, 1e-9) / total / rest_before)
-        kept = divergence >= LEAST_GAIN
-        left = (rest + DISCOUNT * np.bincount(owner)) / total
-        own = kept[owner]
-        self.states[depth], self.shorter[depth] = states[kept], np.log10(left / rest_before)[kept]
-        self.pairs[depth] = grams[own]
-        self.gains[depth] = np.log10((n - DISCOUNT) / total[owner] / self.chances[word])[own]
-
-    def gain(self, context: np.ndarray, word: np.ndarray, depth: int = DEPTH) -> np.ndarray:
-        """What the longest retained suffix of each context adds to the log10 chance of the next word."""
-        gain, left = np.zeros(len(context)), np.arange(len(context))
-        for d in range(depth, 0, -1):
-            if not len(self.states[d]):
-                continue
-            state = context[left] & ((1 << _WORD_BITS * d) - 1)
-            at = np.minimum(np.searchsorted(self.states[d], state), len(self.states[d]) - 1)
-            known = np.flatnonzero(self.states[d][at] == state)
-            pair = state[known] << _WORD_BITS | word[left[known]]
-            spot = np.minimum(np.searchsorted(self.pairs[d], pair), len(self.pairs[d]) - 1)
-            listed = self.pairs[d][spot] == pair
-            gain[left[known]] += np.where(listed, self.gains[d][spot], self.shorter[d][at[known]])
-            left = np.delete(left, known[listed])
-        return gain
+#: About what the texts of a block and the places of their words take, which bounds a task's memory.
+BLOCK_BYTES = 40_000_000
+_TURN = 23
+#: The end of a text, which also stands before its first word.
+_END = b""
+_END_KEY = np.uint64(xxhash.xxh64_intdigest(_END))
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of documents: a vocabulary with training counts, and the texts as places in it."""
+    """Blocks of documents: a vocabulary with training counts, and the texts with their ends as places in it."""
     task, block = TaskContext.get().partitionId(), 0
-    names = ["block", "words", "trained", "ids", "learn", "sizes", "places"]
+    names = ["block", "keys", "trained", "ids", "learn", "sizes", "places"]
     known: defaultdict = defaultdict()
     known.default_factory = known.__len__
     texts, ids, learn, size = [], [], [], 0
@@ -100,8 +57,9 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = np.concatenate(texts)
         sizes = np.array([len(t) for t in texts], np.int32)
         trained = np.bincount(places, np.repeat(learn, sizes), len(known)).astype(np.int64)
+        keys = np.fromiter(map(xxhash.xxh64_intdigest, known), np.uint64, len(known)).view(np.int64)
         columns = [pa.array([task << 32 | block])]
-        for column in (pa.array(list(known), pa.binary()), pa.array(trained), pa.array(ids, pa.int64()),
+        for column in (pa.array(keys), pa.array(trained), pa.array(ids, pa.int64()),
                        pa.array(learn, pa.bool_()), pa.array(sizes), pa.array(places)):
             columns.append(pa.ListArray.from_arrays(pa.array([0, len(column)], pa.int32()), column))
         return pa.RecordBatch.from_arrays(columns, names)
@@ -110,10 +68,11 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_id, text, learns in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
             data = (text.as_py() or "").encode()
             words = data.lower().split()
+            words.append(_END)
             texts.append(np.fromiter(map(known.__getitem__, words), np.int32, len(words)))
             ids.append(doc_id)
             learn.append(bool(learns))
-            size += len(data)
+            size += len(data) + 8 * len(words)
             if size >= BLOCK_BYTES:
                 yield packed()
                 known.clear()
@@ -122,130 +81,179 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield packed()
 
 
-def _contexts(numbers: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every token of the texts, ends included: its context, its number and its text.
+def _values(table: pa.Table, name: str) -> np.ndarray:
+    """The array in the only row of a block."""
+    return table.column(name).combine_chunks().values.to_numpy(zero_copy_only=False)
+
+
+def _line(docs: pa.Table) -> np.ndarray:
+    return _values(docs, "keys").view(np.uint64)[_values(docs, "places")]
+
+
+def _sequences(line: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For two words and each greater length up to ``depth + 1``: the key of the context before
+    every word, that of the sequence with the word, and whether both lie in one text."""
+    key, whole = line, np.ones(len(line), bool)
+    inside = np.roll(line, 1) != _END_KEY
+    for length in range(2, depth + 2):
+        context = np.roll(key, 1)  # the last word is an end, so one stands before the first
+        key = (context << np.uint64(_TURN) | context >> np.uint64(64 - _TURN)) ^ line
+        if length > 2:
+            whole = np.roll(whole, 1) & inside
+        yield context, key, whole
+
+
+def _followed(context: Column, word: Column) -> Column:
+    """The key of a sequence, as in ``_sequences``."""
+    return F.shiftleft(context, _TURN).bitwiseOR(F.shiftrightunsigned(context, 64 - _TURN)).bitwiseXOR(word)
+
+
+def _frequent_sequences(blocks: DataFrame, frequent: DataFrame, known: int, longest: int) -> DataFrame:
+    """Sequences of more than ``known`` and up to ``longest`` words that are frequent in training texts.
+
+    ``frequent(block, key)`` has the frequent sequences of ``known`` words: a longer one consists of
+    these alone.  Returns a row for each block that has the sequence, ``first`` in one of them.
+    """
+
+    def count(docs: pa.Table, keys: pa.Table) -> pa.Table:
+        line = _line(docs)
+        learn = np.repeat(_values(docs, "learn"), _values(docs, "sizes"))
+        here = pd.Index(keys.column("key").to_numpy())
+        part = run = here.get_indexer(line.view(np.int64)) >= 0 if known == 1 else None
+        tables = []
+        for length, (context, key, whole) in enumerate(_sequences(line, longest - 1), 2):
+            if length == known:
+                part = run = here.get_indexer(key.view(np.int64)) >= 0
+            if length <= known:
+                continue
+            run = np.roll(run, 1) & part & whole
+            at = np.flatnonzero(run)
+            _, one, same = np.unique(key[at], return_index=True, return_inverse=True)
+            n = np.bincount(same, learn[at], len(one)).astype(np.int32)
+            one = at[one]
+            columns = np.full(len(one), length, np.int32), context[one].view(np.int64), line[one].view(np.int64), n
+            tables.append(pa.table(dict(zip(("length", "context", "word", "n"), columns))))
+        found = pa.concat_tables(tables)
+        block = pa.array(np.full(len(found), docs.column("block")[0].as_py()))
+        return found.add_column(0, "block", block)
+
+    found = blocks.select("block", "keys", "learn", "sizes", "places").groupBy("block").cogroup(
+        frequent.select("block", "key").groupBy("block")
+    ).applyInArrow(count, "block long, length int, context long, word long, n int")
+    same = Window.partitionBy("context", "word", "length")
+    counted = found.select(
+        "block", "length", "context", "word", F.sum("n").over(same).alias("n"),
+        (F.min("block").over(same) == F.col("block")).alias("first"),
+    )
+    key = _followed(F.col("context"), F.col("word"))
+    return materialize(counted.where(F.col("n") >= LEAST_COUNT).withColumn("key", key), "suffix-tree")
 
-    A context reaches back to the last infrequent word or the start of the text.
+
+def _grown(shorter: DataFrame, sequences: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Test the contexts of one length.
+
+    ``sequences(context, word, key, n)`` are frequent, and so are their contexts and suffixes, which
+    ``shorter(key, suffix, n, single, chance)`` has with the chance of their last word.  Returns the
+    same for ``sequences``, with ``listed`` where the context is retained, and the retained states
+    with the log10 factor ``fall`` for words they do not list.
     """
-    text = np.repeat(np.arange(len(sizes)), sizes + 1)
-    ends = np.cumsum(sizes + 1) - 1
-    line = np.full(len(text), _END, np.int64)
-    line[np.delete(np.arange(len(text)), ends)] = numbers
-    starts = ends - sizes
-    context = np.zeros(len(text), np.int64)
-    open_ = np.ones(len(text), bool)
-    for k in range(1, DEPTH + 1):
-        before = np.r_[np.full(k, _END), line[:-k]][: len(text)]
-        open_ &= before > 0
-        context |= np.where(open_, before << _WORD_BITS * (k - 1), 0)
-        open_[(starts + k - 1)[sizes + 1 >= k]] = False  # nothing stands before the start
-    return context, line, text
-
-
-def _slices(sizes: np.ndarray) -> Iterator[tuple[slice, slice]]:
-    """Consecutive texts of about ``SLICE_WORDS`` words together, and where those words stand."""
-    ends = np.cumsum(sizes, dtype=np.int64)
-    cuts = np.unique(np.searchsorted(ends, np.arange(0, ends[-1] if len(ends) else 0, SLICE_WORDS)[1:], "right"))
-    for low, high in zip([0, *cuts], [*cuts, len(sizes)]):
-        yield slice(low, high), slice(int(ends[low - 1]) if low else 0, int(ends[high - 1]) if high else 0)
-
-
-def _frequent_sequences(blocks: DataFrame, numbers: dict[bytes, int]) -> DataFrame:
-    """Counts of the sequences of two and three frequent words in training texts."""
-    shared = blocks.sparkSession.sparkContext.broadcast(numbers)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                words, learn, sizes, places = (batch.column(k)[row].values for k in range(4))
-                number = np.array([shared.value.get(w, 0) for w in words.to_pylist()], np.int64)
-                learn, sizes = learn.to_numpy(zero_copy_only=False), sizes.to_numpy()
-                grams = []
-                for own, at in _slices(sizes):
-                    read = places.to_numpy()[at][np.repeat(learn[own], sizes[own])]
-                    context, word, _ = _contexts(number[read] if len(read) else read, sizes[own][learn[own]])
-                    for depth in range(1, DEPTH + 1):
-                        whole = (context >> _WORD_BITS * (depth - 1) > 0) & (word > 0)
-                        grams.append((context[whole] & ((1 << _WORD_BITS * depth) - 1)) << _WORD_BITS | word[whole])
-                found, n = np.unique(np.concatenate(grams), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n.astype(np.int64))], ["gram", "n"])
-
-    found = blocks.select("words", "learn", "sizes", "places").mapInArrow(count, "gram long, n long")
-    return found.groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", train_col: str = "train") -> DataFrame:
+    contexts = shorter.select(F.col("key").alias("context"), F.col("suffix").alias("end"), F.col("n").alias("total"))
+    suffixes = shorter.select(F.col("key").alias("suffix"), "single", F.col("chance").alias("before"))
+    rows = sequences.join(contexts, "context").withColumn("suffix", _followed(F.col("end"), F.col("word")))
+    rows = materialize(rows.drop("end").join(suffixes, "suffix"), "suffix-tree")
+    sums = rows.groupBy("context", "total").agg(
+        F.count("*").alias("kinds"), F.sum("n").alias("seen"), F.sum("before").alias("before"),
+        F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("before"))).alias("gain"),
+    )
+    rest, rest_before = F.greatest(F.col("total") - F.col("seen"), F.lit(0)), F.greatest(1 - F.col("before"), F.lit(1e-9))
+    gain = F.col("gain") + rest * F.log(F.greatest(rest, F.lit(1e-9)) / F.col("total") / rest_before)
+    fall = F.log10((rest + DISCOUNT * F.col("kinds")) / F.col("total") / rest_before)
+    states = materialize(sums.where(gain >= LEAST_GAIN).select("context", fall.alias("fall")), "suffix-tree")
+    own = F.when(F.col("fall").isNotNull(), (F.col("n") - DISCOUNT) / F.col("total"))
+    tested = rows.join(states, "context", "left").select(
+        "key", "suffix", "n", "single", F.coalesce(own, "before").alias("chance"), F.col("fall").isNotNull().alias("listed")
+    )
+    return materialize(tested, "suffix-tree"), states.withColumnRenamed("context", "key")
+
+
+def score_texts(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", train_col: str = "train", depth: int = DEPTH
+) -> DataFrame:
     """Score every text with a model of those where ``train_col`` holds.
 
     Returns ``(id, n_tokens, n_known, train_tokens, base_score, score)``.  Tokens are
     the words, split at ASCII white space with A-Z lower-cased, and one end.  Both
     scores are log10 probabilities: ``base_score`` from smoothed single-token counts,
-    ``score`` from the suffix tree.  A null or empty text is just its end.  Without
-    training texts the two are equal.  Repeated rows are scored and counted each time.
+    ``score`` from the suffix tree with contexts of up to ``depth`` words, at least two.
+    A null or empty text is just its end.  Without training texts the two are equal.
+    Repeated rows are scored and counted each time.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.col(train_col).alias("train"))
     blocks = materialize(
         rows.mapInArrow(
             _pack,
-            "block long, words array<binary>, trained array<long>, ids array<long>, learn array<boolean>, "
+            "block long, keys array<long>, trained array<long>, ids array<long>, learn array<boolean>, "
             "sizes array<int>, places array<int>",
         ),
         "suffix-tree",
     )
-    listed = blocks.select("block", F.posexplode(F.arrays_zip("words", "trained")).alias("place", "w"))
-    same = Window.partitionBy("word")
+    listed = blocks.select("block", F.explode(F.arrays_zip("keys", "trained")).alias("w"))
+    same = Window.partitionBy("key")
     words = materialize(
-        listed.select("block", "place", F.col("w.words").alias("word"), F.col("w.trained").alias("n"))
-        .select("block", "place", "word", F.sum("n").over(same).alias("count"),
-                (F.min(F.struct("block", "place")).over(same) == F.struct("block", "place")).alias("first")),
+        listed.select("block", F.col("w.keys").alias("key"), F.col("w.trained").alias("n"))
+        .select("block", "key", F.sum("n").over(same).alias("n"), (F.min("block").over(same) == F.col("block")).alias("first")),
         "suffix-tree",
     )
-    learned = words.where("first and count > 0")
-    kinds, total = learned.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-    texts = blocks.select(F.size(F.filter("learn", lambda x: x)).alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    total, kinds = total + texts, kinds + (texts > 0)
+    kinds, total = words.where("first and n > 0").agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     base = lambda count: (count + 0.5) / (total + 0.5 * (kinds + 1))
 
-    least = max(2.0, total * LEAST_SHARE)
-    frequent = learned.where(F.col("count") >= least).select("word", "count").toArrow()  # at most 1 / LEAST_SHARE words
-    names = sorted(zip(frequent.column(0).to_pylist(), frequent.column(1).to_pylist()))
-    numbers = {word: k for k, (word, _) in enumerate(names, _END + 1)}
-    counts = np.array([0, texts, *(n for _, n in names)], np.int64)
-    grams = _frequent_sequences(blocks, numbers).where(F.col("n") >= least).toArrow()  # as many of each length
-    tree = SuffixTree(base(counts), counts, grams.column(0).to_numpy(), grams.column(1).to_numpy())
-    shared = words.sparkSession.sparkContext.broadcast(tree)
-
-    def score_block(docs: pa.Table, vocabulary: pa.Table) -> pa.Table:
-        order = np.argsort(vocabulary.column("place").to_numpy())
-        count, number = (vocabulary.column(c).to_numpy()[order] for c in ("count", "number"))
-        get = lambda name: docs.column(name).combine_chunks().values
-        sizes, places = get("sizes").to_numpy(), get("places").to_numpy()
-        known, plain, gain = (np.zeros(len(sizes)) for _ in range(3))
-        single = np.log10(base(count))
-        for own, at in _slices(sizes):
-            read, texts_here = places[at], own.stop - own.start
-            if len(read):
-                owner = np.repeat(np.arange(texts_here), sizes[own])
-                known[own] = np.bincount(owner, count[read] > 0, texts_here)
-                plain[own] = np.bincount(owner, single[read], texts_here)
-            context, word, text = _contexts(number[read] if len(read) else read, sizes[own])
-            gain[own] = np.bincount(text, shared.value.gain(context, word), texts_here)
-        plain += np.log10(base(texts))
+    frequent = words.where(F.col("n") >= LEAST_COUNT)
+    pairs = _frequent_sequences(blocks, frequent, 1, 2)
+    longer = _frequent_sequences(blocks, pairs, 2, depth + 1)
+
+    single = base(F.col("n"))
+    tested = frequent.where("first").select("key", F.lit(0).cast("long").alias("suffix"), "n", single.alias("single"), single.alias("chance"))
+    gains, falls = [], []
+    for length in range(2, depth + 2):
+        found = (pairs if length == 2 else longer).where(F.col("first") & (F.col("length") == length))
+        tested, states = _grown(tested, found.select("context", "word", "key", "n"))
+        gains.append(tested.where("listed").select("key", F.log10(F.col("chance") / F.col("single")).alias("gain")))
+        falls.append(states)
+    # Where a context is not retained, its successors have the chance that the shorter one gives them.
+    tree = materialize(
+        reduce(DataFrame.unionByName, gains).join(reduce(DataFrame.unionByName, falls), "key", "full"), "suffix-tree"
+    )
+
+    def score_block(docs: pa.Table, known: pa.Table) -> pa.Table:
+        line, sizes = _line(docs), _values(docs, "sizes")
+        here = pd.Index(known.column("key").to_numpy())
+        # One more row at the end, where -1 leads: what the tree does not know.
+        count, gain, fall = (np.r_[known.column(c).to_numpy(), rest] for c, rest in (("n", 0), ("gain", np.nan), ("fall", 0.0)))
+        fall = np.nan_to_num(fall)
+        text = np.repeat(np.arange(len(sizes)), sizes)
+        at = here.get_indexer(line.view(np.int64))
+        seen = count[at]
+        added = np.zeros(len(line))
+        for _, key, whole in _sequences(line, depth):
+            before, at = np.roll(at, 1), here.get_indexer(key.view(np.int64))
+            own = gain[at]
+            added = np.where(whole, np.where(np.isnan(own), added + fall[before], own), added)
+        plain = np.bincount(text, np.log10(base(seen)), len(sizes))
         columns = {
-            "n_tokens": sizes.astype(np.int64) + 1,
-            "n_known": known.astype(np.int64) + int(texts > 0),
+            "n_tokens": sizes.astype(np.int64),
+            "n_known": np.bincount(text, seen > 0, len(sizes)).astype(np.int64),
             "train_tokens": np.full(len(sizes), total, np.int64),
             "base_score": plain,
-            "score": plain + gain,
+            "score": plain + np.bincount(text, added, len(sizes)),
         }
-        return pa.table({"id": get("ids")} | {k: pa.array(v) for k, v in columns.items()})
+        return pa.table({"id": docs.column("ids").combine_chunks().values} | {k: pa.array(v) for k, v in columns.items()})
 
-    numbered = words.sparkSession.createDataFrame(list(numbers.items()), "word binary, number int")
-    vocabularies = words.join(F.broadcast(numbered), "word", "left").select(
-        "block", "place", "count", F.coalesce("number", F.lit(0)).alias("number")
+    sequences = pairs.select("block", "key").unionByName(longer.select("block", "key")).join(tree, "key")
+    known = words.select("block", "key", "n").join(tree.select("key", "gain", "fall"), "key", "left").unionByName(
+        sequences.withColumn("n", F.lit(0).cast("long"))
     )
     return (
-        blocks.select("block", "ids", "sizes", "places").groupBy("block").cogroup(vocabularies.groupBy("block"))
+        blocks.select("block", "keys", "ids", "sizes", "places").groupBy("block").cogroup(known.groupBy("block"))
         .applyInArrow(
             score_block, "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
         )

@@ -94,6 +94,22 @@ def test_suffix_tree_scores(spark, docs):
     assert len(untrained) == 7 and all(math.isclose(r.score, r.base_score) and r.n_known == 0 for r in untrained)
 
 
+def test_suffix_tree_keeps_contexts_of_a_growing_corpus(spark):
+    phrase = "north wind brings early snow"
+    common = [(i, " ".join(f"w{(i * 7 + j * j) % 50}" for j in range(50_000)), True) for i in range(40)]
+    table = spark.createDataFrame([*common, *((100 + i, phrase, i > 0) for i in range(13))], "doc_id long, text string, train boolean")
+    held_out = suffix_tree.score_texts(table).where("doc_id = 100").first()
+    assert held_out.train_tokens > 2_000_000 and held_out.score > held_out.base_score + 10
+
+
+def test_suffix_tree_looks_back_more_than_two_words(spark):
+    rows = [(i, ("red and then stop", "green and then go")[i % 2], True) for i in range(100)]
+    asked = [(200, "red and then stop", False), (201, "red and then go", False)]
+    table = spark.createDataFrame(rows + asked, "doc_id long, text string, train boolean")
+    right, wrong = (r.score for r in suffix_tree.score_texts(table).where("doc_id >= 200").orderBy("doc_id").collect())
+    assert right > wrong + 1
+
+
 def test_token_shards_give_back_every_document(docs):
     shards = token_shards.write_token_shards(docs, token_shards.tokenizer_file(), shard_tokens=10)
     rows = token_shards.read_token_shards(shards).orderBy("start").collect()
