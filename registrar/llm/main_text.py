@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import html as references
 import re
+from statistics import median
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW_LINES = 3
+#: On pages without an article, a window of more characters than this always counts as text.
+GROUND_CHARS = 40
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""",
@@ -130,13 +133,14 @@ def main_text(page: str | None, window: int = WINDOW_LINES) -> str:
 
     If the page marks an article or main part, only its lines have a length and
     any sum above zero counts as text.  Otherwise text inside links has no length
-    and a sum counts from a fifth of the highest one.
+    and a sum counts above a fifth of the median line or ``GROUND_CHARS``, whichever
+    is less.  So one very long paragraph does not hide short ones.
     """
     lines = _lines(page or "")
     marked = any(text and inside for text, _, inside in lines)
     lengths = [(len(text) if inside else 0) if marked else free for text, free, inside in lines]
     sums = [sum(lengths[i : i + window]) for i in range(len(lengths))]
-    ground = 0 if marked else max(sums, default=0) / 5
+    ground = 0 if marked else min(GROUND_CHARS, median([n for n in lengths if n] or [0]) / 5)
     high = [i for i, total in enumerate(sums) if total > ground]
     if not high:
         return ""

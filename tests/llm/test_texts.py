@@ -89,4 +89,7 @@ def test_main_text_is_the_article():
     plain = "<div class=menu><a>Home</a></div><div><h1>Title</h1>" + "<p>A long paragraph of text.</p>" * 3 + "</div><div id=footer>x</div>"
     assert main_text(plain) == "\n".join(["Title", *["A long paragraph of text."] * 3])
     assert main_text(None) == main_text("") == main_text("<nav>x") == ""
+    for sizes in ([5000, 100, 100, 100, 100], [100, 100, 100, 100, 5000], [5000, *[20] * 6], [*[500] * 9, *[20] * 6]):
+        uneven = [chr(97 + k) * size for k, size in enumerate(sizes)]
+        assert main_text("".join(f"<p>{text}</p>" for text in uneven)) == "\n".join(uneven)
     assert zlib.crc32(main_text("<p>" + "word " * 100_000).encode()) == zlib.crc32(("word " * 100_000).strip().encode())
