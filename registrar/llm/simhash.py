@@ -6,11 +6,15 @@ at most ``d`` bits, then from some start segment every chain of consecutive
 segments stays within its proportional share of ``d``.  In particular that first
 segment is equal, so it is a join key; the same holds again for the bits
 outside it.  Only pairs that pass the chain budgets reach the full bit count.
+
+Where too many fingerprints share a key, some part of the bits outside it is equal
+again and joins the key, until every bucket is small.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -27,6 +31,8 @@ from registrar.session import materialize
 HASH_SEED = 42
 #: Documents without an id take part under a node number above every real id.
 _NO_ID = 1 << 62
+#: Buckets of more fingerprints get longer keys instead of comparing every pair in one task.
+BUCKET_ROWS = 10_000
 
 
 def fingerprint(text: str | None, shingle_words: int = 3) -> int:
@@ -88,7 +94,8 @@ def within_chain_budgets(difference: np.ndarray, start: np.ndarray, max_bits: in
 
 def _bucket_keys(fingerprint, max_bits: int):
     """All keys of a fingerprint: an equal segment and, among the other bits,
-    an equal part again.  The ring start and the part's place are in the top bits."""
+    an equal part again.  The ring start and the part's place are in the top bits;
+    together they are also the key's position."""
     ring = max_bits + 1
     bits = 64 // ring
     rest = 64 - bits
@@ -106,6 +113,31 @@ def _bucket_keys(fingerprint, max_bits: int):
     return F.array(*keys)
 
 
+def _open_bits(path: int, level: int, ring: int) -> np.ndarray:
+    """The bits outside a key.  ``path`` has a digit to the base ``ring`` for the start
+    and for the place of each part that joined the key; ``level`` is 0 for one part."""
+    bits = 64 // ring
+    start, place, *later = (path // ring**k % ring for k in range(level + 1, -1, -1))
+    rest = (np.arange(bits, 64) + bits * start) % 64
+    part = len(rest) // ring
+    rest = np.delete(rest, np.s_[part * place : part * (place + 1)])
+    for place in later:
+        rest = np.concatenate([p for k, p in enumerate(np.array_split(rest, ring)) if k != place])
+    return rest
+
+
+def _longer_keys(prints: np.ndarray, paths: np.ndarray, level: int, ring: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """``(rows, keys, paths)`` with each part of the open bits added to the key: two
+    fingerprints that differ in fewer bits than there are parts share one of the keys."""
+    for path in np.unique(paths).tolist():
+        rows = np.flatnonzero(paths == path)
+        for place in range(ring):
+            longer = path * ring + place
+            still_open = np.bitwise_or.reduce(np.uint64(1) << _open_bits(longer, level + 1, ring).astype(np.uint64))
+            mixed = (prints[rows] & ~still_open ^ np.uint64(longer)) * np.uint64(0x9E3779B97F4A7C15)
+            yield rows, (mixed ^ mixed >> np.uint64(32)).view(np.int64), np.full(len(rows), longer)
+
+
 def _merge(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     while True:
         a, b = labels[left], labels[right]
@@ -120,15 +152,12 @@ def _merge(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             labels[:] = up
 
 
-def bucket_links(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+def bucket_links(keys: np.ndarray, prints: np.ndarray, starts: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Links inside the buckets of rows sorted by key, as (row, representative row).
 
     Compares every pair of a bucket until the bucket is one group, but returns at
     most one link per row, so a large group of copies never becomes all its pairs.
     """
-    ring = max_bits + 1
-    bits = 64 // ring
-    shift = bits + (64 - bits) // ring
     labels = np.arange(len(keys))
     active, step = labels.copy(), 1
     new_bucket = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
@@ -143,7 +172,7 @@ def bucket_links(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[n
         a, b = active[apart], other[apart]
         if len(a):
             difference = prints[a] ^ prints[b]
-            near = within_chain_budgets(difference, (keys[a] >> shift) // ring, max_bits)
+            near = within_chain_budgets(difference, starts[a], max_bits)
             a, b, difference = a[near], b[near], difference[near]
             near = np.bitwise_count(difference) <= max_bits
             if near.any():
@@ -156,32 +185,66 @@ def bucket_links(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[n
     return linked, labels[linked]
 
 
-def fingerprint_links(nodes: DataFrame, max_bits: int = 3) -> DataFrame:
-    """Links ``(a, b)`` between the nodes of ``nodes(node, fingerprint)`` that connect
-    all fingerprints at most ``max_bits`` apart; fingerprints must be distinct."""
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, ...]] = []
+def _search(level: int, max_bits: int, bucket_rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turns rows ``(key, fingerprint, node, path)`` sorted by key into links ``(null, a, b, null)``,
+    and those of large buckets into rows with longer keys."""
+    ring = max_bits + 1
 
-        def links(rows):
-            at, to = bucket_links(rows[0], rows[1].view(np.uint64), max_bits)
-            return pa.RecordBatch.from_arrays([pa.array(rows[2][at]), pa.array(rows[2][to])], ["a", "b"])
+    def split(rows):
+        for own, keys, paths in _longer_keys(rows[1].view(np.uint64), rows[3], level, ring):
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys, rows[1][own], rows[2][own], paths)], ["key", "a", "b", "path"])
+
+    def compare(rows):
+        _, bucket, size = np.unique(rows[0], return_inverse=True, return_counts=True)
+        large = size[bucket] > bucket_rows
+        if large.any():
+            yield from split([x[large] for x in rows])
+            rows = [x[~large] for x in rows]
+        if len(rows[0]):
+            at, to = bucket_links(rows[0], rows[1].view(np.uint64), rows[3] // ring ** (level + 1), max_bits)
+            none = pa.nulls(len(at), pa.int64())
+            yield pa.RecordBatch.from_arrays([none, pa.array(rows[2][at]), pa.array(rows[2][to]), none], ["key", "a", "b", "path"])
 
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, large = [np.empty(0, np.int64)] * 4, None
         for batch in batches:
-            rows = tuple(batch.column(k).to_numpy(zero_copy_only=False) for k in range(3))
+            rows = [batch.column(k).to_numpy(zero_copy_only=False) for k in range(4)]
+            if large is not None:  # the bucket that is being split may go on
+                cut = int(np.searchsorted(rows[0], large, "right"))
+                yield from split([x[:cut] for x in rows])
+                rows = [x[cut:] for x in rows]
             if not len(rows[0]):
                 continue
-            held.append(rows)
-            if rows[0][-1] != held[0][0][0]:  # the last bucket may go on in the next batch
-                whole = tuple(np.concatenate(x) for x in zip(*held))
-                cut = int(np.searchsorted(whole[0], whole[0][-1]))
-                yield links(tuple(x[:cut] for x in whole))
-                held = [tuple(x[cut:] for x in whole)]
-        if held:
-            yield links(tuple(np.concatenate(x) for x in zip(*held)))
-
-    keyed = nodes.select(F.explode(_bucket_keys(F.col("fingerprint"), max_bits)).alias("key"), "fingerprint", "node")
-    return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(search, "a long, b long")
+            rows, large = [np.concatenate(x) for x in zip(held, rows)], None
+            cut = int(np.searchsorted(rows[0], rows[0][-1]))  # the last bucket may go on in the next batch
+            yield from compare([x[:cut] for x in rows])
+            held = [x[cut:] for x in rows]
+            if len(held[0]) > bucket_rows:
+                yield from split(held)
+                held, large = [x[:0] for x in held], held[0][0]
+        yield from compare(held)
+
+    return search
+
+
+def fingerprint_links(nodes: DataFrame, max_bits: int = 3, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """Links ``(a, b)`` between the nodes of ``nodes(node, fingerprint)`` that connect
+    all fingerprints at most ``max_bits`` apart; fingerprints must be distinct.
+
+    No task compares the pairs of more than ``bucket_rows`` fingerprints with one key;
+    ``bucket_rows`` must be at least ``2 ** max_bits``, as so many may all be near each other.
+    """
+    keys = F.posexplode(_bucket_keys(F.col("fingerprint"), max_bits)).alias("path", "key")
+    rows = nodes.select(keys, "fingerprint", "node").select("key", "fingerprint", "node", F.col("path").cast("long"))
+    links, level = [], 0
+    while level == 0 or not rows.isEmpty():
+        search = _search(level, max_bits, bucket_rows)
+        sorted_rows = rows.repartition("key").sortWithinPartitions("key")
+        found = materialize(sorted_rows.mapInArrow(search, "key long, a long, b long, path long"), "simhash")
+        links.append(found.where("path is null").select("a", "b"))
+        rows = found.where("path is not null").select("key", F.col("a").alias("fingerprint"), F.col("b").alias("node"), "path")
+        level += 1
+    return reduce(DataFrame.unionByName, links)
 
 
 def near_duplicate_groups(

@@ -44,6 +44,21 @@ def test_bucket_links_connect_all_near_fingerprints(spark):
     assert [found.get(i, i) for i in range(len(prints))] == [find(i) for i in range(len(prints))]
 
 
+def test_large_buckets_are_split_without_losing_links(spark):
+    draw = np.random.default_rng(5)
+    prints = {0x123456789ABCDEF ^ sum(1 << int(b) for b in draw.choice(62, 5, replace=False)) for _ in range(800)}
+    prints = sorted(prints | {p ^ 0b111 << int(draw.integers(0, 59)) for p in sorted(prints)[::4]})
+    nodes = spark.createDataFrame(list(enumerate(prints)), "node long, fingerprint long")
+    values = np.array(prints, np.uint64)
+    near = np.bitwise_count(values[:, None] ^ values) <= 3
+    label = np.arange(len(prints))
+    while (label != (label := np.where(near, label, len(prints)).min(1))).any():
+        pass
+    assert 1 < len(set(label)) < len(prints)
+    found = {r.node: r.root for r in simhash.connected_components(simhash.fingerprint_links(nodes, bucket_rows=8)).collect()}
+    assert [found.get(i, i) for i in range(len(prints))] == label.tolist()
+
+
 def test_contamination_marks_every_word_of_a_window(spark, docs):
     items = spark.createDataFrame([(7, "TWO three, four"), (8, None), (9, "lone WORDS"), (10, TEXT)], "item_id long, text string")
     found = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in decontamination.find_contamination(docs, items, 10).collect()}
