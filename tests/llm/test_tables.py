@@ -98,6 +98,17 @@ def test_vector_search_is_exact_with_ties(spark):
     assert [tuple(r) for r in found] == wanted
 
 
+def test_vector_search_reads_few_exact_vectors(spark):
+    draw = np.random.default_rng(6)
+    rows = [(i, i, draw.integers(-200, 200, 16).tolist()) for i in range(2000)] + [(i, i, [150] * 16) for i in range(2000, 3000)]
+    table = spark.createDataFrame(rows, "row long, id long, vector array<long>")
+    limits = vector_search._cell_limits(table)
+    file = vector_search.approximation_file(table, limits, 5)
+    assert all(len(r.cells) == 16 * len(r.ids) for r in file.collect())
+    possible = vector_search.possible_results(file, table.where("id < 20"), limits, 5)
+    assert 20 * 5 <= possible.count() < 20 * 100
+
+
 def test_suffix_tree_scores(spark, docs):
     texts = [(i, "le chat et la souris " * 5 if i % 2 else "the cat and the mouse " * 5, i % 5 != 0) for i in range(200)]
     table = spark.createDataFrame([*texts, (900, None, False)], "doc_id long, text string, train boolean")
