@@ -13,7 +13,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registrar.llm import byte_bpe, chat_windows, decontamination, main_text, quality, secret_scan, simhash, suffix_tree, token_shards, vector_search
+from registrar.llm import (
+    byte_bpe, chat_windows, decontamination, main_text, part_codes, quality, secret_scan, simhash, suffix_tree,
+    token_shards, vector_links, vector_search, whitening,
+)
+from registrar.llm.joins import small_side
+from registrar.session import materialize
 from registrar.sources.parquet import table_path
 
 
@@ -103,6 +108,32 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
 
 
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Near duplicates of every vector: number of links, group, and whether it is the one to keep."""
+    vectors = _read(spark, folder, "embeddings", F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = vector_links.link_vectors(vectors, least_cosine=0.9)
+    return found.select(F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen-byte code of every vector, with its error and that of all vectors of its label."""
+    vectors = _read(spark, folder, "embeddings", F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), "label")
+    codes, codebooks = part_codes.compress_vectors(vectors, parts=16, entries=64, rounds=2, scale=256)
+    codes = materialize(codes, "vector-codes")
+    by_label = codes.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.join(small_side(by_label), F.col("label").eqNullSafe(F.col("same"))).select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 strongest whitened components of every vector."""
+    vectors = _read(spark, folder, "embeddings", F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = whitening.whiten_vectors(vectors, components=32, scale=64)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long")).withColumnRenamed("id", "vec_id")
+
+
 def chat_examples(turns: DataFrame) -> DataFrame:
     """Format conversations and read them back from the examples: one row each, with
     digests of all turns and of all text that is learned."""
