@@ -12,14 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrar.plans import (
+    advising,
     approximate,
     changes,
+    cleaning,
+    exams,
     forecasting,
     history,
     prerequisites,
     quality,
     reports,
     requests,
+    seating,
     steps,
 )
 from registrar.schema import CORE_TABLES
@@ -431,6 +435,48 @@ def term_report_run(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+# Seats, exams and advising -----------------------------------------------------------
+
+
+def seat_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    """Give free seats to new requests in order of submission; write the new enrolment table,
+    the waitlist and a report of courses by length of waitlist, and return every outcome."""
+    base = work_dir(spark, "seat_allocation")
+    t = read_tables(spark, folder)
+    seating.allocate_seats(t).write.parquet(f"{base}/outcome")
+    outcome = spark.read.parquet(f"{base}/outcome")
+    t.enrollments.unionByName(seating.seated_enrollments(t, outcome)).write.parquet(table_path(base, "enrollments"))
+    outcome.where("outcome = 'waitlisted'").drop("outcome").write.parquet(f"{base}/waitlist")
+    seating.waitlist_report(t, outcome).write.parquet(f"{base}/waitlist_report")
+    return outcome
+
+
+def conflict_section_swaps(spark: SparkSession, folder: str) -> DataFrame:
+    return seating.section_swaps(read_tables(spark, folder))
+
+
+def exam_slot_plan(spark: SparkSession, folder: str) -> DataFrame:
+    return exams.exam_slot_plan(read_tables(spark, folder))
+
+
+def course_eligibility(spark: SparkSession, folder: str) -> DataFrame:
+    return advising.course_eligibility(read_tables(spark, folder))
+
+
+def prerequisite_effect(spark: SparkSession, folder: str) -> DataFrame:
+    return advising.prerequisite_effect(read_tables(spark, folder))
+
+
+def student_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return advising.student_retention(read_tables(spark, folder))
+
+
+def clean_snapshot_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a snapshot that meets every rule, and the rejected rows with their reasons beside it."""
+    base = work_dir(spark, "clean_snapshot")
+    return cleaning.build_clean_snapshot(read_tables(spark, folder), f"{base}/clean", f"{base}/rejected")
+
+
 # Approximate statistics ----------------------------------------------------------
 
 

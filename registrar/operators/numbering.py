@@ -65,6 +65,17 @@ def number_rows(
     return numbered.drop(_PART, _POS, _BEFORE)
 
 
+def number_rows_within(df: DataFrame, group: str, order_by: Sequence[str | Column], id_column: str) -> DataFrame:
+    """Add ``id_column`` numbering the rows of every ``group`` from 1 in ``order_by`` order.
+
+    All rows are numbered at once and the first number of the group is taken off, so a
+    group of any size is spread over many tasks, where a window would sort it in one.
+    """
+    numbered = number_rows(df, [group, *order_by], id_column)
+    first = numbered.groupBy(group).agg(F.min(id_column).alias("_first"))
+    return numbered.join(first, group).withColumn(id_column, F.col(id_column) - F.col("_first") + 1).drop("_first")
+
+
 def next_id_after(df: DataFrame, id_column: str) -> Column:
     """The greatest existing id (0 for an empty table) as a scalar column."""
     return df.select(F.coalesce(F.max(id_column), F.lit(0)).cast("long")).scalar()

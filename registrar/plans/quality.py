@@ -253,7 +253,7 @@ def delete_blockers(t: Tables) -> DataFrame:
 # The whole rule set -----------------------------------------------------------
 
 
-def _check_rules(table: str) -> list[tuple[str, Column]]:
+def check_rules(table: str) -> list[tuple[str, Column]]:
     rules = []
     for tbl, column, low, high in RANGE_CHECKS:
         if tbl == table:
@@ -288,7 +288,7 @@ def breaking_rows(t: Tables, table: str) -> DataFrame:
         .select(F.lit("primary_key").alias("rule"), key_text(key).alias("row_ref"), F.col("rows").cast("long"))
     )
     row_rules = [(f"not_null:{c}", F.col(c).isNull()) for c in not_null_columns(table, include_key=False)]
-    row_rules += _check_rules(table)
+    row_rules += check_rules(table)
     if row_rules:
         # Rules that look at one row only are checked together in one scan.
         flags = F.filter(

@@ -299,7 +299,8 @@ def upsert_enrollments(t: Tables, batch_id: int | None = None) -> DataFrame:
     requests of the batch share a pair."""
     if batch_id is None:
         batch_id = default_upsert_batch(t)
-    req = first_deliveries(t.registration_requests.where(F.col("batch_id") == batch_id))
+    # A request belongs to the batch of its earliest delivery alone.
+    req = first_deliveries(t.registration_requests).where(F.col("batch_id") == batch_id)
     has_key = F.col("offering_id").isNotNull() & F.col("student_id").isNotNull()
     repeated = req.where(has_key).groupBy(*KEY).count().where(F.col("count") > 1)
     if not repeated.isEmpty():
