@@ -40,6 +40,7 @@ BALL_ANGLE = math.radians(3)
 CELL_ROWS = 4096
 #: Planes that vectors of one ball must not be parted by, beyond those that number all vectors.
 BALL_PLANES = 8
+LEADER_SHARES = 32
 WINDOWS = 32
 ROWS_AT_ONCE = 256
 
@@ -104,10 +105,13 @@ def gather_balls(distinct: DataFrame, size: int, within: float) -> DataFrame:
     placed = distinct.withColumn("cell", cell("vector"))
     leader = F.min(F.struct("node", "vector")).alias("leader")
     leaders = placed.groupBy("cell").agg(leader, F.count("*").alias("n")).where("n > 1").select("cell", "leader")
+    # A cell may hold most vectors, so each leader goes to several tasks.
+    share = F.pmod(F.xxhash64("node"), F.lit(LEADER_SHARES)).alias("share")
+    leaders = leaders.select("*", F.explode(F.sequence(F.lit(0), F.lit(LEADER_SHARES - 1))).cast("long").alias("share"))
     angle = F.acos(F.least(_cosine(F.col("vector"), F.col("leader.vector")), F.lit(1.0)))
     near = (F.col("leader.node") != F.col("node")) & (angle <= within)
     return materialize(
-        placed.join(leaders, "cell", "left").select(
+        placed.select("*", share).join(leaders, ["cell", "share"], "left").select(
             "node", "vector", "copies", F.when(near, F.col("leader.node")).otherwise(F.col("node")).alias("ball"),
             F.when(near, angle).otherwise(0.0).alias("angle"),
         ),
