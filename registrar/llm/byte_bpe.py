@@ -26,7 +26,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # What a worker remembers and looks at together; an executor may run many workers.
 _CACHED_PAIRS = 400_000
-_CACHED_WORDS = 250_000
+_CACHED_WORDS = 400_000
 _GROUP_CHARS = 2_000_000
 
 
@@ -38,6 +38,7 @@ class Vocabulary:
         self.tokens = [b""] * (max(ranks.values(), default=-1) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
+        self.numbers = [str(rank) for rank in range(len(self.tokens))]
         self.longest = max(map(len, ranks), default=0)
         self._edges: dict[tuple[int, bool], list[tuple[bytes, float]]] = {}
         self.known_pairs: dict[int, bool] = {}
@@ -170,15 +171,18 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> None:
         self.vocabulary = vocabulary
         self._pieces = regex.compile(pattern)
-        self._gap = regex.compile(r"\s ")
+        self._wide_gap = regex.compile(r"\s\s")
         self._known: dict[str, bytes] = {}
 
     def _learn(self, words: set[str]) -> None:
-        """Remember the packed ids of words that follow a blank.
+        """Remember the packed ids of words with the blank before them, or the line feed they start with.
 
         Sorted pieces share prefixes, and with them the entries of the table.
         """
-        split = {word: self._pieces.findall(" " + word) for word in words}
+        findall = self._pieces.findall
+        split = {
+            word: (" " + word,) if word.isalpha() else findall(word if word.startswith("\n") else " " + word) for word in words
+        }
         ranks, table, ids = self.vocabulary.ranks, PrefixTable(self.vocabulary), {}
         for data, piece in sorted((p.encode(), p) for p in {p for pieces in split.values() for p in pieces}):
             if (whole := ranks.get(data)) is not None:
@@ -190,25 +194,30 @@ class Encoder:
             self._known[word] = array("i", [i for piece in pieces for i in ids[piece]]).tobytes()
 
     def _encode_plainly(self, text: str) -> bytes:
-        ids: list[int] = []
+        found = []
         for piece in self._pieces.findall(text):
-            data = piece.encode()
-            whole = self.vocabulary.ranks.get(data)
-            ids += [whole] if whole is not None else PrefixTable(self.vocabulary, data).tokens()
-        return array("i", ids).tobytes()
+            word = piece[1:] if piece.startswith(" ") and not piece.isspace() else None
+            if (packed := self._known.get(word)) is None:
+                data = piece.encode()
+                whole = self.vocabulary.ranks.get(data)
+                packed = array("i", [whole] if whole is not None else PrefixTable(self.vocabulary, data).tokens()).tobytes()
+                if word:
+                    self._known[word] = packed
+            found.append(packed)
+        return b"".join(found)
 
     def encode_all(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """Token ids of each text in turn; none for null.
 
-        No piece goes on from other characters into white space.  So where only
-        single blanks part the words, each blank with its word is encoded, and
-        remembered, by itself.  Other texts are split as a whole.
+        No piece goes on from other characters into white space.  So where white space
+        has single characters only, each blank or line feed with the word after it is encoded,
+        and remembered, by itself.  Lines with wider gaps are encoded as a whole.
         """
         group: list[tuple[str, list[str]] | str] = []
         size = 0
         for text in texts:
             text = text or ""
-            group.append(text if self._gap.search(text) else (text, text.split(" ")))
+            group.append(text if self._wide_gap.search(text) else (text, text.replace("\n", " \n").split(" ")))
             size += len(text)
             if size >= _GROUP_CHARS:
                 yield from self._encode_group(group)
@@ -221,7 +230,7 @@ class Encoder:
             if not isinstance(item, str):
                 new.update(item[1][1:])
         if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
+            self._known = {word: self._known[word] for word in new.intersection(self._known)}
         self._learn(new.difference(self._known))
         known = self._known.__getitem__
         for item in group:
@@ -235,6 +244,10 @@ class Encoder:
     def encode(self, text: str | None) -> np.ndarray:
         return next(self.encode_all([text]))
 
+    def written(self, ids: Iterable[int]) -> str:
+        """Decimal ids joined by blanks."""
+        return " ".join(map(self.vocabulary.numbers.__getitem__, ids))
+
     def decode(self, ids: Sequence[int] | np.ndarray) -> bytes:
         tokens = self.vocabulary.tokens
         return b"".join([tokens[i] for i in (ids.tolist() if isinstance(ids, np.ndarray) else ids)])
@@ -273,7 +286,3 @@ def decode_ids(ids: Column, path: str) -> Column:
         return pa.array([encoder(path).decode(r.values.to_numpy()) if r.is_valid else None for r in rows], pa.binary())
 
     return decode(ids)
-
-
-def joined_ids(ids: Iterable[int]) -> str:
-    return " ".join(map(str, ids))

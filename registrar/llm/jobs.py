@@ -41,7 +41,7 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
         for row in rows:
             ids = row.values.to_numpy()
             sizes.append(len(ids))
-            listed.append(hashlib.sha256(byte_bpe.joined_ids(ids.tolist()).encode()).hexdigest())
+            listed.append(hashlib.sha256(encoder.written(ids.tolist()).encode()).hexdigest())
             decoded.append(hashlib.sha256(encoder.decode(ids)).hexdigest())
         columns = pa.array(sizes, pa.int64()), pa.array(listed, pa.string()), pa.array(decoded, pa.string())
         return pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256", "decoded_sha256"])

@@ -22,6 +22,7 @@ def test_byte_bpe_equals_merging_by_rank():
     known = tiktoken.Encoding("t", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=encoder.vocabulary.ranks, special_tokens={})
     draw = random.Random(1)
     words = ["".join(draw.choice("aabetionsh .\n") for _ in range(draw.randint(1, 20))) for _ in range(500)]
+    words += ["".join(draw.choice("aB é ß1½İ'll\t\r\n\n.,_-🎉 日") for _ in range(draw.randint(1, 30))) for _ in range(4000)]
     for text, ids in zip([*ODD_TEXTS, *words], encoder.encode_all([*ODD_TEXTS, *words])):
         assert ids.tolist() == known.encode_ordinary(text)
         assert encoder.decode(ids) == text.encode()
