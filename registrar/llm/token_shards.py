@@ -41,6 +41,9 @@ _GATHERED = 1_000_000  # words of a text put together at a time
 # Letters, then ASCII punctuation without apostrophe: the tokenizer always parts the two.
 _LETTERS_AND_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-^`{-~]*)")
 
+# So a stop or comma between a letter and a blank can stand as a word of its own.
+_LETTER_AND_STOP = r"([a-z])([.,]) "
+
 
 def write_shard(ids: np.ndarray, doc_ids: np.ndarray, sizes: np.ndarray) -> bytes:
     """The file of a shard with the ids of all its documents one after the other."""
@@ -186,17 +189,18 @@ class WordEncoder:
             self._known.update(zip(some, parts))
 
     def _learn(self, words: set[str]) -> None:
+        """Encode new words, whose letters A to Z are in lower case."""
         known, whole, split = self._known, set(), {}
-        for word in words:
+        letters_only = {word for word in words if word.isascii() and word.isalpha()}
+        for word in words - letters_only:
             match = _LETTERS_AND_MARKS.fullmatch(word)
-            if match and match[1].isalpha():
-                letters = match[1].lower() if word.isascii() else match[1]
-                split[word] = letters, match[2]
+            if match and match[1].lower().isalpha():  # lower case can end in a mark that joins the next one
+                split[word] = match[1], match[2]
                 if match[2]:
                     whole.add(match[2])
             else:
                 whole.add(word)
-        self._learn_letters(list({letters for letters, _ in split.values()}.difference(known)))
+        self._learn_letters(list((letters_only | {letters for letters, _ in split.values()}).difference(known)))
         whole = list(whole.difference(known))
         known.update(zip(whole, (array("I", ids).tobytes() for ids in self._ids(whole))))
         for word, (letters, marks) in split.items():
@@ -204,7 +208,8 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Packed 32-bit ids of each text."""
-        split = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+        plain = pc.ascii_lower(pc.replace_substring(texts.fill_null(""), "\n", " "))
+        split = pc.split_pattern(pc.replace_substring_regex(plain, _LETTER_AND_STOP, r"\1 \2 "), " ")
         coded = split.flatten().dictionary_encode()
         words, places = coded.dictionary.to_pylist(), coded.indices.to_numpy()
         if len(self._known) > _CACHED:

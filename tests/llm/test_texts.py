@@ -38,7 +38,10 @@ def test_byte_bpe_renews_only_what_an_edit_changes():
 def test_words_are_encoded_as_in_whole_texts():
     path = token_shards.tokenizer_file()
     whole = Tokenizer.from_file(path)
-    for text, ids in zip(ODD_TEXTS, token_shards.word_encoder(path).encode(pa.array(ODD_TEXTS))):
+    draw = random.Random(2)
+    texts = [*ODD_TEXTS, "TÜRKİYE CUMHURİYETİ.", "a... b., c.. d,"]
+    texts += ["".join(draw.choice("aBe éİß1½'ll\t\n.,  _-🎉日Σ") for _ in range(draw.randint(1, 30))) for _ in range(4000)]
+    for text, ids in zip(texts, token_shards.word_encoder(path).encode(pa.array(texts))):
         assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
