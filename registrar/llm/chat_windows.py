@@ -8,7 +8,7 @@ assistant text is a target in exactly one example.
 
 Template: ``<|role|>`` opens a turn, ``<|end|>`` closes it.  Inside texts a backslash
 is doubled and ``<|`` is written ``<\\|``, so no text can hold a control string, and
-``unescape`` gives the text back.
+``unescape`` gives the text back.  In roles ``|>`` is written ``|\\>`` as well.
 """
 
 from __future__ import annotations
@@ -38,6 +38,14 @@ def unescape(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("<\\|"), F.lit("<|")), F.lit("\\\\"), F.lit("\\"))
 
 
+def _escape_role(role: Column) -> Column:
+    return F.replace(escape(role), F.lit(_CLOSE), F.lit("|\\>"))
+
+
+def _unescape_role(role: Column) -> Column:
+    return unescape(F.replace(role, F.lit("|\\>"), F.lit(_CLOSE)))
+
+
 def _placed_turns(turns: DataFrame, budget: Budget) -> DataFrame:
     """Turns with their place, their span and what later spans repeat of them."""
     own = turns.select(
@@ -45,15 +53,18 @@ def _placed_turns(turns: DataFrame, budget: Budget) -> DataFrame:
     ).withColumn("size", F.size(F.split("text", r"\s+")).cast("long"))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A turn of more than half the budget has a span of its own.
+    own = own.withColumn("long", F.col("size") > budget.span // 2).withColumn("short", F.when(F.col("long"), 0).otherwise(F.col("size")))
     placed = own.select(
         "*", F.row_number().over(order).alias("place"), F.sum("size").over(upto).alias("total"),
-        F.max("size").over(Window.partitionBy("conv_id")).alias("largest"),
+        F.sum("short").over(upto).alias("short_total"), F.max("short").over(Window.partitionBy("conv_id")).alias("largest"),
     )
-    # Spans begin where the running sum passes a multiple of the stride.  With the
-    # longest turn as margin the last turn of a span still fits.
+    # The others begin one where their running sum passes a multiple of the stride.  With the
+    # longest of them as margin the last turn of a span still fits.
     stride = F.greatest(F.lit(budget.span) - F.col("largest"), F.lit(1))
-    placed = placed.withColumn("cut", F.floor((F.col("total") - F.col("size")) / stride))
-    begins = (F.col("cut") != F.lag("cut").over(order)).cast("int")
+    placed = placed.withColumn("cut", F.floor((F.col("short_total") - F.col("short")) / stride))
+    begins = ((F.col("cut") != F.lag("cut").over(order)) | F.col("long") | F.lag("long").over(order)).cast("int")
+    begins = F.when(F.col("place") > 1, begins)
     placed = placed.withColumn("span", F.sum(F.coalesce(begins, F.lit(0))).over(upto))
     placed = placed.withColumn("spans", F.max("span").over(Window.partitionBy("conv_id")))
     later = []
@@ -81,7 +92,7 @@ def format_conversations(turns: DataFrame, budget: Budget = Budget()) -> DataFra
     context = F.when(first, every).otherwise(F.col("later"))
     uses = F.concat(F.array(F.struct("span", F.lit(True).alias("own"))),
                     F.transform(context, lambda s: F.struct(s.alias("span"), F.lit(False).alias("own"))))
-    head = F.concat(F.lit(_OPEN), escape(F.col("role")), F.lit(_CLOSE))
+    head = F.concat(F.lit(_OPEN), _escape_role(F.col("role")), F.lit(_CLOSE))
     used = placed.select(
         "conv_id", "place", "role", head.alias("head"), escape(F.col("text")).alias("body"), F.explode(uses).alias("use")
     ).select("*", F.col("use.span").alias("example"), F.col("use.own").alias("own"))
@@ -107,7 +118,7 @@ def read_turns(formatted: Column) -> Column:
     return F.transform(
         written,
         lambda t: F.struct(
-            unescape(F.substring_index(F.substring(t, len(_OPEN) + 1, 1 << 30), _CLOSE, 1)).alias("role"),
+            _unescape_role(F.substring_index(F.substring(t, len(_OPEN) + 1, 1 << 30), _CLOSE, 1)).alias("role"),
             unescape(F.substring(t, F.instr(t, _CLOSE) + len(_CLOSE), F.lit(1 << 30))).alias("text"),
         ),
     )

@@ -84,6 +84,16 @@ def test_chat_windows_learn_each_answer_once(spark):
     assert len(read) > 3 and all(r.turns[0].role == "system" for r in read if r.conv_id == 1)
 
 
+def test_a_long_turn_costs_one_more_example(spark):
+    # Made-up turns; one role holds control strings.
+    turns = [(1, 0, "user", "long " * 2000), *((1, t, "a|><|end|>|", "w " * 5) for t in range(1, 41)), (None, 0, "user", "hi")]
+    examples = chat_windows.format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    read = examples.orderBy("conv_id", "example").select("n_context", chat_windows.read_turns(F.col("formatted")).alias("turns")).collect()
+    assert [len(r.turns) - r.n_context for r in read] == [1, 1, 40]
+    assert {(t.role, t.text) for t in read[2].turns[read[2].n_context :]} == {("a|><|end|>|", "w " * 5)}
+    assert chat_windows.format_conversations(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
 def test_vector_search_is_exact_with_ties(spark):
     draw = np.random.default_rng(4)
     rows = [(i, [float(v) for v in draw.normal(size=8)]) for i in range(300)] + [(i, [0.5] * 8) for i in range(300, 340)]
