@@ -41,20 +41,26 @@ _FURNITURE_NAMES = frozenset(
     "subscribe toolbar widget".split()
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | {"p"}
 # Opening one of these ends an open one of the same group.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 
-def _names_furniture(tag: str, attributes: str) -> bool:
+def _names_furniture(tag: str, attributes: str, body: bool) -> bool:
+    """Whether an element's attributes mark it as furniture.
+
+    Inside an article (``body``) a name counts only as a whole, and never for headings and
+    paragraphs, since authors name these by their subject.
+    """
     if tag in ("html", "body", "main"):
         return False
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values).lower()
         if name == "hidden" or name == "style" and re.search(r"display\s*:\s*none", value):
             return True
-        if name in ("class", "id", "role"):
+        if name in ("class", "id", "role") and not (body and tag in _PROSE):
             for word in value.split():
-                parts = re.split(r"[^a-z0-9]+", word)
+                parts = [word] if body else re.split(r"[^a-z0-9]+", word)
                 if parts[0] not in ("has", "no", "with", "without") and not _FURNITURE_NAMES.isdisjoint(parts):
                     return True
     return False
@@ -114,7 +120,7 @@ def _lines(page: str) -> list[tuple[str, int, bool]]:
         if opened[-1][0] in _ENDS.get(tag, ()):
             opened.pop()
         _, furniture, body, link = opened[-1]
-        named = bool(attributes) and _names_furniture(tag, attributes)
+        named = bool(attributes) and _names_furniture(tag, attributes, body)
         if tag in _BODIES and not named:
             # A wrapper named like furniture does not hide an article, a comment list does.
             furniture = any(o[1] and (o[0] in _FURNITURE or o[0] in _BODIES) for o in opened)

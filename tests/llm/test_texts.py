@@ -97,3 +97,12 @@ def test_main_text_is_the_article():
         uneven = [chr(97 + k) * size for k, size in enumerate(sizes)]
         assert main_text("".join(f"<p>{text}</p>" for text in uneven)) == "\n".join(uneven)
     assert zlib.crc32(main_text("<p>" + "word " * 100_000).encode()) == zlib.crc32(("word " * 100_000).strip().encode())
+
+
+def test_articles_keep_parts_named_by_their_subject():
+    page = (
+        '<body><nav>Home</nav><article><h2 id="search-methods">Search methods</h2><p class="ad-hoc">An ad hoc way.</p>'
+        '<section id="related-work"><h3 class="search">Related work</h3><p>Others did this.</p></section>'
+        '<div class="share">Share this</div><div class="comments"><p>Nice!</p></div></article><footer>End</footer></body>'
+    )
+    assert main_text(page) == "Search methods\nAn ad hoc way.\nRelated work\nOthers did this."
