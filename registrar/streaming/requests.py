@@ -4,13 +4,10 @@ Requests arrive as Parquet files in arrival order.  Every query keeps its
 progress in a checkpoint folder, so a stopped query restarts where it left
 off without losing or repeating a micro-batch.
 
-* ``request_volume_windows`` is a native stateful aggregation: requests are
-  deduplicated on request_id in the state store, then counted per channel in
-  tumbling hours of submission time.  No watermark drops late rows, because
-  a request counts in its own hour however late it arrives.
-* ``stream_dedup_requests`` and the apply jobs use ``foreachBatch``: each
-  micro-batch adds to a request log the deliveries that are the earliest seen
-  so far.  A batch replayed after a crash finds its rows there and adds none.
+* ``follow_requests`` keeps the earliest delivery of each request in keyed state, which
+  Spark stores with the checkpoint.  No watermark drops late rows: a request counts however
+  late it arrives.  Requests that a micro-batch changes go to a log, and a batch replayed
+  after a crash logs the same rows again, which changes nothing.
 * A late request can change the numbering of added enrolments and reject a
   whole batch.  So the enrolment table is worked out from the log when the
   stream has caught up, not after every micro-batch.  Seat counts need no
@@ -54,29 +51,11 @@ def _run(query) -> None:
 
 
 def request_volume_windows(spark: SparkSession, folder: str, state_dir: str) -> DataFrame:
-    """Hourly request counts per channel by submission time; each request
-    counts once, late ones in their own hour."""
-    stream = read_request_stream(spark, folder)
-    counts = (
-        stream.dropDuplicates(["request_id"])
-        .groupBy(F.window("submitted_at", "1 hour").alias("w"), "channel")
-        .agg(F.count(F.lit(1)).alias("requests"))
-        .select(F.col("w.start").alias("window_start"), "channel", F.col("requests").cast("long"))
-    )
-    out = os.path.join(state_dir, "windows")
-
-    query = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(lambda df, epoch: _add_version(df, out, epoch))
-        .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
-    found = _last_version(spark, out, ["window_start", "channel"])
-    if found is None:
-        return spark.createDataFrame([], "window_start timestamp_ntz, channel string, requests long")
-    return found
+    """Hourly request counts per channel by submission time; each request counts
+    once, as its earliest delivery, and late ones in their own hour."""
+    hour = F.window("submitted_at", "1 hour").start.alias("window_start")
+    counts = follow_requests(spark, folder, state_dir).groupBy(hour, "channel").agg(F.count("*").alias("requests"))
+    return counts.select("window_start", "channel", "requests")
 
 
 def _add_version(df: DataFrame, root: str, epoch: int) -> None:
@@ -101,20 +80,6 @@ def _last_version(spark: SparkSession, root: str, key: list[str]) -> DataFrame |
     return versions.where(F.col("epoch") == F.lit(last)).drop("epoch").dropDuplicates(key)
 
 
-def _log_deliveries(df: DataFrame, root: str) -> None:
-    """Add to the log each request that is new, or was received earlier than its logged delivery."""
-    firsts = batch.first_deliveries(df)
-    logged = _stored(df.sparkSession, root)
-    if logged is not None:
-        seen = logged.groupBy("request_id").agg(F.min("received_at").alias("_seen"))
-        firsts = (
-            firsts.join(seen, "request_id", "left")
-            .where(F.col("_seen").isNull() | (F.col("received_at") < F.col("_seen")))
-            .select(*df.columns)
-        )
-    firsts.write.mode("append").parquet(root)
-
-
 def follow_requests(
     spark: SparkSession,
     folder: str,
@@ -123,17 +88,21 @@ def follow_requests(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Read the stream to its present end and return each request once, as its
-    earliest delivery.  ``after_batch`` gets the same after every micro-batch."""
+    earliest delivery.  ``after_batch`` gets the same after every micro-batch.
+
+    The earliest delivery of every request is kept in the query's keyed state.  A micro-batch
+    updates only the requests in it and logs them, without reading what was logged before.
+    """
     root = os.path.join(state_dir, "requests")
 
     def take(df: DataFrame, epoch: int) -> None:
-        _log_deliveries(df, root)
+        df.write.mode("append").parquet(root)
         if after_batch is not None:
             after_batch(batch.first_deliveries(df.sparkSession.read.parquet(root)), epoch)
 
     query = (
-        read_request_stream(spark, folder, files_per_batch)
-        .writeStream.foreachBatch(take)
+        batch.first_deliveries(read_request_stream(spark, folder, files_per_batch))
+        .writeStream.outputMode("update").foreachBatch(take)
         .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
         .trigger(availableNow=True)
         .start()

@@ -1,5 +1,6 @@
 """Request jobs that are stopped, given more requests, and started again."""
 
+import datetime as dt
 import shutil
 
 import pyarrow as pa
@@ -7,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from registrar import jobs
-from registrar.sources.parquet import table_path
+from registrar.sources.parquet import from_rows, table_path
 
 
 @pytest.fixture
@@ -89,3 +90,16 @@ def test_batch_apply_takes_batches_that_came_since(spark, sf0001, growing, tmp_p
     after = jobs.registration_batch_apply(spark, folder, state)
     assert _rows(after) == _rows(jobs.registration_batch_apply(spark, sf0001))
     assert spark.read.json(f"{state}/progress").count() == 2
+
+
+def test_windows_count_a_request_in_the_hour_of_its_first_delivery(spark, tmp_path):
+    at = lambda hour: dt.datetime(2026, 8, 1, hour)
+    # Made-up deliveries: request 1 comes twice, with its first delivery last in the file.
+    rows = [
+        (1, 1, "insert", at(9), at(12), 1, 1, "enrolled", None, "phone"),
+        (1, 1, "insert", at(8), at(10), 1, 1, "enrolled", None, "web"), (2, 1, "insert", at(8), at(9), 1, 2, "enrolled", None, "web"),
+    ]
+    folder = str(tmp_path / "tables")
+    from_rows(spark, "registration_requests", rows).coalesce(1).write.parquet(table_path(folder, "registration_requests"))
+    for _ in range(2):
+        assert _rows(jobs.request_volume_windows(spark, folder, str(tmp_path / "state"))) == [(at(8), "web", 2)]
