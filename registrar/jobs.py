@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from registrar.plans import (
     advising,
     approximate,
+    catalog,
     changes,
     cleaning,
     exams,
@@ -477,6 +478,16 @@ def clean_snapshot_build(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.build_clean_snapshot(read_tables(spark, folder), f"{base}/clean", f"{base}/rejected")
 
 
+def course_catalog_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge courses entered twice under one code; write the three changed tables and return the removed courses."""
+    base = work_dir(spark, "course_catalog_merge")
+    t = read_tables(spark, folder)
+    catalog.duplicate_courses(t.courses).write.parquet(f"{base}/merged")
+    merged = spark.read.parquet(f"{base}/merged")
+    write_snapshot(catalog.merge_courses(t, merged), base)
+    return catalog.merge_report(t, merged)
+
+
 # Approximate statistics ----------------------------------------------------------
 
 

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import pytest
 
-from registrar.plans import changes, forecasting, reports
+from registrar.plans import changes, forecasting, history, reports, steps
 from registrar.sources.parquet import Tables, from_rows
 
 TERM = "2026 Fall"
@@ -99,3 +99,30 @@ def test_predictions_without_earlier_rows_and_with_one_word_terms(campus):
     fresh = campus.replace(enrollments=campus.enrollments.where("offering_id <> 90"))
     assert sorted(rows(forecasting.pass_probability(fresh))) == [(k, 0.5) for k in (1, 3, 5, 9, 10)]
     assert rows(campus.terms.where("term_id = 1").select(forecasting.season("name"))) == [(None,)]
+
+
+def test_steps_behind_the_reports(campus):
+    ordered = lambda df: sorted(rows(df), key=repr)
+    assert ordered(steps.passed_courses(campus)) == [(3, 10), (3, 11)]
+    assert ordered(steps.graded_completions(campus)) == [
+        (2, 2, 101, 10, "CS1", "Intro", Decimal("59.99")), (6, 3, 103, 11, "CS2", "Next", Decimal("90.00"))
+    ]
+    current = steps.current_enrollments(campus)
+    assert ordered(current) == [
+        (1, 1, "enrolled", 101, 10, TERM), (10, 2, "enrolled", 101, 10, TERM), (2, 2, "completed", 101, 10, TERM),
+        (3, 1, "enrolled", 102, 10, TERM), (5, 1, "enrolled", 103, 11, TERM), (6, 3, "completed", 103, 11, TERM), (9, 3, "enrolled", 101, 10, TERM),
+    ]
+    assert ordered(steps.required_prerequisites(current, campus.course_prerequisites)) == [
+        (e, s, TERM, 11, 10) for e, s in ((5, 1), (5, 1), (6, 3), (6, 3))
+    ]
+    assert ordered(steps.student_timetable(campus)) == [
+        (1, 101, 1, 1, 100, 200), (1, 102, 2, 1, 200, 300), (1, 103, 3, 1, 150, 250), (2, 101, 1, 1, 100, 200), (3, 101, 1, 1, 100, 200)
+    ]
+
+
+def test_history_of_all_terms(campus):
+    assert sorted(rows(history.course_demand_by_term(campus))) == [
+        (1, "Summer", 10, "CS1", 1, 0, 1, 0), (3, TERM, 10, "CS1", 6, 4, 1, 0), (3, TERM, 11, "CS2", 3, 1, 1, 1)
+    ]
+    # The two Ann Lees count as one name.
+    assert sorted(rows(history.instructor_workload_by_term(campus))) == [(1, "Ann Lee", 1, 3, 0), (3, "Ann Lee", 2, 6, 2), (3, "Bo Ray", 2, 8, 1)]
