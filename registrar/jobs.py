@@ -20,6 +20,7 @@ from registrar.plans import (
     exams,
     forecasting,
     history,
+    periods,
     prerequisites,
     quality,
     reports,
@@ -488,6 +489,31 @@ def course_catalog_merge(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.merge_report(t, merged)
 
 
+def enrollment_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state of every enrolment while the request batches were applied, written as a table."""
+    base = work_dir(spark, "enrollment_status_history")
+    periods.enrollment_status_history(read_tables(spark, folder)).write.parquet(f"{base}/history")
+    return spark.read.parquet(f"{base}/history")
+
+
+def incremental_audit(spark: SparkSession, folder: str, audit: DataFrame | None = None) -> DataFrame:
+    """Violations that came, went or changed with the request batches; the updated audit is written as a table.
+
+    ``audit`` is the stored audit of the tables before; without one it is made first.
+    """
+    base = work_dir(spark, "incremental_audit")
+    t = read_tables(spark, folder)
+    if audit is None:
+        quality.integrity_audit(t).write.parquet(f"{base}/audit_before")
+        audit = spark.read.parquet(f"{base}/audit_before")
+    after, events = periods.applied_with_events(t)
+    after.write.parquet(table_path(base, "enrollments"))
+    periods.changed_violations(t, read_table(spark, base, "enrollments"), events, audit).write.parquet(f"{base}/changes")
+    changes_ = spark.read.parquet(f"{base}/changes")
+    periods.updated_audit(audit, changes_).write.parquet(f"{base}/audit")
+    return changes_
+
+
 # Approximate statistics ----------------------------------------------------------
 
 

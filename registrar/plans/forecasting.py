@@ -17,20 +17,22 @@ from pyspark.sql import functions as F
 
 from registrar.plans import steps
 from registrar.schema import PASS_MARK
+from registrar.session import materialize
 from registrar.sources.parquet import Tables
 
 PRIOR_WEIGHT = 5.0  # pseudo-rows pulling a sparse rate toward the overall rate
 
 
 def _rows_with_term(t: Tables) -> DataFrame:
-    """Enrolment rows once per enrollment_id, with the offering's course and
-    term start, and whether the term starts before the latest term."""
+    """Enrolment rows once per enrollment_id, with the offering's course and whether the
+    term is the latest or starts before it.  Rates, training and scoring all read the
+    rows, so they are stored."""
     latest = steps.latest_term(t.terms).select(
         F.col("start_date").alias("_latest_start"), F.col("term_id").alias("_latest_id")
     )
     terms = t.terms.select("term_id", "start_date")
     offerings = t.course_offerings.select("offering_id", "course_id", "term_id")
-    return (
+    rows = (
         t.enrollments.dropDuplicates(["enrollment_id"])
         .join(offerings, "offering_id")
         .join(terms, "term_id", "left")
@@ -38,6 +40,10 @@ def _rows_with_term(t: Tables) -> DataFrame:
         .withColumn("_earlier", F.col("start_date") < F.col("_latest_start"))
         .withColumn("_latest", F.col("term_id") == F.col("_latest_id"))
     )
+    used = rows.where("_earlier or _latest").select(
+        "enrollment_id", "student_id", "course_id", "status", "final_grade", "_earlier", "_latest"
+    )
+    return materialize(used, "enrollments-with-term")
 
 
 def _rate_features(history: DataFrame, label: str) -> tuple[DataFrame, DataFrame, float]:

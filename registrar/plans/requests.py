@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from registrar.functions.numeric import grade_text_fits, parse_grade_text
 from registrar.operators.numbering import next_id_after, number_rows
 from registrar.schema import SCHEMAS, STATUSES
+from registrar.session import materialize
 from registrar.sources.parquet import Tables
 
 KEY = ["offering_id", "student_id"]
@@ -89,6 +90,8 @@ def judged_requests(t: Tables) -> DataFrame:
         )
         .drop("_student", "_offering")
     )
+    # Rejected batches are found from the judged rows, so these are stored instead of judged twice.
+    judged = materialize(judged, "judged-requests")
     rejected = (
         judged.where(F.col("reason").isNull() & (F.col("request_kind") == "upsert"))
         .groupBy("batch_id", *KEY)
