@@ -107,7 +107,7 @@ def gather_balls(distinct: DataFrame, size: int, within: float) -> DataFrame:
     leaders = placed.groupBy("cell").agg(leader, F.count("*").alias("n")).where("n > 1").select("cell", "leader")
     # A cell may hold most vectors, so each leader goes to several tasks.
     share = F.pmod(F.xxhash64("node"), F.lit(LEADER_SHARES)).alias("share")
-    leaders = leaders.select("*", F.explode(F.sequence(F.lit(0), F.lit(LEADER_SHARES - 1))).cast("long").alias("share"))
+    leaders = leaders.select("*", F.explode(F.sequence(F.lit(0), F.lit(LEADER_SHARES - 1))).alias("share"))
     angle = F.acos(F.least(_cosine(F.col("vector"), F.col("leader.vector")), F.lit(1.0)))
     near = (F.col("leader.node") != F.col("node")) & (angle <= within)
     return materialize(
