@@ -6,26 +6,29 @@ distribution of a state lists its frequent successors; the rest of its probabili
 to the shorter state, down to smoothed single-token counts.  Every token is scored in
 the longest retained context.
 
-Documents are packed into blocks.  A block tells the corpus-wide counts which sequences
-of words it has, and gets back what the tree knows of them.  Sequences are counted, tested
-and looked up in tables, so the tree may grow with the corpus.
+Documents are packed into blocks.  Words and sequences of words are known by 64-bit keys.
+A block sends its distinct keys, sorted and cut into key ranges, one row for each range;
+the task of a range adds up all blocks' counts and answers each row.  Only sequences that
+are frequent in the whole corpus become rows of their own, and are tested and looked up in
+tables, so the tree may grow with the corpus.
 
-Words and sequences are known by 64-bit hashes.  Among ten billion different ones, about
-three pairs share a hash and are counted together.
+Among ten billion different sequences, about three pairs share a key and are counted together.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registrar.session import materialize
@@ -39,16 +42,20 @@ LEAST_GAIN = 10.0
 DISCOUNT = 0.5
 #: About what the texts of a block and the places of their words take, which bounds a task's memory.
 BLOCK_BYTES = 40_000_000
+#: Tokens of the corpus for each key range, which bounds the keys that meet in one group.
+RANGE_TOKENS = 2_000_000
 _TURN = 23
 #: The end of a text, which also stands before its first word.
 _END = b""
 _END_KEY = np.uint64(xxhash.xxh64_intdigest(_END))
 
+_BLOCK = "block long, tokens long, learned long, keys binary, trained binary, ids binary, learn binary, sizes binary, places binary"
+_COUNTS = "range long, block long, keys binary, n binary"
+
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of documents: a vocabulary with training counts, and the texts with their ends as places in it."""
     task, block = TaskContext.get().partitionId(), 0
-    names = ["block", "keys", "trained", "ids", "learn", "sizes", "places"]
     known: defaultdict = defaultdict()
     known.default_factory = known.__len__
     texts, ids, learn, size = [], [], [], 0
@@ -57,12 +64,13 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = np.concatenate(texts)
         sizes = np.array([len(t) for t in texts], np.int32)
         trained = np.bincount(places, np.repeat(learn, sizes), len(known)).astype(np.int64)
-        keys = np.fromiter(map(xxhash.xxh64_intdigest, known), np.uint64, len(known)).view(np.int64)
-        columns = [pa.array([task << 32 | block])]
-        for column in (pa.array(keys), pa.array(trained), pa.array(ids, pa.int64()),
-                       pa.array(learn, pa.bool_()), pa.array(sizes), pa.array(places)):
-            columns.append(pa.ListArray.from_arrays(pa.array([0, len(column)], pa.int32()), column))
-        return pa.RecordBatch.from_arrays(columns, names)
+        keys = np.fromiter(map(xxhash.xxh64_intdigest, known), np.uint64, len(known))
+        # Bytes of equal weight stand together, which compresses better.
+        planes = zstandard.compress(places.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+        arrays = keys, trained, np.array(ids, np.int64), np.array(learn, bool), sizes
+        row = [task << 32 | block, len(places), int(trained.sum()), *(a.tobytes() for a in arrays), planes]
+        names = [column.split()[0] for column in _BLOCK.split(", ")]
+        return pa.RecordBatch.from_pylist([dict(zip(names, row))])
 
     for batch in batches:
         for doc_id, text, learns in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
@@ -81,13 +89,48 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield packed()
 
 
-def _values(table: pa.Table, name: str) -> np.ndarray:
-    """The array in the only row of a block."""
-    return table.column(name).combine_chunks().values.to_numpy(zero_copy_only=False)
+def _values(rows: pa.Table, name: str, kind: type) -> np.ndarray:
+    """The arrays in a binary column, one after the other."""
+    return np.concatenate([np.empty(0, kind), *(np.frombuffer(v.as_buffer(), kind) for v in rows.column(name))])
+
+
+def _places(docs: pa.Table) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(docs.column("places")[0].as_py()), np.uint8)
+    return planes.reshape(4, -1).T.copy().view(np.int32).ravel()
+
+
+def _by_range(docs: pa.Table, keys: np.ndarray, counts: np.ndarray, bits: int) -> pa.Table:
+    """Rows for the first ``bits`` bits of a block's sorted distinct keys, with its own counts."""
+    ranges = (keys >> np.uint64(64 - bits)).astype(np.int64)
+    starts = np.flatnonzero(np.diff(ranges, prepend=-1))
+    cut = lambda values: pa.array([part.tobytes() for part in np.split(values, starts[1:])][: len(starts)], pa.binary())
+    block = np.full(len(starts), docs.column("block")[0].as_py())
+    return pa.table({"range": ranges[starts], "block": block, "keys": cut(keys), "n": cut(counts.astype(np.int32))})
+
 
+def _added_up(counts: DataFrame, least: int) -> DataFrame:
+    """Answer the rows of ``_by_range`` with counts over all blocks, for keys that have ``least`` or more.
 
-def _line(docs: pa.Table) -> np.ndarray:
-    return _values(docs, "keys").view(np.uint64)[_values(docs, "places")]
+    ``first`` marks a key in one of its blocks, and ``kinds`` is the number of marked keys with a count.
+    """
+
+    def add(rows: pa.Table) -> pa.Table:
+        keys = _values(rows, "keys", np.uint64)
+        _, at, same = np.unique(keys, return_index=True, return_inverse=True)
+        total = np.bincount(same, _values(rows, "n", np.int32)).astype(np.int64)[same]
+        first = np.zeros(len(keys), bool)
+        first[at] = True
+        kept = total >= least
+        ends = np.cumsum([len(k.as_buffer()) // 8 for k in rows.column("keys")])
+        cut = lambda values: pa.array([v[k].tobytes() for v, k in zip(np.split(values, ends[:-1]), np.split(kept, ends[:-1]))], pa.binary())
+        kinds = pa.array([int(part.sum()) for part in np.split(first & (total > 0), ends[:-1])], pa.int64())
+        columns = rows.column("range"), rows.column("block"), cut(keys), cut(total), cut(first), kinds
+        return pa.table(dict(zip(("range", "block", "keys", "n", "first", "kinds"), columns)))
+
+    added = counts.groupBy("range").applyInArrow(
+        add, "range long, block long, keys binary, n binary, first binary, kinds long"
+    )
+    return materialize(added.where(F.length("keys") > 0), "suffix-tree")
 
 
 def _sequences(line: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -108,45 +151,78 @@ def _followed(context: Column, word: Column) -> Column:
     return F.shiftleft(context, _TURN).bitwiseOR(F.shiftrightunsigned(context, 64 - _TURN)).bitwiseXOR(word)
 
 
-def _frequent_sequences(blocks: DataFrame, frequent: DataFrame, known: int, longest: int) -> DataFrame:
+def _in_blocks(blocks: DataFrame, known: DataFrame, judge: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Call ``judge`` with each block and the rows of ``known`` for it."""
+    return blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(judge, schema)
+
+
+def _frequent_sequences(blocks: DataFrame, frequent: DataFrame, known: int, longest: int, bits: int) -> DataFrame:
     """Sequences of more than ``known`` and up to ``longest`` words that are frequent in training texts.
 
-    ``frequent(block, key)`` has the frequent sequences of ``known`` words: a longer one consists of
-    these alone.  Returns a row for each block that has the sequence, ``first`` in one of them.
+    ``frequent`` has the counts of ``known`` words: a longer frequent sequence consists of
+    frequent ones alone.  Returns the same for the longer ones.
     """
 
-    def count(docs: pa.Table, keys: pa.Table) -> pa.Table:
-        line = _line(docs)
-        learn = np.repeat(_values(docs, "learn"), _values(docs, "sizes"))
-        here = pd.Index(keys.column("key").to_numpy())
-        part = run = here.get_indexer(line.view(np.int64)) >= 0 if known == 1 else None
-        tables = []
-        for length, (context, key, whole) in enumerate(_sequences(line, longest - 1), 2):
+    def count(docs: pa.Table, counts: pa.Table) -> pa.Table:
+        vocabulary, places = _values(docs, "keys", np.uint64), _places(docs)
+        line = vocabulary[places]
+        learn = np.repeat(_values(docs, "learn", bool), _values(docs, "sizes", np.int32))
+        here = pd.Index(_values(counts, "keys", np.uint64)[_values(counts, "n", np.int64) >= LEAST_COUNT])
+        part = run = (here.get_indexer(vocabulary) >= 0)[places] if known == 1 else None
+        found = []
+        for length, (_, key, whole) in enumerate(_sequences(line, longest - 1), 2):
             if length == known:
-                part = run = here.get_indexer(key.view(np.int64)) >= 0
-            if length <= known:
-                continue
-            run = np.roll(run, 1) & part & whole
-            at = np.flatnonzero(run)
-            _, one, same = np.unique(key[at], return_index=True, return_inverse=True)
-            n = np.bincount(same, learn[at], len(one)).astype(np.int32)
-            one = at[one]
-            columns = np.full(len(one), length, np.int32), context[one].view(np.int64), line[one].view(np.int64), n
-            tables.append(pa.table(dict(zip(("length", "context", "word", "n"), columns))))
-        found = pa.concat_tables(tables)
-        block = pa.array(np.full(len(found), docs.column("block")[0].as_py()))
-        return found.add_column(0, "block", block)
-
-    found = blocks.select("block", "keys", "learn", "sizes", "places").groupBy("block").cogroup(
-        frequent.select("block", "key").groupBy("block")
-    ).applyInArrow(count, "block long, length int, context long, word long, n int")
-    same = Window.partitionBy("context", "word", "length")
-    counted = found.select(
-        "block", "length", "context", "word", F.sum("n").over(same).alias("n"),
-        (F.min("block").over(same) == F.col("block")).alias("first"),
-    )
-    key = _followed(F.col("context"), F.col("word"))
-    return materialize(counted.where(F.col("n") >= LEAST_COUNT).withColumn("key", key), "suffix-tree")
+                part = run = here.get_indexer(key) >= 0
+            if length > known:
+                run = np.roll(run, 1) & part & whole
+                found.append((key[run], learn[run]))
+        keys, same = np.unique(np.concatenate([key for key, _ in found]), return_inverse=True)
+        return _by_range(docs, keys, np.bincount(same, np.concatenate([n for _, n in found]), len(keys)), bits)
+
+    blocks = blocks.select("block", "keys", "learn", "sizes", "places")
+    return _added_up(_in_blocks(blocks, frequent.select("block", "keys", "n"), count, _COUNTS), LEAST_COUNT)
+
+
+def _spelled(blocks: DataFrame, frequent: DataFrame, depth: int) -> DataFrame:
+    """One row for each frequent sequence: its length, context, last word, key and count."""
+
+    def spell(docs: pa.Table, counts: pa.Table) -> pa.Table:
+        line = _values(docs, "keys", np.uint64)[_places(docs)]
+        first = _values(counts, "first", bool)
+        here, n = pd.Index(_values(counts, "keys", np.uint64)[first]), _values(counts, "n", np.int64)[first]
+        tables = []
+        for length, (context, key, whole) in enumerate(_sequences(line, depth), 2):
+            at = np.flatnonzero(whole)
+            known = here.get_indexer(key[at])
+            at, known = at[known >= 0], known[known >= 0]
+            known, one = np.unique(known, return_index=True)
+            columns = np.full(len(one), length, np.int32), *(c[at[one]].view(np.int64) for c in (context, line, key)), n[known]
+            tables.append(pa.table(dict(zip(("length", "context", "word", "key", "n"), columns))))
+        return pa.concat_tables(tables)
+
+    schema = "length int, context long, word long, key long, n long"
+    found = _in_blocks(blocks.select("block", "keys", "places"), frequent.select("block", "keys", "n", "first"), spell, schema)
+    return materialize(found, "suffix-tree")
+
+
+def _known_in_blocks(counts: DataFrame, tree: DataFrame, bits: int) -> DataFrame:
+    """What the tree has on the keys of each block: ``counts`` has these, by key range."""
+
+    def look_up(asked: pa.Table, states: pa.Table) -> pa.Table:
+        here = pd.Index(states.column("key").to_numpy().view(np.uint64))
+        gain, fall = (states.column(c).to_numpy() for c in ("gain", "fall"))
+        answers = []
+        for keys in asked.column("keys"):
+            at = here.get_indexer(np.frombuffer(keys.as_buffer(), np.uint64))
+            at = at[at >= 0]
+            answers.append((here.to_numpy()[at].tobytes(), gain[at].tobytes(), fall[at].tobytes()))
+        columns = (pa.array(column, pa.binary()) for column in (zip(*answers) if answers else ([], [], [])))
+        return pa.table(dict(zip(("block", "keys", "gain", "fall"), (asked.column("block"), *columns))))
+
+    states = tree.withColumn("range", F.shiftrightunsigned("key", 64 - bits))
+    return counts.select("range", "block", "keys").groupBy("range").cogroup(states.groupBy("range")).applyInArrow(
+        look_up, "block long, keys binary, gain binary, fall binary"
+    ).where(F.length("keys") > 0)
 
 
 def _grown(shorter: DataFrame, sequences: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -189,34 +265,38 @@ def score_texts(
     Repeated rows are scored and counted each time.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.col(train_col).alias("train"))
-    blocks = materialize(
-        rows.mapInArrow(
-            _pack,
-            "block long, keys array<long>, trained array<long>, ids array<long>, learn array<boolean>, "
-            "sizes array<int>, places array<int>",
-        ),
-        "suffix-tree",
-    )
-    listed = blocks.select("block", F.explode(F.arrays_zip("keys", "trained")).alias("w"))
-    same = Window.partitionBy("key")
-    words = materialize(
-        listed.select("block", F.col("w.keys").alias("key"), F.col("w.trained").alias("n"))
-        .select("block", "key", F.sum("n").over(same).alias("n"), (F.min("block").over(same) == F.col("block")).alias("first")),
-        "suffix-tree",
-    )
-    kinds, total = words.where("first and n > 0").agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    blocks = materialize(rows.mapInArrow(_pack, _BLOCK), "suffix-tree")
+    tokens, total = blocks.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("learned"), F.lit(0))).first()
+    bits = max(1, (tokens // RANGE_TOKENS).bit_length())
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for docs in (pa.Table.from_batches([batch.slice(k, 1)]) for k in range(len(batch))):
+                keys = _values(docs, "keys", np.uint64)
+                order = np.argsort(keys)
+                yield from _by_range(docs, keys[order], _values(docs, "trained", np.int64)[order], bits).to_batches()
+
+    words = _added_up(blocks.select("block", "keys", "trained").mapInArrow(count_words, _COUNTS), 0)
+    kinds = words.agg(F.coalesce(F.sum("kinds"), F.lit(0))).first()[0]
     base = lambda count: (count + 0.5) / (total + 0.5 * (kinds + 1))
 
-    frequent = words.where(F.col("n") >= LEAST_COUNT)
-    pairs = _frequent_sequences(blocks, frequent, 1, 2)
-    longer = _frequent_sequences(blocks, pairs, 2, depth + 1)
+    pairs = _frequent_sequences(blocks, words, 1, 2, bits)
+    longer = _frequent_sequences(blocks, pairs, 2, depth + 1, bits)
+    found = _spelled(blocks, pairs.unionByName(longer), depth)
+
+    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = pa.Table.from_batches([batch])
+            n = _values(counts, "n", np.int64)
+            frequent = _values(counts, "first", bool) & (n >= LEAST_COUNT)
+            yield pa.RecordBatch.from_pydict({"key": _values(counts, "keys", np.int64)[frequent], "n": n[frequent]})
 
     single = base(F.col("n"))
-    tested = frequent.where("first").select("key", F.lit(0).cast("long").alias("suffix"), "n", single.alias("single"), single.alias("chance"))
+    frequent = words.select("keys", "n", "first").mapInArrow(list_words, "key long, n long")
+    tested = frequent.select("key", F.lit(0).cast("long").alias("suffix"), "n", single.alias("single"), single.alias("chance"))
     gains, falls = [], []
     for length in range(2, depth + 2):
-        found = (pairs if length == 2 else longer).where(F.col("first") & (F.col("length") == length))
-        tested, states = _grown(tested, found.select("context", "word", "key", "n"))
+        tested, states = _grown(tested, found.where(F.col("length") == length).select("context", "word", "key", "n"))
         gains.append(tested.where("listed").select("key", F.log10(F.col("chance") / F.col("single")).alias("gain")))
         falls.append(states)
     # Where a context is not retained, its successors have the chance that the shorter one gives them.
@@ -225,37 +305,35 @@ def score_texts(
     )
 
     def score_block(docs: pa.Table, known: pa.Table) -> pa.Table:
-        line, sizes = _line(docs), _values(docs, "sizes")
-        here = pd.Index(known.column("key").to_numpy())
-        # One more row at the end, where -1 leads: what the tree does not know.
-        count, gain, fall = (np.r_[known.column(c).to_numpy(), rest] for c, rest in (("n", 0), ("gain", np.nan), ("fall", 0.0)))
-        fall = np.nan_to_num(fall)
+        vocabulary, places, sizes = _values(docs, "keys", np.uint64), _places(docs), _values(docs, "sizes", np.int32)
+        line = vocabulary[places]
+        counts, states = known.filter(pc.is_valid(known.column("n"))), known.filter(pc.is_null(known.column("n")))
+        of_word = pd.Index(_values(counts, "keys", np.uint64)).get_indexer(vocabulary)
+        seen = _values(counts, "n", np.int64)[of_word][places]
+        here = pd.Index(_values(states, "keys", np.uint64))
+        # One more value at the end, where -1 leads: what the tree does not know.
+        gain = np.append(_values(states, "gain", float), np.nan)
+        fall = np.nan_to_num(np.append(_values(states, "fall", float), 0.0))
         text = np.repeat(np.arange(len(sizes)), sizes)
-        at = here.get_indexer(line.view(np.int64))
-        seen = count[at]
+        at = here.get_indexer(vocabulary)[places]
         added = np.zeros(len(line))
         for _, key, whole in _sequences(line, depth):
-            before, at = np.roll(at, 1), here.get_indexer(key.view(np.int64))
+            before, at = np.roll(at, 1), here.get_indexer(key)
             own = gain[at]
             added = np.where(whole, np.where(np.isnan(own), added + fall[before], own), added)
         plain = np.bincount(text, np.log10(base(seen)), len(sizes))
-        columns = {
+        return pa.table({
+            "id": _values(docs, "ids", np.int64),
             "n_tokens": sizes.astype(np.int64),
             "n_known": np.bincount(text, seen > 0, len(sizes)).astype(np.int64),
             "train_tokens": np.full(len(sizes), total, np.int64),
             "base_score": plain,
             "score": plain + np.bincount(text, added, len(sizes)),
-        }
-        return pa.table({"id": docs.column("ids").combine_chunks().values} | {k: pa.array(v) for k, v in columns.items()})
-
-    sequences = pairs.select("block", "key").unionByName(longer.select("block", "key")).join(tree, "key")
-    known = words.select("block", "key", "n").join(tree.select("key", "gain", "fall"), "key", "left").unionByName(
-        sequences.withColumn("n", F.lit(0).cast("long"))
-    )
-    return (
-        blocks.select("block", "keys", "ids", "sizes", "places").groupBy("block").cogroup(known.groupBy("block"))
-        .applyInArrow(
-            score_block, "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-        )
-        .withColumnRenamed("id", id_col)
-    )
+        })
+
+    asked = words.select("range", "block", "keys").unionByName(pairs.unionByName(longer).select("range", "block", "keys"))
+    known = words.select("block", "keys", "n").unionByName(_known_in_blocks(asked, tree, bits), allowMissingColumns=True)
+    return _in_blocks(
+        blocks.select("block", "keys", "ids", "sizes", "places"), known, score_block,
+        "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double",
+    ).withColumnRenamed("id", id_col)
