@@ -19,6 +19,8 @@ DEFAULT_CONF: dict[str, str] = {
     "spark.ui.enabled": "false",
 }
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(
     master: str = "local[*]",
@@ -85,8 +87,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def materialize(df, job: str):
     """Write ``df`` once to a new Parquet folder beside the checkpoints and
-    read it back, which cuts its lineage like a reliable checkpoint."""
+    read it back, which cuts its lineage like a reliable checkpoint.
+
+    Nothing reads the shuffle files of the write again, so they are removed with its end.
+    """
     spark = df.sparkSession
     path = work_dir(spark, job)
-    df.write.parquet(path)
+    before = spark.conf.get(_SHUFFLE_CLEANUP, None)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.parquet(path)
