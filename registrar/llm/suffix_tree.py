@@ -53,6 +53,35 @@ _BLOCK = "block long, tokens long, learned long, keys binary, trained binary, id
 _COUNTS = "range long, block long, keys binary, n binary"
 
 
+def _squeezed(values: np.ndarray) -> bytes:
+    """A compressed array: bytes of equal weight stand together, as they resemble each other most."""
+    return zstandard.compress(np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+
+
+def _opened(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8)
+    return planes.reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def _values(rows: pa.Table, name: str, kind: type) -> np.ndarray:
+    """The compressed arrays of a column, one after the other."""
+    return np.concatenate([np.empty(0, kind), *(_opened(data, kind) for data in rows.column(name).to_pylist())])
+
+
+def _steps(keys: np.ndarray) -> bytes:
+    """Sorted keys by their distances, which are shorter than the keys."""
+    return _squeezed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _keys(rows: pa.Table) -> list[np.ndarray]:
+    """The sorted keys in every row of a table."""
+    return [np.cumsum(_opened(data, np.uint64)) for data in rows.column("keys").to_pylist()]
+
+
+def _all_keys(rows: pa.Table) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.uint64), *_keys(rows)])
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of documents: a vocabulary with training counts, and the texts with their ends as places in it."""
     task, block = TaskContext.get().partitionId(), 0
@@ -65,10 +94,8 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = np.array([len(t) for t in texts], np.int32)
         trained = np.bincount(places, np.repeat(learn, sizes), len(known)).astype(np.int64)
         keys = np.fromiter(map(xxhash.xxh64_intdigest, known), np.uint64, len(known))
-        # Bytes of equal weight stand together, which compresses better.
-        planes = zstandard.compress(places.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
-        arrays = keys, trained, np.array(ids, np.int64), np.array(learn, bool), sizes
-        row = [task << 32 | block, len(places), int(trained.sum()), *(a.tobytes() for a in arrays), planes]
+        arrays = keys, trained, np.array(ids, np.int64), np.array(learn, bool), sizes, places
+        row = [task << 32 | block, len(places), int(trained.sum()), *map(_squeezed, arrays)]
         names = [column.split()[0] for column in _BLOCK.split(", ")]
         return pa.RecordBatch.from_pylist([dict(zip(names, row))])
 
@@ -89,23 +116,24 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield packed()
 
 
-def _values(rows: pa.Table, name: str, kind: type) -> np.ndarray:
-    """The arrays in a binary column, one after the other."""
-    return np.concatenate([np.empty(0, kind), *(np.frombuffer(v.as_buffer(), kind) for v in rows.column(name))])
-
-
-def _places(docs: pa.Table) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(docs.column("places")[0].as_py()), np.uint8)
-    return planes.reshape(4, -1).T.copy().view(np.int32).ravel()
+def _line(docs: pa.Table) -> np.ndarray:
+    """The key of every word of a block, in order."""
+    return _values(docs, "keys", np.uint64)[_values(docs, "places", np.int32)]
 
 
 def _by_range(docs: pa.Table, keys: np.ndarray, counts: np.ndarray, bits: int) -> pa.Table:
-    """Rows for the first ``bits`` bits of a block's sorted distinct keys, with its own counts."""
+    """A row for each range, by the first ``bits`` bits, of a block's sorted distinct keys with its own counts."""
     ranges = (keys >> np.uint64(64 - bits)).astype(np.int64)
     starts = np.flatnonzero(np.diff(ranges, prepend=-1))
-    cut = lambda values: pa.array([part.tobytes() for part in np.split(values, starts[1:])][: len(starts)], pa.binary())
-    block = np.full(len(starts), docs.column("block")[0].as_py())
-    return pa.table({"range": ranges[starts], "block": block, "keys": cut(keys), "n": cut(counts.astype(np.int32))})
+    block, counts = docs.column("block")[0].as_py(), counts.astype(np.int32)
+    rows = [
+        (int(ranges[a]), block, _steps(keys[a:b]), _squeezed(counts[a:b])) for a, b in zip(starts, [*starts[1:], len(keys)])
+    ]
+    return _table(rows, range=pa.int64(), block=pa.int64(), keys=pa.binary(), n=pa.binary())
+
+
+def _table(rows: list[tuple], **columns: pa.DataType) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], pa.schema(list(columns.items())))
 
 
 def _added_up(counts: DataFrame, least: int) -> DataFrame:
@@ -115,22 +143,24 @@ def _added_up(counts: DataFrame, least: int) -> DataFrame:
     """
 
     def add(rows: pa.Table) -> pa.Table:
-        keys = _values(rows, "keys", np.uint64)
-        _, at, same = np.unique(keys, return_index=True, return_inverse=True)
+        parts = _keys(rows)
+        _, at, same = np.unique(np.concatenate(parts), return_index=True, return_inverse=True)
         total = np.bincount(same, _values(rows, "n", np.int32)).astype(np.int64)[same]
-        first = np.zeros(len(keys), bool)
+        first = np.zeros(len(same), bool)
         first[at] = True
-        kept = total >= least
-        ends = np.cumsum([len(k.as_buffer()) // 8 for k in rows.column("keys")])
-        cut = lambda values: pa.array([v[k].tobytes() for v, k in zip(np.split(values, ends[:-1]), np.split(kept, ends[:-1]))], pa.binary())
-        kinds = pa.array([int(part.sum()) for part in np.split(first & (total > 0), ends[:-1])], pa.int64())
-        columns = rows.column("range"), rows.column("block"), cut(keys), cut(total), cut(first), kinds
-        return pa.table(dict(zip(("range", "block", "keys", "n", "first", "kinds"), columns)))
-
-    added = counts.groupBy("range").applyInArrow(
-        add, "range long, block long, keys binary, n binary, first binary, kinds long"
-    )
-    return materialize(added.where(F.length("keys") > 0), "suffix-tree")
+        answers, end = [], 0
+        for range_, block, keys in zip(rows.column("range").to_pylist(), rows.column("block").to_pylist(), parts):
+            here = slice(end, end := end + len(keys))
+            kept = total[here] >= least
+            if kept.any():
+                n, new = total[here][kept], first[here][kept]
+                answers.append((range_, block, _steps(keys[kept]), _squeezed(n), _squeezed(new), int((new & (n > 0)).sum())))
+        return _table(
+            answers, range=pa.int64(), block=pa.int64(), keys=pa.binary(), n=pa.binary(), first=pa.binary(), kinds=pa.int64()
+        )
+
+    schema = "range long, block long, keys binary, n binary, first binary, kinds long"
+    return materialize(counts.groupBy("range").applyInArrow(add, schema), "suffix-tree")
 
 
 def _sequences(line: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -156,28 +186,21 @@ def _in_blocks(blocks: DataFrame, known: DataFrame, judge: Callable[[pa.Table, p
     return blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(judge, schema)
 
 
-def _frequent_sequences(blocks: DataFrame, frequent: DataFrame, known: int, longest: int, bits: int) -> DataFrame:
-    """Sequences of more than ``known`` and up to ``longest`` words that are frequent in training texts.
+def _longer_sequences(blocks: DataFrame, frequent: DataFrame, known: int, bits: int) -> DataFrame:
+    """Sequences of ``known + 1`` words that are frequent in training texts, as counted by ``_added_up``.
 
-    ``frequent`` has the counts of ``known`` words: a longer frequent sequence consists of
-    frequent ones alone.  Returns the same for the longer ones.
+    ``frequent`` has the counts of ``known`` words: a longer frequent sequence consists of two frequent ones.
     """
 
     def count(docs: pa.Table, counts: pa.Table) -> pa.Table:
-        vocabulary, places = _values(docs, "keys", np.uint64), _places(docs)
-        line = vocabulary[places]
         learn = np.repeat(_values(docs, "learn", bool), _values(docs, "sizes", np.int32))
-        here = pd.Index(_values(counts, "keys", np.uint64)[_values(counts, "n", np.int64) >= LEAST_COUNT])
-        part = run = (here.get_indexer(vocabulary) >= 0)[places] if known == 1 else None
-        found = []
-        for length, (_, key, whole) in enumerate(_sequences(line, longest - 1), 2):
-            if length == known:
-                part = run = here.get_indexer(key) >= 0
-            if length > known:
-                run = np.roll(run, 1) & part & whole
-                found.append((key[run], learn[run]))
-        keys, same = np.unique(np.concatenate([key for key, _ in found]), return_inverse=True)
-        return _by_range(docs, keys, np.bincount(same, np.concatenate([n for _, n in found]), len(keys)), bits)
+        for context, key, whole in _sequences(_line(docs), known):
+            pass
+        here = pd.Index(_all_keys(counts)[_values(counts, "n", np.int64) >= LEAST_COUNT])
+        before = here.get_indexer(context) >= 0
+        run = before & np.roll(before, -1) & whole
+        keys, same = np.unique(key[run], return_inverse=True)
+        return _by_range(docs, keys, np.bincount(same, learn[run], len(keys)), bits)
 
     blocks = blocks.select("block", "keys", "learn", "sizes", "places")
     return _added_up(_in_blocks(blocks, frequent.select("block", "keys", "n"), count, _COUNTS), LEAST_COUNT)
@@ -187,9 +210,9 @@ def _spelled(blocks: DataFrame, frequent: DataFrame, depth: int) -> DataFrame:
     """One row for each frequent sequence: its length, context, last word, key and count."""
 
     def spell(docs: pa.Table, counts: pa.Table) -> pa.Table:
-        line = _values(docs, "keys", np.uint64)[_places(docs)]
+        line = _line(docs)
         first = _values(counts, "first", bool)
-        here, n = pd.Index(_values(counts, "keys", np.uint64)[first]), _values(counts, "n", np.int64)[first]
+        here, n = pd.Index(_all_keys(counts)[first]), _values(counts, "n", np.int64)[first]
         tables = []
         for length, (context, key, whole) in enumerate(_sequences(line, depth), 2):
             at = np.flatnonzero(whole)
@@ -212,17 +235,17 @@ def _known_in_blocks(counts: DataFrame, tree: DataFrame, bits: int) -> DataFrame
         here = pd.Index(states.column("key").to_numpy().view(np.uint64))
         gain, fall = (states.column(c).to_numpy() for c in ("gain", "fall"))
         answers = []
-        for keys in asked.column("keys"):
-            at = here.get_indexer(np.frombuffer(keys.as_buffer(), np.uint64))
+        for block, keys in zip(asked.column("block").to_pylist(), _keys(asked)):
+            at = here.get_indexer(keys)
             at = at[at >= 0]
-            answers.append((here.to_numpy()[at].tobytes(), gain[at].tobytes(), fall[at].tobytes()))
-        columns = (pa.array(column, pa.binary()) for column in (zip(*answers) if answers else ([], [], [])))
-        return pa.table(dict(zip(("block", "keys", "gain", "fall"), (asked.column("block"), *columns))))
+            if len(at):
+                answers.append((block, _steps(here.to_numpy()[at]), _squeezed(gain[at]), _squeezed(fall[at])))
+        return _table(answers, block=pa.int64(), keys=pa.binary(), gain=pa.binary(), fall=pa.binary())
 
     states = tree.withColumn("range", F.shiftrightunsigned("key", 64 - bits))
     return counts.select("range", "block", "keys").groupBy("range").cogroup(states.groupBy("range")).applyInArrow(
         look_up, "block long, keys binary, gain binary, fall binary"
-    ).where(F.length("keys") > 0)
+    )
 
 
 def _grown(shorter: DataFrame, sequences: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -280,16 +303,17 @@ def score_texts(
     kinds = words.agg(F.coalesce(F.sum("kinds"), F.lit(0))).first()[0]
     base = lambda count: (count + 0.5) / (total + 0.5 * (kinds + 1))
 
-    pairs = _frequent_sequences(blocks, words, 1, 2, bits)
-    longer = _frequent_sequences(blocks, pairs, 2, depth + 1, bits)
-    found = _spelled(blocks, pairs.unionByName(longer), depth)
+    counted = [words]
+    for length in range(1, depth + 1):
+        counted.append(_longer_sequences(blocks, counted[-1], length, bits))
+    found = _spelled(blocks, reduce(DataFrame.unionByName, counted[1:]), depth)
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = pa.Table.from_batches([batch])
             n = _values(counts, "n", np.int64)
             frequent = _values(counts, "first", bool) & (n >= LEAST_COUNT)
-            yield pa.RecordBatch.from_pydict({"key": _values(counts, "keys", np.int64)[frequent], "n": n[frequent]})
+            yield pa.RecordBatch.from_pydict({"key": _all_keys(counts)[frequent].view(np.int64), "n": n[frequent]})
 
     single = base(F.col("n"))
     frequent = words.select("keys", "n", "first").mapInArrow(list_words, "key long, n long")
@@ -305,12 +329,13 @@ def score_texts(
     )
 
     def score_block(docs: pa.Table, known: pa.Table) -> pa.Table:
-        vocabulary, places, sizes = _values(docs, "keys", np.uint64), _places(docs), _values(docs, "sizes", np.int32)
+        vocabulary, places = _values(docs, "keys", np.uint64), _values(docs, "places", np.int32)
+        sizes = _values(docs, "sizes", np.int32)
         line = vocabulary[places]
         counts, states = known.filter(pc.is_valid(known.column("n"))), known.filter(pc.is_null(known.column("n")))
-        of_word = pd.Index(_values(counts, "keys", np.uint64)).get_indexer(vocabulary)
+        of_word = pd.Index(_all_keys(counts)).get_indexer(vocabulary)
         seen = _values(counts, "n", np.int64)[of_word][places]
-        here = pd.Index(_values(states, "keys", np.uint64))
+        here = pd.Index(_all_keys(states))
         # One more value at the end, where -1 leads: what the tree does not know.
         gain = np.append(_values(states, "gain", float), np.nan)
         fall = np.nan_to_num(np.append(_values(states, "fall", float), 0.0))
@@ -331,8 +356,8 @@ def score_texts(
             "score": plain + np.bincount(text, added, len(sizes)),
         })
 
-    asked = words.select("range", "block", "keys").unionByName(pairs.unionByName(longer).select("range", "block", "keys"))
-    known = words.select("block", "keys", "n").unionByName(_known_in_blocks(asked, tree, bits), allowMissingColumns=True)
+    states = _known_in_blocks(reduce(DataFrame.unionByName, counted), tree, bits)
+    known = words.select("block", "keys", "n").unionByName(states, allowMissingColumns=True)
     return _in_blocks(
         blocks.select("block", "keys", "ids", "sizes", "places"), known, score_block,
         "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double",
