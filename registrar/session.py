@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins at run time
 # (broadcasting a side only once its real size is known to be small) and splits
@@ -85,14 +87,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def materialize(df, job: str):
+def materialize(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once to a new Parquet folder beside the checkpoints and
-    read it back, which cuts its lineage like a reliable checkpoint.
+    read it back, which cuts its lineage like a reliable checkpoint."""
+    return _stored(df, work_dir(df.sparkSession, job))
 
-    Nothing reads the shuffle files of the write again, so they are removed with its end.
-    """
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """Nothing reads the shuffle files of this write again, so they are removed at its end."""
     spark = df.sparkSession
-    path = work_dir(spark, job)
     before = spark.conf.get(_SHUFFLE_CLEANUP, None)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
@@ -103,3 +106,23 @@ def materialize(df, job: str):
         else:
             spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession, job: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that stores a table as ``materialize`` does, until the ``with`` block ends.
+
+    Results that are read later must be stored by other means before then.
+    """
+    paths: list[str] = []
+
+    def store(df: DataFrame) -> DataFrame:
+        paths.append(work_dir(spark, job))
+        return _stored(df, paths[-1])
+
+    try:
+        yield store
+    finally:
+        for path in paths:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
