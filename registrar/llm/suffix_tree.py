@@ -31,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from registrar.session import materialize
+from registrar.session import materialize, passing_tables
 
 #: Most words of a context.
 DEPTH = 4
@@ -160,7 +160,7 @@ def _added_up(counts: DataFrame, least: int) -> DataFrame:
         )
 
     schema = "range long, block long, keys binary, n binary, first binary, kinds long"
-    return materialize(counts.groupBy("range").applyInArrow(add, schema), "suffix-tree")
+    return counts.groupBy("range").applyInArrow(add, schema)
 
 
 def _sequences(line: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -224,8 +224,7 @@ def _spelled(blocks: DataFrame, frequent: DataFrame, depth: int) -> DataFrame:
         return pa.concat_tables(tables)
 
     schema = "length int, context long, word long, key long, n long"
-    found = _in_blocks(blocks.select("block", "keys", "places"), frequent.select("block", "keys", "n", "first"), spell, schema)
-    return materialize(found, "suffix-tree")
+    return _in_blocks(blocks.select("block", "keys", "places"), frequent.select("block", "keys", "n", "first"), spell, schema)
 
 
 def _known_in_blocks(counts: DataFrame, tree: DataFrame, bits: int) -> DataFrame:
@@ -248,7 +247,7 @@ def _known_in_blocks(counts: DataFrame, tree: DataFrame, bits: int) -> DataFrame
     )
 
 
-def _grown(shorter: DataFrame, sequences: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _grown(shorter: DataFrame, sequences: DataFrame, store: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Test the contexts of one length.
 
     ``sequences(context, word, key, n)`` are frequent, and so are their contexts and suffixes, which
@@ -259,7 +258,7 @@ def _grown(shorter: DataFrame, sequences: DataFrame) -> tuple[DataFrame, DataFra
     contexts = shorter.select(F.col("key").alias("context"), F.col("suffix").alias("end"), F.col("n").alias("total"))
     suffixes = shorter.select(F.col("key").alias("suffix"), "single", F.col("chance").alias("before"))
     rows = sequences.join(contexts, "context").withColumn("suffix", _followed(F.col("end"), F.col("word")))
-    rows = materialize(rows.drop("end").join(suffixes, "suffix"), "suffix-tree")
+    rows = store(rows.drop("end").join(suffixes, "suffix"))
     sums = rows.groupBy("context", "total").agg(
         F.count("*").alias("kinds"), F.sum("n").alias("seen"), F.sum("before").alias("before"),
         F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("before"))).alias("gain"),
@@ -267,12 +266,12 @@ def _grown(shorter: DataFrame, sequences: DataFrame) -> tuple[DataFrame, DataFra
     rest, rest_before = F.greatest(F.col("total") - F.col("seen"), F.lit(0)), F.greatest(1 - F.col("before"), F.lit(1e-9))
     gain = F.col("gain") + rest * F.log(F.greatest(rest, F.lit(1e-9)) / F.col("total") / rest_before)
     fall = F.log10((rest + DISCOUNT * F.col("kinds")) / F.col("total") / rest_before)
-    states = materialize(sums.where(gain >= LEAST_GAIN).select("context", fall.alias("fall")), "suffix-tree")
+    states = store(sums.where(gain >= LEAST_GAIN).select("context", fall.alias("fall")))
     own = F.when(F.col("fall").isNotNull(), (F.col("n") - DISCOUNT) / F.col("total"))
     tested = rows.join(states, "context", "left").select(
         "key", "suffix", "n", "single", F.coalesce(own, "before").alias("chance"), F.col("fall").isNotNull().alias("listed")
     )
-    return materialize(tested, "suffix-tree"), states.withColumnRenamed("context", "key")
+    return store(tested), states.withColumnRenamed("context", "key")
 
 
 def score_texts(
@@ -299,15 +298,10 @@ def score_texts(
                 order = np.argsort(keys)
                 yield from _by_range(docs, keys[order], _values(docs, "trained", np.int64)[order], bits).to_batches()
 
-    words = _added_up(blocks.select("block", "keys", "trained").mapInArrow(count_words, _COUNTS), 0)
+    words = materialize(_added_up(blocks.select("block", "keys", "trained").mapInArrow(count_words, _COUNTS), 0), "suffix-tree")
     kinds = words.agg(F.coalesce(F.sum("kinds"), F.lit(0))).first()[0]
     base = lambda count: (count + 0.5) / (total + 0.5 * (kinds + 1))
 
-    counted = [words]
-    for length in range(1, depth + 1):
-        counted.append(_longer_sequences(blocks, counted[-1], length, bits))
-    found = _spelled(blocks, reduce(DataFrame.unionByName, counted[1:]), depth)
-
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = pa.Table.from_batches([batch])
@@ -318,15 +312,20 @@ def score_texts(
     single = base(F.col("n"))
     frequent = words.select("keys", "n", "first").mapInArrow(list_words, "key long, n long")
     tested = frequent.select("key", F.lit(0).cast("long").alias("suffix"), "n", single.alias("single"), single.alias("chance"))
-    gains, falls = [], []
-    for length in range(2, depth + 2):
-        tested, states = _grown(tested, found.where(F.col("length") == length).select("context", "word", "key", "n"))
-        gains.append(tested.where("listed").select("key", F.log10(F.col("chance") / F.col("single")).alias("gain")))
-        falls.append(states)
-    # Where a context is not retained, its successors have the chance that the shorter one gives them.
-    tree = materialize(
-        reduce(DataFrame.unionByName, gains).join(reduce(DataFrame.unionByName, falls), "key", "full"), "suffix-tree"
-    )
+    with passing_tables(docs.sparkSession, "suffix-tree") as store:
+        counted = [words]
+        for length in range(1, depth + 1):
+            counted.append(store(_longer_sequences(blocks, counted[-1], length, bits)))
+        found = store(_spelled(blocks, reduce(DataFrame.unionByName, counted[1:]), depth))
+        gains, falls = [], []
+        for length in range(2, depth + 2):
+            sequences = found.where(F.col("length") == length).select("context", "word", "key", "n")
+            tested, states = _grown(tested, sequences, store)
+            gains.append(tested.where("listed").select("key", F.log10(F.col("chance") / F.col("single")).alias("gain")))
+            falls.append(states)
+        # Where a context is not retained, its successors have the chance that the shorter one gives them.
+        tree = store(reduce(DataFrame.unionByName, gains).join(reduce(DataFrame.unionByName, falls), "key", "full"))
+        states = materialize(_known_in_blocks(reduce(DataFrame.unionByName, counted), tree, bits), "suffix-tree")
 
     def score_block(docs: pa.Table, known: pa.Table) -> pa.Table:
         vocabulary, places = _values(docs, "keys", np.uint64), _values(docs, "places", np.int32)
@@ -356,7 +355,6 @@ def score_texts(
             "score": plain + np.bincount(text, added, len(sizes)),
         })
 
-    states = _known_in_blocks(reduce(DataFrame.unionByName, counted), tree, bits)
     known = words.select("block", "keys", "n").unionByName(states, allowMissingColumns=True)
     return _in_blocks(
         blocks.select("block", "keys", "ids", "sizes", "places"), known, score_block,
