@@ -257,21 +257,23 @@ def _grown(shorter: DataFrame, sequences: DataFrame, store: Callable[[DataFrame]
     """
     contexts = shorter.select(F.col("key").alias("context"), F.col("suffix").alias("end"), F.col("n").alias("total"))
     suffixes = shorter.select(F.col("key").alias("suffix"), "single", F.col("chance").alias("before"))
-    rows = sequences.join(contexts, "context").withColumn("suffix", _followed(F.col("end"), F.col("word")))
-    rows = store(rows.drop("end").join(suffixes, "suffix"))
-    sums = rows.groupBy("context", "total").agg(
-        F.count("*").alias("kinds"), F.sum("n").alias("seen"), F.sum("before").alias("before"),
-        F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("before"))).alias("gain"),
-    )
-    rest, rest_before = F.greatest(F.col("total") - F.col("seen"), F.lit(0)), F.greatest(1 - F.col("before"), F.lit(1e-9))
-    gain = F.col("gain") + rest * F.log(F.greatest(rest, F.lit(1e-9)) / F.col("total") / rest_before)
-    fall = F.log10((rest + DISCOUNT * F.col("kinds")) / F.col("total") / rest_before)
-    states = store(sums.where(gain >= LEAST_GAIN).select("context", fall.alias("fall")))
-    own = F.when(F.col("fall").isNotNull(), (F.col("n") - DISCOUNT) / F.col("total"))
-    tested = rows.join(states, "context", "left").select(
-        "key", "suffix", "n", "single", F.coalesce(own, "before").alias("chance"), F.col("fall").isNotNull().alias("listed")
-    )
-    return store(tested), states.withColumnRenamed("context", "key")
+    with passing_tables(sequences.sparkSession, "suffix-tree") as keep:
+        rows = sequences.join(contexts, "context").withColumn("suffix", _followed(F.col("end"), F.col("word")))
+        rows = keep(rows.drop("end").join(suffixes, "suffix"))
+        sums = rows.groupBy("context", "total").agg(
+            F.count("*").alias("kinds"), F.sum("n").alias("seen"), F.sum("before").alias("before"),
+            F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("before"))).alias("gain"),
+        )
+        rest, rest_before = F.greatest(F.col("total") - F.col("seen"), F.lit(0)), F.greatest(1 - F.col("before"), F.lit(1e-9))
+        gain = F.col("gain") + rest * F.log(F.greatest(rest, F.lit(1e-9)) / F.col("total") / rest_before)
+        fall = F.log10((rest + DISCOUNT * F.col("kinds")) / F.col("total") / rest_before)
+        states = store(sums.where(gain >= LEAST_GAIN).select("context", fall.alias("fall")))
+        own = F.when(F.col("fall").isNotNull(), (F.col("n") - DISCOUNT) / F.col("total"))
+        tested = rows.join(states, "context", "left").select(
+            "key", "suffix", "n", "single", F.coalesce(own, "before").alias("chance"),
+            F.col("fall").isNotNull().alias("listed"),
+        )
+        return store(tested), states.withColumnRenamed("context", "key")
 
 
 def score_texts(
@@ -316,15 +318,16 @@ def score_texts(
         counted = [words]
         for length in range(1, depth + 1):
             counted.append(store(_longer_sequences(blocks, counted[-1], length, bits)))
-        found = store(_spelled(blocks, reduce(DataFrame.unionByName, counted[1:]), depth))
-        gains, falls = [], []
-        for length in range(2, depth + 2):
-            sequences = found.where(F.col("length") == length).select("context", "word", "key", "n")
-            tested, states = _grown(tested, sequences, store)
-            gains.append(tested.where("listed").select("key", F.log10(F.col("chance") / F.col("single")).alias("gain")))
-            falls.append(states)
-        # Where a context is not retained, its successors have the chance that the shorter one gives them.
-        tree = store(reduce(DataFrame.unionByName, gains).join(reduce(DataFrame.unionByName, falls), "key", "full"))
+        with passing_tables(docs.sparkSession, "suffix-tree") as keep:
+            found = keep(_spelled(blocks, reduce(DataFrame.unionByName, counted[1:]), depth))
+            gains, falls = [], []
+            for length in range(2, depth + 2):
+                sequences = found.where(F.col("length") == length).select("context", "word", "key", "n")
+                tested, states = _grown(tested, sequences, keep)
+                gains.append(tested.where("listed").select("key", F.log10(F.col("chance") / F.col("single")).alias("gain")))
+                falls.append(states)
+            # Where a context is not retained, its successors have the chance that the shorter one gives them.
+            tree = store(reduce(DataFrame.unionByName, gains).join(reduce(DataFrame.unionByName, falls), "key", "full"))
         states = materialize(_known_in_blocks(reduce(DataFrame.unionByName, counted), tree, bits), "suffix-tree")
 
     def score_block(docs: pa.Table, known: pa.Table) -> pa.Table:
