@@ -44,6 +44,8 @@ DISCOUNT = 0.5
 BLOCK_BYTES = 40_000_000
 #: Tokens of the corpus for each key range, which bounds the keys that meet in one group.
 RANGE_TOKENS = 2_000_000
+#: Texts are scored in so many shares, one after the other, as all their words and states are shuffled.
+SHARES = 4
 _TURN = 23
 #: The end of a text, which also stands before its first word.
 _END = b""
@@ -276,20 +278,9 @@ def _grown(shorter: DataFrame, sequences: DataFrame, store: Callable[[DataFrame]
         return store(tested), states.withColumnRenamed("context", "key")
 
 
-def score_texts(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", train_col: str = "train", depth: int = DEPTH
-) -> DataFrame:
-    """Score every text with a model of those where ``train_col`` holds.
-
-    Returns ``(id, n_tokens, n_known, train_tokens, base_score, score)``.  Tokens are
-    the words, split at ASCII white space with A-Z lower-cased, and one end.  Both
-    scores are log10 probabilities: ``base_score`` from smoothed single-token counts,
-    ``score`` from the suffix tree with contexts of up to ``depth`` words, at least two.
-    A null or empty text is just its end.  Without training texts the two are equal.
-    Repeated rows are scored and counted each time.
-    """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.col(train_col).alias("train"))
-    blocks = materialize(rows.mapInArrow(_pack, _BLOCK), "suffix-tree")
+def _scores(rows: DataFrame, depth: int, store: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
+    """The scores of ``rows(id, text, train)``, a share of the blocks at a time."""
+    blocks = store(rows.mapInArrow(_pack, _BLOCK))
     tokens, total = blocks.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("learned"), F.lit(0))).first()
     bits = max(1, (tokens // RANGE_TOKENS).bit_length())
 
@@ -300,7 +291,7 @@ def score_texts(
                 order = np.argsort(keys)
                 yield from _by_range(docs, keys[order], _values(docs, "trained", np.int64)[order], bits).to_batches()
 
-    words = materialize(_added_up(blocks.select("block", "keys", "trained").mapInArrow(count_words, _COUNTS), 0), "suffix-tree")
+    words = store(_added_up(blocks.select("block", "keys", "trained").mapInArrow(count_words, _COUNTS), 0))
     kinds = words.agg(F.coalesce(F.sum("kinds"), F.lit(0))).first()[0]
     base = lambda count: (count + 0.5) / (total + 0.5 * (kinds + 1))
 
@@ -314,21 +305,19 @@ def score_texts(
     single = base(F.col("n"))
     frequent = words.select("keys", "n", "first").mapInArrow(list_words, "key long, n long")
     tested = frequent.select("key", F.lit(0).cast("long").alias("suffix"), "n", single.alias("single"), single.alias("chance"))
-    with passing_tables(docs.sparkSession, "suffix-tree") as store:
-        counted = [words]
-        for length in range(1, depth + 1):
-            counted.append(store(_longer_sequences(blocks, counted[-1], length, bits)))
-        with passing_tables(docs.sparkSession, "suffix-tree") as keep:
-            found = keep(_spelled(blocks, reduce(DataFrame.unionByName, counted[1:]), depth))
-            gains, falls = [], []
-            for length in range(2, depth + 2):
-                sequences = found.where(F.col("length") == length).select("context", "word", "key", "n")
-                tested, states = _grown(tested, sequences, keep)
-                gains.append(tested.where("listed").select("key", F.log10(F.col("chance") / F.col("single")).alias("gain")))
-                falls.append(states)
-            # Where a context is not retained, its successors have the chance that the shorter one gives them.
-            tree = store(reduce(DataFrame.unionByName, gains).join(reduce(DataFrame.unionByName, falls), "key", "full"))
-        states = materialize(_known_in_blocks(reduce(DataFrame.unionByName, counted), tree, bits), "suffix-tree")
+    counted = [words]
+    for length in range(1, depth + 1):
+        counted.append(store(_longer_sequences(blocks, counted[-1], length, bits)))
+    with passing_tables(rows.sparkSession, "suffix-tree") as keep:
+        found = keep(_spelled(blocks, reduce(DataFrame.unionByName, counted[1:]), depth))
+        gains, falls = [], []
+        for length in range(2, depth + 2):
+            sequences = found.where(F.col("length") == length).select("context", "word", "key", "n")
+            tested, states = _grown(tested, sequences, keep)
+            gains.append(tested.where("listed").select("key", F.log10(F.col("chance") / F.col("single")).alias("gain")))
+            falls.append(states)
+        # Where a context is not retained, its successors have the chance that the shorter one gives them.
+        tree = store(reduce(DataFrame.unionByName, gains).join(reduce(DataFrame.unionByName, falls), "key", "full"))
 
     def score_block(docs: pa.Table, known: pa.Table) -> pa.Table:
         vocabulary, places = _values(docs, "keys", np.uint64), _values(docs, "places", np.int32)
@@ -358,8 +347,29 @@ def score_texts(
             "score": plain + np.bincount(text, added, len(sizes)),
         })
 
-    known = words.select("block", "keys", "n").unionByName(states, allowMissingColumns=True)
-    return _in_blocks(
-        blocks.select("block", "keys", "ids", "sizes", "places"), known, score_block,
-        "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double",
-    ).withColumnRenamed("id", id_col)
+    for share in range(SHARES):
+        chosen = F.pmod(F.xxhash64("block"), F.lit(SHARES)) == share
+        states = _known_in_blocks(reduce(DataFrame.unionByName, counted).where(chosen), tree, bits)
+        known = words.where(chosen).select("block", "keys", "n").unionByName(states, allowMissingColumns=True)
+        yield _in_blocks(
+            blocks.where(chosen).select("block", "keys", "ids", "sizes", "places"), known, score_block,
+            "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double",
+        )
+
+
+def score_texts(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", train_col: str = "train", depth: int = DEPTH
+) -> DataFrame:
+    """Score every text with a model of those where ``train_col`` holds.
+
+    Returns ``(id, n_tokens, n_known, train_tokens, base_score, score)``.  Tokens are
+    the words, split at ASCII white space with A-Z lower-cased, and one end.  Both
+    scores are log10 probabilities: ``base_score`` from smoothed single-token counts,
+    ``score`` from the suffix tree with contexts of up to ``depth`` words, at least two.
+    A null or empty text is just its end.  Without training texts the two are equal.
+    Repeated rows are scored and counted each time.
+    """
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.col(train_col).alias("train"))
+    with passing_tables(docs.sparkSession, "suffix-tree") as store:
+        shares = [materialize(share, "suffix-tree") for share in _scores(rows, depth, store)]
+    return reduce(DataFrame.unionByName, shares).withColumnRenamed("id", id_col)
