@@ -17,6 +17,7 @@ from registrar.plans import (
     catalog,
     changes,
     cleaning,
+    difficulty,
     exams,
     forecasting,
     history,
@@ -473,6 +474,10 @@ def student_retention(spark: SparkSession, folder: str) -> DataFrame:
     return advising.student_retention(read_tables(spark, folder))
 
 
+def course_difficulty(spark: SparkSession, folder: str) -> DataFrame:
+    return difficulty.course_difficulty(read_tables(spark, folder))
+
+
 def clean_snapshot_build(spark: SparkSession, folder: str) -> DataFrame:
     """Write a snapshot that meets every rule, and the rejected rows with their reasons beside it."""
     base = work_dir(spark, "clean_snapshot")
