@@ -51,7 +51,7 @@ _TURN = 23
 _END = b""
 _END_KEY = np.uint64(xxhash.xxh64_intdigest(_END))
 
-_BLOCK = "block long, tokens long, learned long, keys binary, trained binary, ids binary, learn binary, sizes binary, places binary"
+_BLOCK = "block long, tokens long, learned long, ids array<long>, keys binary, trained binary, learn binary, sizes binary, places binary"
 _COUNTS = "range long, block long, keys binary, n binary"
 
 
@@ -96,10 +96,11 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = np.array([len(t) for t in texts], np.int32)
         trained = np.bincount(places, np.repeat(learn, sizes), len(known)).astype(np.int64)
         keys = np.fromiter(map(xxhash.xxh64_intdigest, known), np.uint64, len(known))
-        arrays = keys, trained, np.array(ids, np.int64), np.array(learn, bool), sizes, places
-        row = [task << 32 | block, len(places), int(trained.sum()), *map(_squeezed, arrays)]
-        names = [column.split()[0] for column in _BLOCK.split(", ")]
-        return pa.RecordBatch.from_pylist([dict(zip(names, row))])
+        arrays = keys, trained, np.array(learn, bool), sizes, places
+        row = task << 32 | block, len(places), int(trained.sum()), ids, *map(_squeezed, arrays)
+        kinds = {"long": pa.int64(), "array<long>": pa.list_(pa.int64()), "binary": pa.binary()}
+        schema = pa.schema([(name, kinds[kind]) for name, kind in map(str.split, _BLOCK.split(", "))])
+        return pa.RecordBatch.from_pylist([dict(zip(schema.names, row))], schema)
 
     for batch in batches:
         for doc_id, text, learns in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
@@ -339,7 +340,7 @@ def _scores(rows: DataFrame, depth: int, store: Callable[[DataFrame], DataFrame]
             added = np.where(whole, np.where(np.isnan(own), added + fall[before], own), added)
         plain = np.bincount(text, np.log10(base(seen)), len(sizes))
         return pa.table({
-            "id": _values(docs, "ids", np.int64),
+            "id": pc.list_flatten(docs.column("ids")),
             "n_tokens": sizes.astype(np.int64),
             "n_known": np.bincount(text, seen > 0, len(sizes)).astype(np.int64),
             "train_tokens": np.full(len(sizes), total, np.int64),

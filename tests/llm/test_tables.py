@@ -1,6 +1,9 @@
 """Operators over small tables with odd rows, against brute force."""
 
 import math
+import re
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -146,6 +149,27 @@ def test_suffix_tree_looks_back_more_than_two_words(spark):
     assert right > wrong + 1
 
 
+def test_base_scores_equal_plain_counting(spark, odd_dir):
+    rows = spark.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id", "text").collect()
+    words = {r.doc_id: [*re.findall(rb"[^\x20\x09-\x0D]+", (r.text or "").encode().lower()), b""] for r in rows}
+    fold = lambda doc_id: zlib.crc32(str(doc_id).encode()) % 5
+    counts = Counter(w for doc_id, listed in words.items() if fold(doc_id) != 1 for w in listed)
+    total = sum(counts.values())
+    found = jobs.text_likelihood(spark, odd_dir).collect()
+    assert sorted(r.doc_id for r in found) == sorted(words)
+    for r in found:
+        listed = words[r.doc_id]
+        assert (r.held_out, r.n_tokens, r.train_tokens) == (fold(r.doc_id) == 1, len(listed), total)
+        assert r.n_known == sum(w in counts for w in listed)
+        assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in listed))
+    held_out = [r for r in found if r.held_out]
+    assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
+
+
+def test_suffix_tree_takes_an_empty_table(docs):
+    assert suffix_tree.score_texts(docs.limit(0).withColumn("train", F.lit(True))).count() == 0
+
+
 def test_token_shards_give_back_every_document(docs):
     shards = token_shards.write_token_shards(docs, token_shards.tokenizer_file(), shard_tokens=10)
     rows = token_shards.read_token_shards(shards).orderBy("start").collect()
