@@ -175,14 +175,17 @@ def student_timetable(t: Tables) -> DataFrame:
     """Weekly sessions of the latest term's enrolled rows.
 
     An offering can hold a large part of all enrolments, so these are dealt to
-    shares by student, and each share gets its own copy of the few session rows.
+    shares by student, and each share gets its own copy of the term's session rows.
+    Spark takes the copies for as small as the table they come from and might send
+    them all to every task, so they are joined by sorting.
     """
     share = F.pmod(F.hash("student_id"), F.lit(OFFERING_SHARES)).alias("_share")
     rows = current_enrollments(t, ("enrolled",)).select("student_id", "offering_id", share)
-    sessions = t.schedule_sessions.select(
+    offered = latest_offerings(t).select("offering_id")
+    sessions = t.schedule_sessions.join(offered, "offering_id", "left_semi").select(
         "offering_id", "session_id", "day_of_week", "start_time", "end_time",
         F.explode(F.sequence(F.lit(0), F.lit(OFFERING_SHARES - 1))).alias("_share"),
     )
-    return rows.join(sessions, ["offering_id", "_share"]).select(
+    return rows.join(sessions.hint("merge"), ["offering_id", "_share"]).select(
         "student_id", "offering_id", "session_id", "day_of_week", "start_time", "end_time"
     )
