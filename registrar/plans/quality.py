@@ -7,7 +7,8 @@ foreign keys; values compare exactly, case and blanks counting.
 Foreign-key checks first reduce the child column to its distinct values (a
 partial aggregation, so a hot offering costs one row per task), anti-join
 those with the parent keys, and only then go back to the child rows that
-hold a missing value.
+hold a missing value.  The missing values are stored first: Spark then knows
+how few they are, and need not sort a hot offering's rows in one task.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from registrar.schema import (
     ForeignKey,
     row_ref_columns,
 )
+from registrar.session import materialize
 from registrar.sources.parquet import Tables, write_snapshot
 
 
@@ -126,7 +128,7 @@ def missing_references(t: Tables, fk: ForeignKey) -> DataFrame:
         F.col("missing_id").isNotNull()
     ).distinct()
     parents = t[fk.parent].select(F.col(fk.parent_key).alias("missing_id"))
-    return values.join(parents, "missing_id", "left_anti")
+    return materialize(values.join(parents, "missing_id", "left_anti"), "missing-references")
 
 
 def orphan_rows(t: Tables, fk: ForeignKey) -> DataFrame:
