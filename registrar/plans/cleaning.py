@@ -13,10 +13,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from registrar.plans.quality import check_rules, not_null_columns
+from registrar.plans.quality import check_rules, missing_references, not_null_columns
 from registrar.schema import CORE_TABLES, FOREIGN_KEYS, PRIMARY_KEYS, UNIQUE
 from registrar.session import materialize
 from registrar.sources.parquet import Tables, read_tables, table_path
@@ -30,44 +30,41 @@ def _any(conditions: list[Column]) -> Column:
 
 def _with_orphans(rows: DataFrame, table: str, kept: Tables) -> DataFrame:
     """Mark rows as orphaned.  Only references without a parent are joined back, and these are few."""
+    given = kept.replace(**{table: rows})
     for fk in FOREIGN_KEYS:
         if fk.child == table:
-            absent = (
-                rows.where(F.col(fk.column).isNotNull()).select(fk.column).distinct()
-                .join(kept[fk.parent].select(F.col(fk.parent_key).alias(fk.column)), fk.column, "left_anti")
-                .withColumn("_absent", F.lit(True))
-            )
+            absent = missing_references(given, fk).select(F.col("missing_id").alias(fk.column), F.lit(True).alias("_absent"))
             reason = F.coalesce("_reason", F.when(F.col("_absent"), "orphaned"))
             rows = rows.join(absent, fk.column, "left").withColumn("_reason", reason).drop("_absent")
     return rows
 
 
 def _with_repeats(rows: DataFrame, key: tuple[str, ...], order: list[str]) -> DataFrame:
-    """Mark all but the first row by ``order`` of those left that share ``key``; a NULL in it exempts."""
-    left = rows.where(F.col("_reason").isNull() & ~_any([F.col(c).isNull() for c in key]))
-    shared = left.groupBy(*key).agg(F.min(F.struct(*order)).alias("_first"), F.count("*").alias("_n")).where("_n > 1")
-    later = F.struct(*order) > F.col("_first")
-    reason = F.coalesce("_reason", F.when(later, "repeated"))
-    return rows.join(shared.drop("_n"), list(key), "left").withColumn("_reason", reason).drop("_first")
+    """Mark all but the first row by ``order`` of those left that share ``key``; a NULL in it exempts.
+
+    Rows that are not compared form a group each, so that they are not gathered in one task.
+    """
+    alone = F.when(F.col("_reason").isNotNull() | _any([F.col(c).isNull() for c in key]), F.col("_row"))
+    place = F.row_number().over(Window.partitionBy(*key, alone).orderBy(*order))
+    return rows.withColumn("_place", place).withColumn("_reason", F.coalesce("_reason", F.when(F.col("_place") > 1, "repeated"))).drop("_place")
 
 
 def judge_rows(t: Tables, table: str, kept: Tables) -> DataFrame:
     """The rows of a table with ``_reason``, NULL for those that stay; ``kept`` holds its clean parents.
 
-    The rows are stored with a number each, which tells copies of one row apart.
+    The judged rows are stored, since both the rows that stay and the others are read from them.
     """
     broken = F.when(_any([F.col(c).isNull() for c in not_null_columns(table)]), "missing").when(
         _any([rule for _, rule in check_rules(table)]), "failed_check"
     )
-    rows = _with_orphans(t[table].withColumn("_reason", broken), table, kept)
     columns = t[table].columns
-    rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), f"judged-{table}")
+    rows = _with_orphans(t[table].withColumn("_reason", broken), table, kept).withColumn("_row", F.monotonically_increasing_id())
     key = PRIMARY_KEYS[table]
     rows = _with_repeats(rows, key, [*(c for c in columns if c not in key), "_row"])
     for owner, unique in UNIQUE:
         if owner == table:
             rows = _with_repeats(rows, unique, list(key))
-    return rows.select(*columns, "_reason")
+    return materialize(rows.select(*columns, "_reason"), f"judged-{table}")
 
 
 def build_clean_snapshot(t: Tables, target: str, rejected: str) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from registrar.plans import quality
+from registrar.plans import cleaning, quality
 from registrar.schema import CORE_TABLES, FOREIGN_KEYS
 from registrar.sources.parquet import Tables, from_rows
 
@@ -30,3 +30,9 @@ def test_missing_references_are_stored(tables):
     missing = quality.missing_references(tables, fk)
     assert [r.missing_id for r in missing.collect()] == [7]
     assert "Join" not in _plan(missing)
+
+
+def test_judged_rows_are_stored(tables):
+    judged = cleaning.judge_rows(tables, "enrollments", tables)
+    assert sorted((r.enrollment_id, r._reason or "") for r in judged.collect()) == [(1, ""), (1, "repeated"), (2, "repeated"), (3, "orphaned")]
+    assert "Exchange" not in _plan(judged)
