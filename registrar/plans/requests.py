@@ -302,8 +302,11 @@ def upsert_enrollments(t: Tables, batch_id: int | None = None) -> DataFrame:
     requests of the batch share a pair."""
     if batch_id is None:
         batch_id = default_upsert_batch(t)
-    # A request belongs to the batch of its earliest delivery alone.
-    req = first_deliveries(t.registration_requests).where(F.col("batch_id") == batch_id)
+    # A request belongs to the batch of its earliest delivery alone.  Only requests delivered in
+    # the batch, and enrolments of their pairs, are looked at further; both are few, and are stored.
+    delivered = t.registration_requests.where(F.col("batch_id") == batch_id).select("request_id").distinct()
+    copies = t.registration_requests.join(materialize(delivered, "upsert-delivered"), "request_id", "left_semi")
+    req = materialize(first_deliveries(copies).where(F.col("batch_id") == batch_id), "upsert-batch")
     has_key = F.col("offering_id").isNotNull() & F.col("student_id").isNotNull()
     repeated = req.where(has_key).groupBy(*KEY).count().where(F.col("count") > 1)
     if not repeated.isEmpty():
@@ -314,7 +317,8 @@ def upsert_enrollments(t: Tables, batch_id: int | None = None) -> DataFrame:
         F.col("status").alias("_status"),
         parse_grade_text(F.col("grade_text")).alias("_grade"),
     )
-    base = dedup_enrollments(t.enrollments)
+    matched = t.enrollments.join(incoming.where(has_key).select(*KEY), KEY, "left_semi")
+    base = materialize(dedup_enrollments(matched), "upsert-matched")
     updated = base.join(incoming.where(has_key), KEY).select(
         "enrollment_id",
         *KEY,
@@ -322,7 +326,7 @@ def upsert_enrollments(t: Tables, batch_id: int | None = None) -> DataFrame:
         F.col("_grade").alias("final_grade"),
         F.lit("updated").alias("change"),
     )
-    matched_keys = base.where(has_key).select(*KEY).distinct()
+    matched_keys = base.select(*KEY).distinct()
     inserts = incoming.where(has_key).join(matched_keys, KEY, "left_anti").unionByName(
         incoming.where(~has_key)
     )

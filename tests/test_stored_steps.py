@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from registrar.plans import cleaning, quality
+from registrar.plans import cleaning, quality, requests
 from registrar.schema import CORE_TABLES, FOREIGN_KEYS
 from registrar.sources.parquet import Tables, from_rows
 
@@ -36,3 +36,11 @@ def test_judged_rows_are_stored(tables):
     judged = cleaning.judge_rows(tables, "enrollments", tables)
     assert sorted((r.enrollment_id, r._reason or "") for r in judged.collect()) == [(1, ""), (1, "repeated"), (2, "repeated"), (3, "orphaned")]
     assert "Exchange" not in _plan(judged)
+
+
+def test_an_upsert_sorts_no_whole_table(tables):
+    changed = requests.upsert_enrollments(tables)
+    assert sorted((r.enrollment_id, r.student_id, r.status, r.change) for r in changed.collect()) == [
+        (1, 1, "completed", "updated"), (2, 1, "completed", "updated"), (4, 9, "enrolled", "inserted"),
+    ]
+    assert "SortAggregate" not in _plan(changed)
