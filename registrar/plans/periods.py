@@ -76,6 +76,7 @@ def changed_violations(t: Tables, after: DataFrame, events: DataFrame, audit: Da
         after.where("offering_id is null or student_id is null").join(repeated.select("enrollment_id"), "enrollment_id", "left_semi")
         .select(*after.columns)
     )
+    touched = materialize(touched, "touched-enrollments")
     now = breaking_rows(t.replace(enrollments=touched), "enrollments").groupBy(*AUDIT_KEY).agg(F.sum("rows").alias("rows_after"))
     # Enrolments are never removed, so the rows touched after are also those touched before.
     known = touched.select(row_ref("enrollments").alias("row_ref")).distinct()
