@@ -39,3 +39,29 @@ def test_plan_of_a_random_graph(spark, courses, chance):
     graph = spark.createDataFrame(sorted(pairs), "course_id long, other_id long")
     plan = exams.lowest_free_slots(spark.range(courses).withColumnRenamed("id", "course_id"), graph)
     _assert_laws(set(range(courses)), pairs, plan.collect())
+
+
+def _random_graph(spark, courses, chance):
+    draw = random.Random(courses)
+    pairs = {(a, b) for a in range(courses) for b in range(a) if draw.random() < chance}
+    pairs |= {(b, a) for a, b in pairs}
+    return pairs, spark.createDataFrame(sorted(pairs), "course_id long, other_id long")
+
+
+@pytest.mark.parametrize("hubs", [0, 7])
+def test_hubs_and_rounds_give_one_plan(spark, hubs):
+    pairs, graph = _random_graph(spark, 40, 0.2)
+    courses = spark.range(41).withColumnRenamed("id", "course_id")
+    plan = exams.lowest_free_slots(courses, graph, hubs).collect()
+    _assert_laws(set(range(41)), pairs, plan)
+    assert sorted(plan) == sorted(exams.lowest_free_slots(courses, graph).collect())
+
+
+def test_courses_that_all_conflict_need_no_round_each(spark, monkeypatch):
+    stored = []
+    keep = exams.materialize
+    monkeypatch.setattr(exams, "materialize", lambda df, job: stored.append(job) or keep(df, job))
+    _, graph = _random_graph(spark, 15, 1.0)
+    plan = exams.lowest_free_slots(spark.range(15).withColumnRenamed("id", "course_id"), graph)
+    assert sorted(r.slot for r in plan.collect()) == list(range(1, 16))
+    assert len(stored) < 8
