@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from registrar.session import materialize, passing_tables
@@ -12,14 +12,28 @@ from registrar.sources.parquet import Tables
 LEFT_ERROR = 1e-18
 
 
+def changes(pairs: DataFrame, state: DataFrame) -> DataFrame:
+    """``state`` with the ``change`` of each course's equation for the ``step`` of all eases.
+
+    Every step would send all courses to every task if Spark took them for small, so they
+    are shuffled to the pairs.  Pairs in order of their courses take less room on the way.
+    """
+    moved = pairs.join(state.select("course_id", "step").hint("merge"), "course_id")
+    own = Window.partitionBy("student_id")
+    share = F.sum(F.col("n") * F.col("step")).over(own) / (F.sum("n").over(own) + 1)
+    taken = moved.select("course_id", "n", share.alias("share")).groupBy("course_id").agg(F.sum(F.col("n") * F.col("share")).alias("taken"))
+    change = (F.col("completions") + 1) * F.col("step") - F.col("taken")
+    return state.join(taken.hint("merge"), "course_id").withColumn("change", change).drop("taken")
+
+
 def course_difficulty(t: Tables) -> DataFrame:
     """``(course_id, completions, adjusted_grade)``: the grade an average student may expect.
 
     A grade is taken as the mean of all plus a student's strength plus a course's ease.  The
     strengths and eases are those with the least sum of squared errors and of their own squares,
     which leaves few completions close to the mean.  Strengths follow from eases, so only the
-    equations of the eases are solved, by conjugate gradients.  A step is two keyed sums over
-    the pairs of student and course.
+    equations of the eases are solved, by conjugate gradients.  A step is a sum by student and
+    one by course over the pairs of both.
     """
     courses = t.courses.select("course_id")
     offerings = t.course_offerings.select("offering_id", "course_id").join(courses, "course_id", "left_semi")
@@ -35,7 +49,7 @@ def course_difficulty(t: Tables) -> DataFrame:
         students = pairs.groupBy("student_id").agg((F.sum("n") + 1).alias("weight"), above.alias("above"))
         pairs = store(pairs.join(students, "student_id").select(
             "student_id", "course_id", "n", "weight", (F.col("grades") - mean * F.col("n")).alias("own"), "above"
-        ))
+        ).sortWithinPartitions("course_id", "student_id"))
         # What a course's grades have above the mean, less what its students have anywhere.
         error = F.sum(F.col("own") - F.col("n") * F.col("above") / F.col("weight"))
         state = store(
@@ -45,15 +59,7 @@ def course_difficulty(t: Tables) -> DataFrame:
         size = F.coalesce(F.sum(F.col("error") * F.col("error") / (F.col("completions") + 1)), F.lit(0.0))
         left = start = state.agg(size).first()[0]
         while left > LEFT_ERROR * start:
-            shares = (
-                pairs.join(state.select("course_id", "step"), "course_id")
-                .groupBy("student_id").agg((F.sum(F.col("n") * F.col("step")) / F.first("weight")).alias("share"))
-            )
-            taken = pairs.join(shares, "student_id").groupBy("course_id").agg(F.sum(F.col("n") * F.col("share")).alias("taken"))
-            moved = store(
-                state.join(taken, "course_id")
-                .withColumn("change", (F.col("completions") + 1) * F.col("step") - F.col("taken")).drop("taken")
-            )
+            moved = store(changes(pairs, state))
             length = left / moved.agg(F.sum(F.col("step") * F.col("change"))).first()[0]
             moved = moved.select(
                 "course_id", "completions", (F.col("error") - length * F.col("change")).alias("error"),

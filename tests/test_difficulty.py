@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from registrar.plans.difficulty import course_difficulty
+from registrar.plans.difficulty import changes, course_difficulty
 from registrar.sources.parquet import read_tables
 
 
@@ -42,3 +42,11 @@ def test_adjusted_grades_solve_the_least_squares_problem(spark, folder, request)
 def test_without_completions_there_are_no_courses(spark, sf0001):
     tables = read_tables(spark, sf0001)
     assert course_difficulty(tables.replace(enrollments=tables.enrollments.limit(0))).count() == 0
+
+
+def test_a_step_sends_no_table_to_every_task(spark):
+    pairs = spark.createDataFrame([(1, 10, 1), (1, 11, 1), (2, 10, 2)], "student_id long, course_id long, n long")
+    state = spark.createDataFrame([(10, 3, 1.5), (11, 1, 3.0)], "course_id long, completions long, step double")
+    moved = changes(pairs, state)
+    assert "Broadcast" not in moved._jdf.queryExecution().executedPlan().toString()
+    assert {r.course_id: r.change for r in moved.collect()} == {10: pytest.approx(2.5), 11: pytest.approx(4.5)}
