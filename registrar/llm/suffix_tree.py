@@ -42,6 +42,8 @@ LEAST_GAIN = 10.0
 DISCOUNT = 0.5
 #: About what the texts of a block and the places of their words take, which bounds a task's memory.
 BLOCK_BYTES = 40_000_000
+#: Tokens of a block whose sequences are looked at together, in whole texts.
+STRETCH_TOKENS = 250_000
 #: Tokens of the corpus for each key range, which bounds the keys that meet in one group.
 RANGE_TOKENS = 2_000_000
 #: Texts are scored in so many shares, one after the other, as all their words and states are shuffled.
@@ -119,11 +121,6 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield packed()
 
 
-def _line(docs: pa.Table) -> np.ndarray:
-    """The key of every word of a block, in order."""
-    return _values(docs, "keys", np.uint64)[_values(docs, "places", np.int32)]
-
-
 def _by_range(docs: pa.Table, keys: np.ndarray, counts: np.ndarray, bits: int) -> pa.Table:
     """A row for each range, by the first ``bits`` bits, of a block's sorted distinct keys with its own counts."""
     ranges = (keys >> np.uint64(64 - bits)).astype(np.int64)
@@ -135,6 +132,12 @@ def _by_range(docs: pa.Table, keys: np.ndarray, counts: np.ndarray, bits: int) -
     return _table(rows, range=pa.int64(), block=pa.int64(), keys=pa.binary(), n=pa.binary())
 
 
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    """The keys in order, each once; sorting takes less time and memory than a hash table of them."""
+    keys = np.sort(keys)
+    return keys[np.append(True, keys[1:] != keys[:-1])[: len(keys)]]
+
+
 def _table(rows: list[tuple], **columns: pa.DataType) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], pa.schema(list(columns.items())))
 
@@ -166,6 +169,14 @@ def _added_up(counts: DataFrame, least: int) -> DataFrame:
     return counts.groupBy("range").applyInArrow(add, schema)
 
 
+def _stretches(sizes: np.ndarray) -> Iterator[tuple[slice, slice]]:
+    """Cut a block between texts: the texts of each part, and its tokens."""
+    ends = np.cumsum(sizes, dtype=np.int64)
+    starts = np.flatnonzero(np.diff(ends // STRETCH_TOKENS, prepend=-1))
+    for a, b in zip(starts, [*starts[1:], len(sizes)]):
+        yield slice(a, b), slice(ends[a] - sizes[a], ends[b - 1])
+
+
 def _sequences(line: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For two words and each greater length up to ``depth + 1``: the key of the context before
     every word, that of the sequence with the word, and whether both lie in one text."""
@@ -196,14 +207,22 @@ def _longer_sequences(blocks: DataFrame, frequent: DataFrame, known: int, bits:
     """
 
     def count(docs: pa.Table, counts: pa.Table) -> pa.Table:
-        learn = np.repeat(_values(docs, "learn", bool), _values(docs, "sizes", np.int32))
-        for context, key, whole in _sequences(_line(docs), known):
-            pass
+        vocabulary, places = _values(docs, "keys", np.uint64), _values(docs, "places", np.int32)
+        learn, sizes = _values(docs, "learn", bool), _values(docs, "sizes", np.int32)
         here = pd.Index(_all_keys(counts)[_values(counts, "n", np.int64) >= LEAST_COUNT])
-        before = here.get_indexer(context) >= 0
-        run = before & np.roll(before, -1) & whole
-        keys, same = np.unique(key[run], return_inverse=True)
-        return _by_range(docs, keys, np.bincount(same, learn[run], len(keys)), bits)
+        found, learned = [], []
+        for texts, tokens in _stretches(sizes):
+            for context, key, whole in _sequences(vocabulary[places[tokens]], known):
+                pass
+            before = here.get_indexer(context) >= 0
+            run = before & np.roll(before, -1) & whole
+            found.append(_distinct(key[run]))
+            learned.append(np.unique(key[run & np.repeat(learn[texts], sizes[texts])], return_counts=True))
+        keys = _distinct(np.concatenate(found))
+        n = np.zeros(len(keys), np.int64)
+        for own, times in learned:
+            n[np.searchsorted(keys, own)] += times
+        return _by_range(docs, keys, n, bits)
 
     blocks = blocks.select("block", "keys", "learn", "sizes", "places")
     return _added_up(_in_blocks(blocks, frequent.select("block", "keys", "n"), count, _COUNTS), LEAST_COUNT)
@@ -213,21 +232,23 @@ def _spelled(blocks: DataFrame, frequent: DataFrame, depth: int) -> DataFrame:
     """One row for each frequent sequence: its length, context, last word, key and count."""
 
     def spell(docs: pa.Table, counts: pa.Table) -> pa.Table:
-        line = _line(docs)
+        vocabulary, places = _values(docs, "keys", np.uint64), _values(docs, "places", np.int32)
         first = _values(counts, "first", bool)
-        here, n = pd.Index(_all_keys(counts)[first]), _values(counts, "n", np.int64)[first]
-        tables = []
-        for length, (context, key, whole) in enumerate(_sequences(line, depth), 2):
-            at = np.flatnonzero(whole)
-            known = here.get_indexer(key[at])
-            at, known = at[known >= 0], known[known >= 0]
-            known, one = np.unique(known, return_index=True)
-            columns = np.full(len(one), length, np.int32), *(c[at[one]].view(np.int64) for c in (context, line, key)), n[known]
-            tables.append(pa.table(dict(zip(("length", "context", "word", "key", "n"), columns))))
-        return pa.concat_tables(tables)
+        keys, n = _all_keys(counts)[first], _values(counts, "n", np.int64)[first]
+        here = pd.Index(keys)
+        lengths, contexts, words = np.zeros(len(keys), np.int32), np.zeros_like(keys), np.zeros_like(keys)
+        for _, tokens in _stretches(_values(docs, "sizes", np.int32)):
+            line = vocabulary[places[tokens]]
+            for length, (context, key, whole) in enumerate(_sequences(line, depth), 2):
+                at = here.get_indexer(key)
+                known = whole & (at >= 0)
+                at = at[known]
+                lengths[at], contexts[at], words[at] = length, context[known], line[known]
+        columns = lengths, *(c.view(np.int64) for c in (contexts, words, keys)), n
+        return pa.table(dict(zip(("length", "context", "word", "key", "n"), columns)))
 
     schema = "length int, context long, word long, key long, n long"
-    return _in_blocks(blocks.select("block", "keys", "places"), frequent.select("block", "keys", "n", "first"), spell, schema)
+    return _in_blocks(blocks.select("block", "keys", "sizes", "places"), frequent.select("block", "keys", "n", "first"), spell, schema)
 
 
 def _known_in_blocks(counts: DataFrame, tree: DataFrame, bits: int) -> DataFrame:
@@ -279,6 +300,29 @@ def _grown(shorter: DataFrame, sequences: DataFrame, store: Callable[[DataFrame]
         return store(tested), states.withColumnRenamed("context", "key")
 
 
+def _summed(docs: pa.Table, states: pa.Table, seen: np.ndarray, single: np.ndarray, depth: int) -> np.ndarray:
+    """Sums over each text of a block: of ``seen`` and ``single``, which every word of its vocabulary
+    has, and of what the tree's ``states`` add to ``single``."""
+    vocabulary, places = _values(docs, "keys", np.uint64), _values(docs, "places", np.int32)
+    sizes = _values(docs, "sizes", np.int32)
+    here = pd.Index(_all_keys(states))
+    # One more value at the end, where -1 leads: what the tree does not know.
+    gain = np.append(_values(states, "gain", float), np.nan)
+    fall = np.nan_to_num(np.append(_values(states, "fall", float), 0.0))
+    first = here.get_indexer(vocabulary)
+    sums = np.zeros((3, len(sizes)))
+    for texts, tokens in _stretches(sizes):
+        words = places[tokens]
+        at, added = first[words], np.zeros(len(words))
+        for _, key, whole in _sequences(vocabulary[words], depth):
+            before, at = np.roll(at, 1), here.get_indexer(key)
+            own = gain[at]
+            added = np.where(whole, np.where(np.isnan(own), added + fall[before], own), added)
+        text = np.repeat(np.arange(texts.stop - texts.start), sizes[texts])
+        sums[:, texts] = [np.bincount(text, values) for values in (seen[words], single[words], added)]
+    return sums
+
+
 def _scores(rows: DataFrame, depth: int, store: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
     """The scores of ``rows(id, text, train)``, a share of the blocks at a time."""
     blocks = store(rows.mapInArrow(_pack, _BLOCK))
@@ -321,31 +365,17 @@ def _scores(rows: DataFrame, depth: int, store: Callable[[DataFrame], DataFrame]
         tree = store(reduce(DataFrame.unionByName, gains).join(reduce(DataFrame.unionByName, falls), "key", "full"))
 
     def score_block(docs: pa.Table, known: pa.Table) -> pa.Table:
-        vocabulary, places = _values(docs, "keys", np.uint64), _values(docs, "places", np.int32)
-        sizes = _values(docs, "sizes", np.int32)
-        line = vocabulary[places]
         counts, states = known.filter(pc.is_valid(known.column("n"))), known.filter(pc.is_null(known.column("n")))
-        of_word = pd.Index(_all_keys(counts)).get_indexer(vocabulary)
-        seen = _values(counts, "n", np.int64)[of_word][places]
-        here = pd.Index(_all_keys(states))
-        # One more value at the end, where -1 leads: what the tree does not know.
-        gain = np.append(_values(states, "gain", float), np.nan)
-        fall = np.nan_to_num(np.append(_values(states, "fall", float), 0.0))
-        text = np.repeat(np.arange(len(sizes)), sizes)
-        at = here.get_indexer(vocabulary)[places]
-        added = np.zeros(len(line))
-        for _, key, whole in _sequences(line, depth):
-            before, at = np.roll(at, 1), here.get_indexer(key)
-            own = gain[at]
-            added = np.where(whole, np.where(np.isnan(own), added + fall[before], own), added)
-        plain = np.bincount(text, np.log10(base(seen)), len(sizes))
+        of_word = pd.Index(_all_keys(counts)).get_indexer(_values(docs, "keys", np.uint64))
+        seen = _values(counts, "n", np.int64)[of_word]
+        n_known, plain, added = _summed(docs, states, seen > 0, np.log10(base(seen)), depth)
         return pa.table({
             "id": pc.list_flatten(docs.column("ids")),
-            "n_tokens": sizes.astype(np.int64),
-            "n_known": np.bincount(text, seen > 0, len(sizes)).astype(np.int64),
-            "train_tokens": np.full(len(sizes), total, np.int64),
+            "n_tokens": _values(docs, "sizes", np.int32).astype(np.int64),
+            "n_known": n_known.astype(np.int64),
+            "train_tokens": np.full(len(plain), total, np.int64),
             "base_score": plain,
-            "score": plain + np.bincount(text, added, len(sizes)),
+            "score": plain + added,
         })
 
     for share in range(SHARES):

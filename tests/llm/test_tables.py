@@ -2,10 +2,12 @@
 
 import math
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -149,6 +151,21 @@ def test_suffix_tree_looks_back_more_than_two_words(spark):
     assert right > wrong + 1
 
 
+def test_suffix_tree_scores_large_blocks_in_little_memory():
+    vocabulary = np.arange(1, 11, dtype=np.uint64) << np.uint64(40)
+    vocabulary[9] = suffix_tree._END_KEY
+    sizes, places = np.full(200_000, 10, np.int32), np.tile(np.arange(10, dtype=np.int32), 200_000)
+    docs = pa.table({k: [suffix_tree._squeezed(v)] for k, v in (("keys", vocabulary), ("places", places), ("sizes", sizes))})
+    pair = [key[1:2] for _, key, _ in suffix_tree._sequences(vocabulary, 1)][0]
+    state = {"keys": suffix_tree._steps(pair), "gain": suffix_tree._squeezed(np.ones(1)), "fall": suffix_tree._squeezed(np.zeros(1))}
+    tracemalloc.start()
+    sums = suffix_tree._summed(docs, pa.table({k: [v] for k, v in state.items()}), np.arange(10) > 3, np.full(10, -2.0), 4)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (sums == [[6], [-20], [1]]).all()
+    assert most < 40 * len(places)
+
+
 def test_base_scores_equal_plain_counting(spark, odd_dir):
     rows = spark.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id", "text").collect()
     words = {r.doc_id: [*re.findall(rb"[^\x20\x09-\x0D]+", (r.text or "").encode().lower()), b""] for r in rows}
