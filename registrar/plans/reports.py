@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from registrar.functions.numeric import mean_2dp, percent_2dp
 from registrar.operators.intervals import overlapping_pairs
 from registrar.plans import steps
+from registrar.plans.steps import by_sorting
 from registrar.schema import PASS_MARK
 from registrar.sources.parquet import Tables
 
@@ -176,13 +177,13 @@ def schedule_conflicts(t: Tables) -> DataFrame:
     pairs = overlapping_session_pairs(t)
     students = t.students.select("student_id", "first_name", "last_name", "email")
     codes = t.course_offerings.select("offering_id", "course_id").join(
-        t.courses.select("course_id", "course_code"), "course_id"
+        by_sorting(t.courses.select("course_id", "course_code")), "course_id"
     )
     side1 = codes.select(F.col("offering_id").alias("offering_1"), F.col("course_code").alias("course_1"))
     side2 = codes.select(F.col("offering_id").alias("offering_2"), F.col("course_code").alias("course_2"))
     return (
         pairs.withColumn("term", term)
-        .join(students, "student_id")
+        .join(by_sorting(students), "student_id")
         .join(side1, "offering_1")
         .join(side2, "offering_2")
         .select(

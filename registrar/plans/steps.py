@@ -2,8 +2,9 @@
 
 Every latest-term step starts from ``latest_term``, which has at most one row,
 so joining it is always a broadcast of a single row.  Other inputs grow with
-the data; the plans leave their join strategy to adaptive execution, which
-broadcasts a side only once its measured size is under the threshold.
+the data.  Whole tables are joined ``by_sorting``; the plans leave the other joins
+to adaptive execution, which broadcasts a side only once its measured size is
+under the threshold.
 
 Enrolments carry no term, and one offering (the campus-wide module) can hold
 a large share of them.  Counting steps therefore aggregate enrolments by
@@ -25,6 +26,15 @@ from registrar.sources.parquet import Tables
 CURRENT_STATUSES: tuple[str, ...] = ("enrolled", "completed")
 
 
+def by_sorting(table: DataFrame) -> DataFrame:
+    """Columns of a whole table, to be joined by sorting.
+
+    Spark judges a table by its compressed files.  Rows that compress well look small
+    but can fill the driver's memory when they are sent to every task.
+    """
+    return table.hint("merge")
+
+
 def latest_term(terms: DataFrame) -> DataFrame:
     """The term with the greatest start date, the higher id on a tie.
 
