@@ -45,7 +45,7 @@ def course_enrollment(t: Tables) -> DataFrame:
     )
     counts = ("total_enrollments", "currently_enrolled", "completed", "dropped")
     return (
-        offerings.join(t.courses.select("course_id", "course_code", "title"), "course_id")
+        offerings.join(by_sorting(t.courses.select("course_id", "course_code", "title")), "course_id")
         .join(profile, "offering_id", "left")
         .groupBy("term", "course_code", "title")
         .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in counts])
@@ -64,9 +64,9 @@ def instructor_workload(t: Tables) -> DataFrame:
     )
     sessions = steps.sessions_per_offering(t.schedule_sessions)
     return (
-        offerings.join(t.instructors.select("instructor_id", "full_name"), "instructor_id")
-        .join(t.courses.select("course_id", "credits"), "course_id")
-        .join(sessions, "offering_id", "left")
+        offerings.join(by_sorting(t.instructors.select("instructor_id", "full_name")), "instructor_id")
+        .join(by_sorting(t.courses.select("course_id", "credits")), "course_id")
+        .join(by_sorting(sessions), "offering_id", "left")
         .groupBy("term", F.col("full_name").alias("instructor"))
         .agg(
             F.count_distinct("offering_id").alias("offerings_taught"),
@@ -87,7 +87,7 @@ def grade_distribution(t: Tables, pass_mark: int = PASS_MARK) -> DataFrame:
     bands = ("a_90_100", "b_80_89", "c_70_79", "d_60_69", "f_below_60")
     grouped = (
         profile.join(offerings, "offering_id")
-        .join(t.courses.select("course_id", "course_code", "title"), "course_id")
+        .join(by_sorting(t.courses.select("course_id", "course_code", "title")), "course_id")
         .groupBy("course_code", "title")
         .agg(
             F.sum("graded").alias("completed_count"),
@@ -134,9 +134,9 @@ def prerequisite_violations(t: Tables, pass_mark: int = PASS_MARK) -> DataFrame:
         F.col("title").alias("missing_prereq_title"),
     )
     return (
-        unmet.join(students, "student_id")
-        .join(course, "course_id")
-        .join(prereq, "prereq_course_id")
+        unmet.join(by_sorting(students), "student_id")
+        .join(by_sorting(course), "course_id")
+        .join(by_sorting(prereq), "prereq_course_id")
         .select(
             "term",
             "student_id",
@@ -218,9 +218,9 @@ def capacity_status(t: Tables, near_margin: int = 2) -> DataFrame:
         .otherwise("OK")
     )
     return (
-        offerings.join(t.courses.select("course_id", "course_code", "title"), "course_id")
+        offerings.join(by_sorting(t.courses.select("course_id", "course_code", "title")), "course_id")
         .join(
-            t.instructors.select("instructor_id", F.col("full_name").alias("instructor")),
+            by_sorting(t.instructors.select("instructor_id", F.col("full_name").alias("instructor"))),
             "instructor_id",
         )
         .join(taken, "offering_id")

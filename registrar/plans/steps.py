@@ -156,7 +156,7 @@ def current_enrollments(t: Tables, statuses: Sequence[str] = CURRENT_STATUSES) -
 
 def required_prerequisites(current: DataFrame, edges: DataFrame) -> DataFrame:
     """One row per current enrolment and direct prerequisite of its course."""
-    return current.join(edges.select("course_id", "prereq_course_id"), "course_id").select(
+    return current.join(by_sorting(edges.select("course_id", "prereq_course_id")), "course_id").select(
         "enrollment_id", "student_id", "term", "course_id", "prereq_course_id"
     )
 
@@ -170,7 +170,7 @@ def passing_rows(t: Tables, pass_mark: int = PASS_MARK) -> DataFrame:
         & (F.col("final_grade") >= pass_mark)
     ).select("student_id", "offering_id")
     offerings = t.course_offerings.select("offering_id", "course_id")
-    return rows.join(offerings, "offering_id").select("student_id", "course_id")
+    return rows.join(by_sorting(offerings), "offering_id").select("student_id", "course_id")
 
 
 def passed_courses(t: Tables, pass_mark: int = PASS_MARK) -> DataFrame:
