@@ -142,6 +142,26 @@ def _table(rows: list[tuple], **columns: pa.DataType) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], pa.schema(list(columns.items())))
 
 
+def _add(rows: pa.Table, least: int) -> pa.Table:
+    """Add up one key range, a block at a time: see ``_added_up``."""
+    parts = _keys(rows)
+    known = _distinct(np.concatenate(parts))
+    total, new = np.zeros(len(known), np.int64), np.ones(len(known), bool)
+    for keys, n in zip(parts, rows.column("n").to_pylist()):
+        total[np.searchsorted(known, keys)] += _opened(n, np.int32)
+    answers = []
+    for range_, block, keys in zip(rows.column("range").to_pylist(), rows.column("block").to_pylist(), parts):
+        at = np.searchsorted(known, keys)
+        at = at[total[at] >= least]
+        if len(at):
+            n, first = total[at], new[at]
+            new[at] = False
+            answers.append((range_, block, _steps(known[at]), _squeezed(n), _squeezed(first), int((first & (n > 0)).sum())))
+    return _table(
+        answers, range=pa.int64(), block=pa.int64(), keys=pa.binary(), n=pa.binary(), first=pa.binary(), kinds=pa.int64()
+    )
+
+
 def _added_up(counts: DataFrame, least: int) -> DataFrame:
     """Answer the rows of ``_by_range`` with counts over all blocks, for keys that have ``least`` or more.
 
@@ -149,21 +169,7 @@ def _added_up(counts: DataFrame, least: int) -> DataFrame:
     """
 
     def add(rows: pa.Table) -> pa.Table:
-        parts = _keys(rows)
-        _, at, same = np.unique(np.concatenate(parts), return_index=True, return_inverse=True)
-        total = np.bincount(same, _values(rows, "n", np.int32)).astype(np.int64)[same]
-        first = np.zeros(len(same), bool)
-        first[at] = True
-        answers, end = [], 0
-        for range_, block, keys in zip(rows.column("range").to_pylist(), rows.column("block").to_pylist(), parts):
-            here = slice(end, end := end + len(keys))
-            kept = total[here] >= least
-            if kept.any():
-                n, new = total[here][kept], first[here][kept]
-                answers.append((range_, block, _steps(keys[kept]), _squeezed(n), _squeezed(new), int((new & (n > 0)).sum())))
-        return _table(
-            answers, range=pa.int64(), block=pa.int64(), keys=pa.binary(), n=pa.binary(), first=pa.binary(), kinds=pa.int64()
-        )
+        return _add(rows, least)
 
     schema = "range long, block long, keys binary, n binary, first binary, kinds long"
     return counts.groupBy("range").applyInArrow(add, schema)
@@ -210,17 +216,21 @@ def _longer_sequences(blocks: DataFrame, frequent: DataFrame, known: int, bits:
         vocabulary, places = _values(docs, "keys", np.uint64), _values(docs, "places", np.int32)
         learn, sizes = _values(docs, "learn", bool), _values(docs, "sizes", np.int32)
         here = pd.Index(_all_keys(counts)[_values(counts, "n", np.int64) >= LEAST_COUNT])
-        found, learned = [], []
+        found = []
         for texts, tokens in _stretches(sizes):
             for context, key, whole in _sequences(vocabulary[places[tokens]], known):
                 pass
             before = here.get_indexer(context) >= 0
             run = before & np.roll(before, -1) & whole
-            found.append(_distinct(key[run]))
-            learned.append(np.unique(key[run & np.repeat(learn[texts], sizes[texts])], return_counts=True))
-        keys = _distinct(np.concatenate(found))
-        n = np.zeros(len(keys), np.int64)
-        for own, times in learned:
+            own, times = np.unique(key[run & np.repeat(learn[texts], sizes[texts])], return_counts=True)
+            keys = _distinct(key[run])
+            n = np.zeros(len(keys), np.int32)
+            n[np.searchsorted(keys, own)] = times
+            found.append((keys, n))
+        del here
+        keys = _distinct(np.concatenate([own for own, _ in found]))
+        n = np.zeros(len(keys), np.int32)
+        for own, times in found:
             n[np.searchsorted(keys, own)] += times
         return _by_range(docs, keys, n, bits)
 

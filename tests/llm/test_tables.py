@@ -166,6 +166,22 @@ def test_suffix_tree_scores_large_blocks_in_little_memory():
     assert most < 40 * len(places)
 
 
+def test_suffix_tree_adds_up_blocks_in_little_memory():
+    keys = np.arange(1, 500_001, dtype=np.uint64) << np.uint64(20)
+    parts = [keys[k::2] for k in (0, 1, 0, 1)]
+    columns = {"range": [0] * 4, "block": [*range(4)], "keys": [suffix_tree._steps(p) for p in parts]}
+    rows = pa.table(columns | {"n": [suffix_tree._squeezed(np.full(len(p), k, np.int32)) for k, p in enumerate(parts)]})
+    tracemalloc.start()
+    answers = suffix_tree._add(rows, 3)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert answers.column("block").to_pylist() == [1, 3]
+    assert answers.column("kinds").to_pylist() == [250_000, 0]
+    assert (suffix_tree._values(answers, "n", np.int64) == 4).all()
+    assert (suffix_tree._all_keys(answers) == np.tile(parts[1], 2)).all()
+    assert most < 40 * sum(map(len, parts))
+
+
 def test_base_scores_equal_plain_counting(spark, odd_dir):
     rows = spark.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id", "text").collect()
     words = {r.doc_id: [*re.findall(rb"[^\x20\x09-\x0D]+", (r.text or "").encode().lower()), b""] for r in rows}
